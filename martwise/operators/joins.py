@@ -4,11 +4,10 @@ A dimension has at most one row per key. The large side may concentrate a big
 share of its rows on a few keys (one product in a tenth of all sales, say).
 
 Strategy:
-* Small dimensions are broadcast by Spark itself: the planner compares the
-  dimension's estimated size with ``spark.sql.autoBroadcastJoinThreshold`` and
-  AQE re-checks it against the real size at run time. Nothing is forced, so a
-  dimension that grows with the data falls back to a shuffled join.
-* For shuffled joins, hot keys are split explicitly. Keys of the large side
+* The dimension's rows are counted first (dimension-sized work). Under
+  ``broadcast_rows`` it is broadcast: a proven bound, and a broadcast join
+  never shuffles the large side, so its skew does not matter.
+* Larger dimensions take a shuffled join in which hot keys are split explicitly. Keys of the large side
   with at least ``hot_rows`` rows are found with one partial aggregation; the
   hot-key list is at most ``rows / hot_rows`` long, so broadcasting it is
   bounded. A hot key's rows are spread over ``ceil(count / hot_rows)`` salt
@@ -26,7 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_ROWS_CONF = "martwise.join.hotKeyRows"
+BROADCAST_ROWS_CONF = "martwise.join.broadcastRows"
 DEFAULT_HOT_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 1_000_000
 MAX_SALTS = 4096
 
 
@@ -37,15 +38,28 @@ def _hot_rows(df: DataFrame, hot_rows: int | None) -> int:
 
 
 def join_dimension(facts: DataFrame, dim: DataFrame, key: str, how: str = "left",
-                   hot_rows: int | None = None, salt_by: Sequence[str] | None = None) -> DataFrame:
+                   hot_rows: int | None = None, salt_by: Sequence[str] | None = None,
+                   broadcast_rows: int | None = None) -> DataFrame:
     """Join ``facts`` to ``dim`` on the column ``key`` present in both.
 
-    ``dim`` must be unique on ``key``. ``how`` is 'left' or 'inner'. Rows of
-    ``facts`` with a NULL key never match. ``salt_by`` names the columns that
-    spread a hot key's rows (default: all columns of ``facts``).
+    ``dim`` should hold few rows per key (a dimension holds one). ``how`` is
+    'left' or 'inner'. Rows of ``facts`` with a NULL key never match.
+    ``salt_by`` names the columns that spread a hot key's rows (default: all
+    columns of ``facts``).
     """
     if how not in ("left", "inner"):
         raise ValueError(f"unsupported join type {how!r}")
+    conf = facts.sparkSession.conf
+    limit = broadcast_rows if broadcast_rows is not None else int(
+        conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
+    if limit > 0 and dim.count() <= limit:
+        return facts.join(F.broadcast(dim), key, how)
+    return salted_join(facts, dim, key, how, hot_rows, salt_by)
+
+
+def salted_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "left",
+                hot_rows: int | None = None, salt_by: Sequence[str] | None = None) -> DataFrame:
+    """Shuffled join with hot keys of ``facts`` spread over several tasks."""
     threshold = _hot_rows(facts, hot_rows)
     spread = list(salt_by) if salt_by else facts.columns
 
