@@ -13,8 +13,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwise import warehouse as wh
 from martwise.plans import analytics, dimensions, fact, history, keys, reports
 from martwise.plans.dimensions import Dimensions
+from martwise.schemas import PURCHASE_FEED
+from martwise.session import scratch_dir
 from martwise.sources.tables import customer_lines, feed_lines, product_lines, read_raw
 
 DEFAULT_DELIVERY_DAY = dt.date(2019, 6, 1)
@@ -288,3 +291,81 @@ def approx_distinct_customers_by_store_quarter(spark: SparkSession, source_dir:
 
 def approx_median_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.approx_median_daily_revenue(fact_from_sources(spark, source_dir))
+
+
+# --- warehouse jobs ---------------------------------------------------------------------
+# These write a warehouse into a fresh folder under the cluster's shared
+# checkpoint root (spark.checkpoint.dir) and return what the job produced.
+
+
+MASTER_LOAD = 1
+BACKFILL_LOAD = 2
+
+
+def built_warehouse(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> str:
+    """Load the master data and backfill the whole feed into a warehouse; returns its folder."""
+    warehouse = warehouse or scratch_dir(spark, "warehouse")
+    customers, products, feed = _raw(spark, source_dir)
+    wh.load_master_data(spark, warehouse, customers, products, MASTER_LOAD)
+    wh.load_feed(spark, warehouse, feed, wh.read_dimensions(spark, warehouse), BACKFILL_LOAD, kind="backfill")
+    return warehouse
+
+
+def build_transaction_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Batch backfill: master data, then the whole feed as one load; the fact
+    table (partitioned by year) read back, with pending and rejects written beside it."""
+    return wh.read_fact(spark, built_warehouse(spark, source_dir))
+
+
+def load_master_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the four dimensions into an empty warehouse; rows written and
+    rejected source lines per dimension."""
+    customers, products, _ = _raw(spark, source_dir)
+    return wh.load_master_data(spark, scratch_dir(spark, "warehouse"), customers, products, MASTER_LOAD)
+
+
+def replay_safe_fact_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the feed in daily landing batches (UTC day of landing), every batch
+    run twice as a replay would, and return the fact table afterwards."""
+    from pyspark.sql import functions as F
+    warehouse = scratch_dir(spark, "warehouse")
+    customers, products, feed = _raw(spark, source_dir)
+    wh.load_master_data(spark, warehouse, customers, products, MASTER_LOAD)
+    dims = wh.read_dimensions(spark, warehouse)
+    day = F.datediff(F.to_date("landed_at"), F.lit("1970-01-01").cast("date"))
+    for _ in range(2):
+        wh.load_feed_batches(spark, warehouse, feed, dims, day, BACKFILL_LOAD, kind="daily")
+    return wh.read_fact(spark, warehouse)
+
+
+def retry_pending_facts(spark: SparkSession, source_dir: str,
+                        cutoff: dt.datetime = dt.datetime(2018, 1, 1)) -> DataFrame:
+    """Warehouse loaded with everything received before ``cutoff``; then the
+    later master deliveries arrive and a retry load (no new feed lines)
+    releases the waiting transactions they complete. Returns the released facts."""
+    from pyspark.sql import functions as F
+    warehouse = scratch_dir(spark, "warehouse")
+    customers, products, feed = _raw(spark, source_dir)
+    c = F.lit(cutoff).cast("timestamp")
+    wh.load_master_data(spark, warehouse, customers.where(F.col("received_at") < c),
+                        products.where(F.col("received_at") < c), 1)
+    wh.load_feed(spark, warehouse, feed.where(F.col("landed_at") < c), wh.read_dimensions(spark, warehouse), 2)
+    wh.load_master_data(spark, warehouse, customers, products, 3)
+    no_lines = spark.createDataFrame([], PURCHASE_FEED)
+    wh.load_feed(spark, warehouse, no_lines, wh.read_dimensions(spark, warehouse), 4, kind="retry")
+    return wh.read_fact(spark, warehouse, load_id=4)
+
+
+def fact_period_slice(spark: SparkSession, source_dir: str, year: int = 2020, first_month: int = 5,
+                      last_month: int = 11, weekend: bool | None = None) -> DataFrame:
+    """One year's month range of the stored fact table (only that year's partition is read)."""
+    stored = wh.read_fact(spark, built_warehouse(spark, source_dir))
+    return fact.fact_period_slice(stored, year, first_month, last_month, weekend)
+
+
+def publish_report_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the warehouse, run the twenty-one reports with default parameters
+    over the stored fact table, write each to its own folder, and list the row
+    count of each written report."""
+    warehouse = built_warehouse(spark, source_dir)
+    return reports.publish_reports(wh.read_fact(spark, warehouse), f"{warehouse}/reports")

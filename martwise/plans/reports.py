@@ -262,3 +262,16 @@ REPORT_SUITE = {
     "daily_revenue_spikes": daily_revenue_spikes,
     "store_quarterly_sales": store_quarterly_sales,
 }
+
+
+def publish_reports(fact: DataFrame, folder: str) -> DataFrame:
+    """Run every report of ``REPORT_SUITE`` with its defaults, write each to
+    ``folder/<report>`` as Parquet, and return (report, rows) read back from
+    what was written."""
+    spark = fact.sparkSession
+    counts = []
+    for name, report in REPORT_SUITE.items():
+        path = f"{folder.rstrip('/')}/{name}"
+        report(fact).write.mode("overwrite").parquet(path)
+        counts.append((name, spark.read.parquet(path).count()))
+    return spark.createDataFrame(counts, "report string, rows bigint")

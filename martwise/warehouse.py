@@ -79,6 +79,7 @@ def create_warehouse(spark: SparkSession, warehouse: str) -> None:
 
 
 def _write(df: DataFrame, warehouse: str, table: str, partition_by: list[str]) -> None:
+    """Overwrite the partitions present in ``df`` and no others."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).parquet(_path(warehouse, table)))
 
@@ -178,10 +179,13 @@ REJECT_STORAGE = StructType([
     StructField("reason", StringType(), True), StructField("load_id", LongType(), False)])
 
 
-def read_fact(spark: SparkSession, warehouse: str) -> DataFrame:
+def read_fact(spark: SparkSession, warehouse: str, load_id: int | None = None) -> DataFrame:
     """The fact table as readers see it: rows of logged loads whose winning line
-    has not been superseded, 22 columns. Filters on year prune partitions."""
+    has not been superseded, 22 columns. Filters on year prune partitions.
+    ``load_id`` restricts it to the rows one load appended."""
     fact = _committed(_read(spark, warehouse, "fact", FACT_STORAGE), spark, warehouse)
+    if load_id is not None:
+        fact = fact.where(F.col("load_id") == load_id)
     gone = _committed(_read(spark, warehouse, "superseded", WINNER_SCHEMA), spark, warehouse)
     gone = gone.select(F.col("order_id").alias("id"), F.col("file_name").alias("src_file"),
                        F.col("row_idx").alias("src_row"))
@@ -278,3 +282,85 @@ def load_feed(spark: SparkSession, warehouse: str, raw_lines: DataFrame, dims: D
     for df in (lines, new_winners, matched):
         df.unpersist()
     return counts
+
+
+def load_feed_batches(spark: SparkSession, warehouse: str, raw_lines: DataFrame, dims: Dimensions,
+                      batch_of, load_id: int, kind: str = "feed") -> None:
+    """Load a run of batches (for example daily landings) as one load, with the
+    outcome of loading them one after another in batch order.
+
+    ``batch_of`` is a column giving each line its batch number. Per order id the
+    winner after batch b is the first valid line among batches up to b (plus
+    earlier loads), so a batch brings a new winner exactly when its first line
+    precedes every earlier one; the replaced winner is recorded as superseded.
+    Lines are reduced to one per (order, batch) before the per-order window, so
+    an order's window holds at most one row per batch.
+
+    The whole run commits under ``load_id`` (newer than every committed load):
+    thousands of small batches would otherwise mean thousands of tiny
+    partitions per table. Running the same call again rewrites exactly the
+    load's partitions with the same rows.
+    """
+    from pyspark.sql import Window
+
+    create_warehouse(spark, warehouse)
+    lines = (feed_lines(raw_lines).withColumn("reason", feed_reject_reason())
+             .withColumn("batch", batch_of.cast("long")))
+    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+    lid = F.lit(load_id).cast("long")
+
+    earlier_rejects = _committed(_read(spark, warehouse, "rejects", REJECT_STORAGE), spark, warehouse)
+    rejects = (lines.where(F.col("reason").isNotNull())
+               .join(earlier_rejects.select(*LINE_ORDER), list(LINE_ORDER), "left_anti")
+               .select("file_name", "row_idx", "order_id", F.col("product_raw").alias("product_id"),
+                       F.col("quantity_raw").alias("quantity"), F.col("order_date_raw").alias("order_date"),
+                       "reason", lid.alias("load_id")))
+
+    candidates = first_per_key(lines.where(F.col("reason").isNull()), ["order_id", "batch"], LINE_ORDER,
+                               WINNER_VALUES)
+    prior = _committed(_read(spark, warehouse, "winners", WINNER_SCHEMA), spark, warehouse)
+    prior_best = first_per_key(prior, ["order_id"], LINE_ORDER, []).select(
+        "order_id", F.lit(None).cast("long").alias("batch"), *LINE_ORDER,
+        *[F.lit(None).cast(candidates.schema[c].dataType).alias(c) for c in WINNER_VALUES])
+    seq = candidates.unionByName(prior_best)
+    # Earlier loads sort first (NULL batch), then the run's batches in order.
+    by_batch = Window.partitionBy("order_id").orderBy(F.col("batch").asc_nulls_first())
+    earlier = by_batch.rowsBetween(Window.unboundedPreceding, -1)
+    later = by_batch.rowsBetween(1, Window.unboundedFollowing)
+    line = F.struct(*LINE_ORDER)
+    seq = seq.withColumn("_before", F.min(line).over(earlier)).withColumn("_after", F.min(line).over(later))
+    new_winners = seq.where(F.col("batch").isNotNull() &
+                            (F.col("_before").isNull() | (line < F.col("_before"))))
+    new_winners = new_winners.withColumn("_final", F.col("_after").isNull() | (F.col("_after") > line))
+    new_winners = new_winners.persist(StorageLevel.MEMORY_AND_DISK)
+    superseded = (new_winners.where(F.col("_before").isNotNull())
+                  .select("order_id", F.col("_before.file_name").alias("file_name"),
+                          F.col("_before.row_idx").alias("row_idx"), lid.alias("load_id")))
+
+    waiting = (_latest_pending(spark, warehouse, None)
+               .select(F.col("id").alias("order_id"), *LINE_ORDER, *WINNER_VALUES)
+               .join(new_winners.select("order_id").distinct(), "order_id", "left_anti"))
+    to_match = (new_winners.select("order_id", *LINE_ORDER, *WINNER_VALUES, "_final")
+                .unionByName(waiting.select("*", F.lit(True).alias("_final"))))
+    matched = match_dimensions(to_match, dims).persist(StorageLevel.MEMORY_AND_DISK)
+
+    cal = calendar_columns("order_date")
+    facts = matched.where(F.col("missing").isNull()).select(
+        F.col("order_id").alias("id"), "customer_id", "product_id", "store_id", "supplier_id",
+        F.col("order_date").alias("date"), "quantity", "gender", "age", "occupation", "city_category",
+        "stay_in_current_city_years", "marital_status", "product_category", "price",
+        *[cal[c].alias(c) for c in ("day", "month", "quarter", "year", "is_weekend")],
+        "supp_name", "store_name", F.col("file_name").alias("src_file"), F.col("row_idx").alias("src_row"),
+        lid.alias("load_id"))
+    pending = matched.where(F.col("missing").isNotNull() & F.col("_final")).select(
+        F.col("order_id").alias("id"), *LINE_ORDER, "customer_id", "product_key", "quantity", "order_date",
+        "landed_at", "missing", lid.alias("load_id"))
+
+    _write(rejects, warehouse, "rejects", ["load_id"])
+    _write(new_winners.select("order_id", *LINE_ORDER, lid.alias("load_id")), warehouse, "winners", ["load_id"])
+    _write(superseded, warehouse, "superseded", ["load_id"])
+    _write(facts, warehouse, "fact", ["year", "load_id"])
+    _write(pending, warehouse, "pending", ["load_id"])
+    _log_load(spark, warehouse, load_id, kind)
+    for df in (lines, new_winners, matched):
+        df.unpersist()
