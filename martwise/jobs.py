@@ -369,3 +369,18 @@ def publish_report_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     count of each written report."""
     warehouse = built_warehouse(spark, source_dir)
     return reports.publish_reports(wh.read_fact(spark, warehouse), f"{warehouse}/reports")
+
+
+def warehouse_entry_run(spark: SparkSession, source_dir: str, landing_dir: str, warehouse: str,
+                        checkpoint_dir: str) -> DataFrame:
+    """The application's entry point: create the warehouse if absent (never
+    erasing it), load the master data (keys already loaded are not written
+    again), then ingest every feed file in ``landing_dir`` with the
+    checkpointed stream until none is left. Running it again, or after a stop
+    at any moment, resumes from the checkpoint and leaves the same fact table."""
+    from martwise.streaming.ingest import stream_ingest
+    wh.create_warehouse(spark, warehouse)
+    customers, products, _ = _raw(spark, source_dir)
+    wh.load_master_data(spark, warehouse, customers, products, MASTER_LOAD)
+    stream_ingest(spark, landing_dir, warehouse, checkpoint_dir).awaitTermination()
+    return wh.read_fact(spark, warehouse)

@@ -39,20 +39,22 @@ def _hot_rows(df: DataFrame, hot_rows: int | None) -> int:
 
 def join_dimension(facts: DataFrame, dim: DataFrame, key: str, how: str = "left",
                    hot_rows: int | None = None, salt_by: Sequence[str] | None = None,
-                   broadcast_rows: int | None = None) -> DataFrame:
+                   broadcast_rows: int | None = None, dim_rows: int | None = None) -> DataFrame:
     """Join ``facts`` to ``dim`` on the column ``key`` present in both.
 
     ``dim`` should hold few rows per key (a dimension holds one). ``how`` is
     'left' or 'inner'. Rows of ``facts`` with a NULL key never match.
     ``salt_by`` names the columns that spread a hot key's rows (default: all
-    columns of ``facts``).
+    columns of ``facts``). ``dim_rows``, when already known, spares counting
+    the dimension again.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"unsupported join type {how!r}")
     conf = facts.sparkSession.conf
     limit = broadcast_rows if broadcast_rows is not None else int(
         conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
-    if limit > 0 and dim.count() <= limit:
+    rows = dim_rows if dim_rows is not None else (dim.count() if limit > 0 else None)
+    if limit > 0 and rows <= limit:
         return facts.join(F.broadcast(dim), key, how)
     return salted_join(facts, dim, key, how, hot_rows, salt_by)
 

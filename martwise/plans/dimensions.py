@@ -127,18 +127,29 @@ def dim_supplier(raw: DataFrame) -> DataFrame:
 
 @dataclass
 class Dimensions:
-    """The four dimensions, built lazily from the two master inputs."""
+    """The four dimensions, built lazily from the two master inputs.
+    ``rows`` holds measured row counts once known (see ``cached``)."""
 
     customer: DataFrame
     product: DataFrame
     store: DataFrame
     supplier: DataFrame
+    rows: dict | None = None
 
     @classmethod
     def from_masters(cls, customers: DataFrame, products: DataFrame) -> "Dimensions":
         return cls(dim_customer(customers), dim_product(products),
                    dim_store(products), dim_supplier(products))
 
+    def cached(self) -> "Dimensions":
+        """The same dimensions kept in executor memory (spilling to disk), for
+        jobs that match many batches against unchanged dimensions. Lost blocks
+        are rebuilt from their lineage."""
+        from pyspark import StorageLevel
+        kept = Dimensions(*[d.persist(StorageLevel.MEMORY_AND_DISK) for _, d in self.items()])
+        kept.rows = {name: d.count() for name, d in kept.items()}
+        return kept
+
     def items(self):
         return [("customer", self.customer), ("product", self.product),
                 ("store", self.store), ("supplier", self.supplier)]

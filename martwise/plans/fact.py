@@ -82,8 +82,11 @@ def match_dimensions(winners: DataFrame, dims: Dimensions) -> DataFrame:
                 .withColumn("_has_customer", F.lit(True)))
     keyed = winners.withColumn("product_id", F.col("product_key").cast("string"))
     spread = ["order_id"]
-    matched = join_dimension(keyed, customer, "customer_id", "left", salt_by=spread)
-    matched = join_dimension(matched, product_outlets(dims), "product_id", "left", salt_by=spread)
+    rows = dims.rows or {}
+    matched = join_dimension(keyed, customer, "customer_id", "left", salt_by=spread,
+                             dim_rows=rows.get("customer"))
+    matched = join_dimension(matched, product_outlets(dims), "product_id", "left", salt_by=spread,
+                             dim_rows=rows.get("product"))
     missing = (F.when(F.col("_has_customer").isNull(), F.lit("customer"))
                .when(F.col("_has_product").isNull(), F.lit("product"))
                .when(F.col("_has_store").isNull(), F.lit("store"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from martwise.functions.calendar import quarter_label, season
 from martwise.functions.ratios import percent_change, rounded_percent_change
 from martwise.operators.ranking import flag_spikes, top_n, top_n_with_ties, with_previous_period
+from martwise.plans.fact import FACT_CTES_SQL
 
 STORE_QUARTERLY_SALES_VIEW = "STORE_QUARTERLY_SALES"
 
@@ -275,3 +276,162 @@ def publish_reports(fact: DataFrame, folder: str) -> DataFrame:
         report(fact).write.mode("overwrite").parquet(path)
         counts.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(counts, "report string, rows bigint")
+
+
+# --- Reference SQL (DuckDB dialect) ------------------------------------------------
+# Each report restated over the raw tables, used by the tests. Window logic is
+# written as joins and correlated subqueries so it checks the window rewrites.
+
+
+_REV = "price * quantity"
+_WITH = f"WITH {FACT_CTES_SQL}"
+
+
+def _rounded_pct_sql(cur: str, prev: str) -> str:
+    n = f"CAST(({cur} - {prev}) * 100 AS HUGEINT)"
+    d = f"CAST({prev} * 100 AS HUGEINT)"
+    return (f"CASE WHEN {prev} IS NOT NULL AND {prev} <> 0 AND {cur} IS NOT NULL THEN "
+            f"sign({n}) * sign({d}) * ((2 * abs({n}) * 10000 + abs({d})) // (2 * abs({d}))) / 100.0 END")
+
+
+PRICE_ROLLUP_SQL = f"""{_WITH}
+SELECT CAST(sum(price) AS DECIMAL(20,2)) AS sum_price, month, year FROM fact
+GROUP BY ROLLUP (month, year) HAVING count(*) > 0"""
+
+DEMOGRAPHIC_ROLLUP_SQL = f"""{_WITH}
+SELECT city_category, gender, age, CAST(sum({_REV}) AS DECIMAL(31,2)) AS purchase_amount FROM fact
+GROUP BY ROLLUP (city_category, gender, age) HAVING count(*) > 0"""
+
+CATEGORY_OCCUPATION_UNITS_SQL = f"""{_WITH}
+SELECT product_category, occupation, CAST(sum(quantity) AS BIGINT) AS total_sales FROM fact
+GROUP BY ROLLUP (product_category, occupation) HAVING count(*) > 0"""
+
+QUARTERLY_DEMOGRAPHICS_SQL = f"""{_WITH}
+SELECT quarter, gender, age, CAST(sum({_REV}) AS DECIMAL(31,2)) AS total_purchase FROM fact
+GROUP BY ROLLUP (quarter, gender, age) HAVING count(*) > 0"""
+
+CATEGORY_OCCUPATION_REVENUE_SQL = f"""{_WITH}
+SELECT product_category, occupation, CAST(sum({_REV}) AS DECIMAL(31,2)) AS total_sales FROM fact
+GROUP BY ROLLUP (product_category, occupation) HAVING count(*) > 0"""
+
+CITY_MARITAL_MONTHLY_SQL = f"""{_WITH}
+SELECT year, month, city_category, marital_status, CAST(sum({_REV}) AS DECIMAL(31,2)) AS purchase_amount
+FROM fact WHERE year = 2020 AND month BETWEEN 5 AND 11
+GROUP BY ROLLUP (year, city_category, marital_status, month) HAVING count(*) > 0"""
+
+AVG_PURCHASE_BY_STAY_SQL = f"""{_WITH}
+SELECT stay_in_current_city_years, gender,
+       CASE WHEN count({_REV}) > 0 THEN CAST(sum({_REV}) AS DOUBLE) / count({_REV}) END AS avg_purchase_amount
+FROM fact GROUP BY stay_in_current_city_years, gender"""
+
+WEEKEND_SALES_BY_AGE_SQL = f"""{_WITH}
+SELECT age, is_weekend, CAST(sum({_REV}) AS DECIMAL(31,2)) AS total_sales FROM fact
+WHERE year = 2020 GROUP BY age, is_weekend"""
+
+SUPPLIER_CONTRIBUTION_SQL = f"""{_WITH}
+SELECT store_id, supplier_id, product_id, CAST(sum({_REV}) AS DECIMAL(31,2)) AS total_sales FROM fact
+GROUP BY store_id, supplier_id, product_id"""
+
+YEARLY_REVENUE_ROLLUP_SQL = f"""{_WITH}
+SELECT store_id, supplier_id, product_id, CAST(sum({_REV}) AS DECIMAL(31,2)) AS yearly_revenue FROM fact
+WHERE year = 2020 GROUP BY ROLLUP (store_id, supplier_id, product_id) HAVING count(*) > 0"""
+
+HALF_YEAR_SALES_SQL = f"""{_WITH}
+SELECT product_id,
+       CAST(sum(CASE WHEN month <= 6 THEN {_REV} ELSE 0 END) AS DECIMAL(31,2)) AS revenue_h1,
+       CAST(sum(CASE WHEN month <= 6 THEN quantity ELSE 0 END) AS BIGINT) AS quantity_h1,
+       CAST(sum(CASE WHEN month > 6 THEN {_REV} ELSE 0 END) AS DECIMAL(31,2)) AS revenue_h2,
+       CAST(sum(CASE WHEN month > 6 THEN quantity ELSE 0 END) AS BIGINT) AS quantity_h2,
+       CAST(sum({_REV}) AS DECIMAL(31,2)) AS yearly_revenue,
+       CAST(sum(quantity) AS BIGINT) AS yearly_quantity
+FROM fact WHERE year = 2020 GROUP BY product_id"""
+
+DAILY_REVENUE_SPIKES_SQL = f"""{_WITH},
+daily AS (SELECT product_id, date, CAST(sum({_REV}) AS DECIMAL(31,2)) AS daily_revenue
+          FROM fact GROUP BY product_id, date),
+stats AS (SELECT product_id, sum(daily_revenue) AS total, count(daily_revenue) AS days
+          FROM daily GROUP BY product_id)
+SELECT d.product_id, d.date, d.daily_revenue,
+       CASE WHEN s.days > 0 THEN CAST(s.total AS DOUBLE) / s.days END AS avg_revenue,
+       CASE WHEN s.days > 0 AND d.daily_revenue * s.days > 2 * s.total THEN 'Potential Spike'
+            ELSE 'Normal' END AS status
+FROM daily d JOIN stats s ON s.product_id = d.product_id"""
+
+STORE_QUARTERLY_SALES_SQL = f"""{_WITH}
+SELECT store_id, 'Q' || CAST((month - 1) // 3 + 1 AS VARCHAR) AS q,
+       CAST(sum({_REV}) AS DECIMAL(31,2)) AS quarterly_sales
+FROM fact GROUP BY store_id, q"""
+
+CATEGORY_MONTHLY_GROWTH_SQL = f"""{_WITH},
+m AS (SELECT product_category, month, CAST(sum({_REV}) AS DECIMAL(31,2)) AS rev
+      FROM fact WHERE year = 2020 GROUP BY product_category, month)
+SELECT a.product_category, a.month AS current_month, a.rev AS current_revenue, b.rev AS previous_revenue,
+       CASE WHEN b.rev IS NOT NULL AND b.rev <> 0 AND a.rev IS NOT NULL
+            THEN CAST(a.rev - b.rev AS DOUBLE) / CAST(b.rev AS DOUBLE) * 100 END AS growth_percent
+FROM m a LEFT JOIN m b ON b.product_category = a.product_category AND b.month = a.month - 1"""
+
+STORE_QUARTERLY_GROWTH_SQL = f"""{_WITH},
+m AS (SELECT store_id, quarter, CAST(sum({_REV}) AS DECIMAL(31,2)) AS rev
+      FROM fact WHERE year = 2017 GROUP BY store_id, quarter)
+SELECT a.store_id, a.quarter AS current_quarter, a.rev AS current_revenue, b.rev AS previous_revenue,
+       {_rounded_pct_sql("a.rev", "b.rev")} AS growth_percent
+FROM m a LEFT JOIN m b ON b.store_id = a.store_id AND b.quarter = a.quarter - 1"""
+
+REVENUE_VOLATILITY_SQL = f"""{_WITH},
+m AS (SELECT store_id, supplier_id, month, CAST(sum({_REV}) AS DECIMAL(31,2)) AS rev
+      FROM fact WHERE year = 2020 GROUP BY store_id, supplier_id, month)
+SELECT a.store_id, a.supplier_id, a.month AS current_month, a.rev AS current_revenue,
+       b.rev AS previous_revenue, {_rounded_pct_sql("a.rev", "b.rev")} AS volatility
+FROM m a LEFT JOIN m b
+  ON b.store_id = a.store_id AND b.supplier_id = a.supplier_id AND b.month = a.month - 1"""
+
+SEASONAL_SALES_SQL = f"""{_WITH}
+SELECT product_id,
+       CASE WHEN month BETWEEN 3 AND 5 THEN 'Spring' WHEN month BETWEEN 6 AND 8 THEN 'Summer'
+            WHEN month BETWEEN 9 AND 11 THEN 'Fall' ELSE 'Winter' END AS season,
+       CAST(sum({_REV}) AS DECIMAL(31,2)) AS total_sales
+FROM fact WHERE year = 2020 GROUP BY ROLLUP (product_id, season) HAVING count(*) > 0"""
+
+
+def _ties_sql(group_cols: str, value: str, part: str, n: int = 5, where: str = "") -> str:
+    return f"""{_WITH},
+g AS (SELECT {group_cols}, CAST(sum({_REV}) AS DECIMAL(31,2)) AS {value} FROM fact {where}
+      GROUP BY {group_cols})
+SELECT * FROM g a
+WHERE a.{part} IS NULL OR a.{value} IS NULL
+   OR (SELECT count(*) FROM g b WHERE b.{part} = a.{part} AND b.{value} > a.{value}) < {n}"""
+
+
+TOP_CITIES_PER_CATEGORY_SQL = _ties_sql("product_category, city_category", "purchase_amount",
+                                        "product_category")
+TOP_OCCUPATIONS_PER_CATEGORY_SQL = _ties_sql("product_category, occupation", "total_sales", "product_category")
+
+TOP_PRODUCTS_PER_MONTH_SQL = f"""{_WITH},
+g AS (SELECT month, product_id, CAST(sum({_REV}) AS DECIMAL(31,2)) AS revenue FROM fact
+      WHERE year = 2020 GROUP BY month, product_id),
+r AS (SELECT a.*, CASE WHEN a.revenue IS NOT NULL THEN CAST(1 + (SELECT count(*) FROM g b
+        WHERE b.month = a.month AND b.revenue > a.revenue) AS INTEGER) END AS rank FROM g a)
+SELECT * FROM r WHERE rank IS NULL OR rank <= 5"""
+
+
+def _top_cells_sql(weekend: str, label_cols: str) -> str:
+    return f"""(SELECT {label_cols} FROM (
+      SELECT product_id, month, CAST(sum({_REV}) AS DECIMAL(31,2)) AS revenue FROM fact
+      WHERE year = 2020 AND is_weekend = {weekend} GROUP BY product_id, month)
+    ORDER BY revenue DESC NULLS LAST, product_id, month LIMIT 5)"""
+
+
+TOP_PRODUCTS_BY_WEEKEND_SQL = f"""{_WITH}
+{_top_cells_sql("FALSE", "product_id, revenue, FALSE AS is_weekend, month, 2020 AS year")}
+UNION ALL
+{_top_cells_sql("TRUE", "product_id, revenue, TRUE AS is_weekend, month, 2020 AS year")}"""
+
+TOP_PRODUCTS_BY_DAY_TYPE_SQL = f"""{_WITH}
+{_top_cells_sql("TRUE", "product_id, month, revenue, 'Weekend' AS day_type")}
+UNION ALL
+{_top_cells_sql("FALSE", "product_id, month, revenue, 'Weekday' AS day_type")}"""
+
+PRODUCT_AFFINITY_SQL = f"""{_WITH}
+SELECT a.product_id AS product_1, b.product_id AS product_2, count(*) AS times_bought_together
+FROM fact a JOIN fact b ON a.id = b.id
+GROUP BY a.product_id, b.product_id ORDER BY times_bought_together DESC, product_1, product_2 LIMIT 5"""

@@ -4,15 +4,15 @@ Layout under one warehouse folder:
 
     customer/ product/ store/ supplier/   dimensions with valid_from, valid_to,
                                           is_current, partitioned by load_id
-    fact/        the 22 fact columns + src_file, src_row, partitioned by year, load_id
+    fact/        the 22 fact columns + src_file, src_row, partitioned by load_id, then year
     pending/     snapshot of winners waiting for dimension data, per load_id
     rejects/     feed lines that cannot become facts, with a reason, per load_id
     winners/     (order_id, file_name, row_idx) chosen as winner by each load
     superseded/  earlier winners replaced by a line that precedes them
     load_log/    one row per finished load, written last
 
-Every load has an id and writes only its own partitions (dynamic partition
-overwrite), from inputs fixed by the load id: the committed state of earlier
+Every load has an id and overwrites only its own folders (``load_id=<id>``),
+from inputs fixed by the load id: the committed state of earlier
 loads plus the load's own lines. Running a load again, after a failure or on
 purpose, rewrites the same partitions with the same rows. Readers see only
 loads recorded in the load log, so a half-written load is invisible.
@@ -27,7 +27,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -78,16 +78,30 @@ def create_warehouse(spark: SparkSession, warehouse: str) -> None:
         spark.createDataFrame([], LOAD_LOG_SCHEMA).write.mode("append").parquet(log)
 
 
-def _write(df: DataFrame, warehouse: str, table: str, partition_by: list[str]) -> None:
-    """Overwrite the partitions present in ``df`` and no others."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).parquet(_path(warehouse, table)))
+def _write(df: DataFrame, warehouse: str, table: str, partition_by: list[str], load_id: int) -> None:
+    """Replace one load's partition of a table with ``df``.
+
+    ``partition_by`` ends with ``load_id``; the load's folder
+    ``<table>/load_id=<id>`` alone is overwritten, so other loads' folders are
+    never touched or listed by the write. Remaining partition columns (such as
+    year) become sub-folders of it."""
+    assert partition_by[-1] == "load_id"
+    writer = df.drop("load_id").write.mode("overwrite")
+    if len(partition_by) > 1:
+        writer = writer.partitionBy(*partition_by[:-1])
+    writer.parquet(f"{_path(warehouse, table)}/load_id={load_id}")
+
+
+def _write_all(writes: list[tuple]) -> None:
+    """Run the writes of one load, one after another, in the given order."""
+    for w in writes:
+        _write(*w)
 
 
 def _log_load(spark: SparkSession, warehouse: str, load_id: int, kind: str) -> None:
     row = spark.createDataFrame([(load_id, kind, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
                                 LOAD_LOG_SCHEMA)
-    _write(row, warehouse, "load_log", ["load_id"])
+    _write(row, warehouse, "load_log", ["load_id"], load_id)
 
 
 def logged_loads(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -119,10 +133,19 @@ def read_dimension(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     return _committed(df, spark, warehouse).drop("load_id")
 
 
-def read_dimensions(spark: SparkSession, warehouse: str) -> Dimensions:
-    """The four loaded dimensions, reduced to their warehouse columns."""
+def read_dimensions(spark: SparkSession, warehouse: str, include_load: int | None = None) -> Dimensions:
+    """The four loaded dimensions, reduced to their warehouse columns.
+    ``include_load`` also shows the rows of a load still in progress (the load
+    that is about to use them)."""
     cols = {n: [f.name for f in DIM_SCHEMAS[n].fields] for n in DIMENSION_TABLES}
-    return Dimensions(*[read_dimension(spark, warehouse, n).select(*cols[n]) for n in DIMENSION_TABLES])
+    out = []
+    for n in DIMENSION_TABLES:
+        stored = _read(spark, warehouse, n, _dim_storage_schema(n))
+        visible = _committed(stored, spark, warehouse)
+        if include_load is not None:
+            visible = visible.unionByName(stored.where(F.col("load_id") == include_load))
+        out.append(visible.select(*cols[n]))
+    return Dimensions(*out)
 
 
 def append_new_keys(spark: SparkSession, warehouse: str, name: str, rows: DataFrame, load_id: int,
@@ -133,7 +156,7 @@ def append_new_keys(spark: SparkSession, warehouse: str, name: str, rows: DataFr
     new = rows.join(existing.select("id"), "id", "left_anti")
     out = stamp_validity(new, loaded_at).withColumn("load_id", F.lit(load_id).cast("long"))
     out = out.persist(StorageLevel.MEMORY_AND_DISK)
-    _write(out, warehouse, name, ["load_id"])
+    _write(out, warehouse, name, ["load_id"], load_id)
     return out
 
 
@@ -198,7 +221,11 @@ def read_pending(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def read_rejects(spark: SparkSession, warehouse: str) -> DataFrame:
-    return _committed(_read(spark, warehouse, "rejects", REJECT_STORAGE), spark, warehouse).drop("load_id")
+    """Rejected feed lines of logged loads, one row per line (a line landed
+    again in a later load is reported once, from its first load)."""
+    rejects = _committed(_read(spark, warehouse, "rejects", REJECT_STORAGE), spark, warehouse)
+    cols = [c for c in REJECT_STORAGE.fieldNames() if c not in LINE_ORDER and c != "load_id"]
+    return first_per_key(rejects, list(LINE_ORDER), ["load_id"], cols).drop("load_id")
 
 
 def _latest_pending(spark: SparkSession, warehouse: str, before: int | None) -> DataFrame:
@@ -214,7 +241,7 @@ def _latest_pending(spark: SparkSession, warehouse: str, before: int | None) ->
 
 
 def load_feed(spark: SparkSession, warehouse: str, raw_lines: DataFrame, dims: Dimensions,
-              load_id: int, kind: str = "feed") -> dict[str, int]:
+              load_id: int, kind: str = "feed", aggregates: tuple = ()) -> dict[str, int]:
     """Load one batch of raw feed lines under ``load_id``; safe to run again.
 
     The load's lines are typed and checked; invalid lines go to ``rejects``.
@@ -223,16 +250,15 @@ def load_feed(spark: SparkSession, warehouse: str, raw_lines: DataFrame, dims: D
     earlier winner supersedes it, any other line is a duplicate. New winners and
     the earlier load's pending winners are matched to ``dims``; matches are
     appended to ``fact`` and the rest form the new ``pending`` snapshot. The load
-    is logged last. Returns per-stage counts for logging.
+    is logged last. ``aggregates`` (``RunningAggregate``) get this load's
+    partial sums written before the log entry. Returns per-stage counts.
     """
     create_warehouse(spark, warehouse)
     lines = feed_lines(raw_lines).withColumn("reason", feed_reject_reason())
     lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
     lid = F.lit(load_id).cast("long")
 
-    earlier_rejects = _committed(_read(spark, warehouse, "rejects", REJECT_STORAGE), spark, warehouse, load_id)
     rejects = (lines.where(F.col("reason").isNotNull())
-               .join(earlier_rejects.select(*LINE_ORDER), list(LINE_ORDER), "left_anti")
                .select("file_name", "row_idx", "order_id", F.col("product_raw").alias("product_id"),
                        F.col("quantity_raw").alias("quantity"), F.col("order_date_raw").alias("order_date"),
                        "reason", lid.alias("load_id")))
@@ -266,18 +292,23 @@ def load_feed(spark: SparkSession, warehouse: str, raw_lines: DataFrame, dims: D
         F.col("order_id").alias("id"), *LINE_ORDER, "customer_id", "product_key", "quantity", "order_date",
         "landed_at", "missing", lid.alias("load_id"))
 
-    _write(rejects, warehouse, "rejects", ["load_id"])
-    _write(new_winners.select("order_id", *LINE_ORDER, lid.alias("load_id")), warehouse, "winners", ["load_id"])
-    _write(superseded, warehouse, "superseded", ["load_id"])
-    _write(facts, warehouse, "fact", ["year", "load_id"])
-    _write(pending, warehouse, "pending", ["load_id"])
-    counts = {
-        "lines": lines.count(),
-        "rejected": lines.where(F.col("reason").isNotNull()).count(),
-        "new_winners": new_winners.count(),
-        "facts": matched.where(F.col("missing").isNull()).count(),
-        "pending": matched.where(F.col("missing").isNotNull()).count(),
-    }
+    # Stage counts are observed while the outputs are written: no extra jobs.
+    seen = {name: Observation(name) for name in ("rejected", "new_winners", "superseded", "facts", "pending")}
+
+    def observed(df: DataFrame, name: str) -> DataFrame:
+        return df.observe(seen[name], F.count(F.lit(1)).alias("rows"))
+
+    _write_all([
+        (observed(rejects, "rejected"), warehouse, "rejects", ["load_id"], load_id),
+        (observed(new_winners.select("order_id", *LINE_ORDER, lid.alias("load_id")), "new_winners"),
+         warehouse, "winners", ["load_id"], load_id),
+        (observed(superseded, "superseded"), warehouse, "superseded", ["load_id"], load_id),
+        (observed(facts, "facts"), warehouse, "fact", ["year", "load_id"], load_id),
+        (observed(pending, "pending"), warehouse, "pending", ["load_id"], load_id),
+    ])
+    counts = {name: int(obs.get.get("rows", 0)) for name, obs in seen.items()}
+    if aggregates:
+        _write_partials(spark, warehouse, facts, superseded, load_id, aggregates, counts["superseded"] > 0)
     _log_load(spark, warehouse, load_id, kind)
     for df in (lines, new_winners, matched):
         df.unpersist()
@@ -356,11 +387,65 @@ def load_feed_batches(spark: SparkSession, warehouse: str, raw_lines: DataFrame,
         F.col("order_id").alias("id"), *LINE_ORDER, "customer_id", "product_key", "quantity", "order_date",
         "landed_at", "missing", lid.alias("load_id"))
 
-    _write(rejects, warehouse, "rejects", ["load_id"])
-    _write(new_winners.select("order_id", *LINE_ORDER, lid.alias("load_id")), warehouse, "winners", ["load_id"])
-    _write(superseded, warehouse, "superseded", ["load_id"])
-    _write(facts, warehouse, "fact", ["year", "load_id"])
-    _write(pending, warehouse, "pending", ["load_id"])
+    _write_all([
+        (rejects, warehouse, "rejects", ["load_id"], load_id),
+        (new_winners.select("order_id", *LINE_ORDER, lid.alias("load_id")), warehouse, "winners", ["load_id"], load_id),
+        (superseded, warehouse, "superseded", ["load_id"], load_id),
+        (facts, warehouse, "fact", ["year", "load_id"], load_id),
+        (pending, warehouse, "pending", ["load_id"], load_id),
+    ])
     _log_load(spark, warehouse, load_id, kind)
     for df in (lines, new_winners, matched):
         df.unpersist()
+
+
+# --- running aggregates ----------------------------------------------------------------
+
+class RunningAggregate:
+    """A sum-style aggregate of the fact table kept current load by load.
+
+    Each load writes the partial sums of the fact rows it appended, minus those
+    of fact rows it superseded, into its own partition; the current value is the
+    sum of the partials of logged loads. A replayed load rewrites its partition,
+    so no fact is ever counted twice, and late facts simply add to their own
+    (old) group: there is no watermark and nothing is dropped.
+    """
+
+    def __init__(self, name: str, keys: dict, sums: dict):
+        self.name = name
+        self.keys = keys    # output column -> function building the key Column
+        self.sums = sums    # output column -> function building the summed Column
+
+    def partial(self, facts: DataFrame, sign: int) -> DataFrame:
+        revenue = F.col("price") * F.col("quantity")
+        aggs = [(F.sum(expr()) * sign).alias(name) for name, expr in self.sums.items()]
+        aggs += [(F.count(F.lit(1)) * sign).alias("_rows"), (F.count(revenue) * sign).alias("_priced")]
+        return facts.groupBy(*[c().alias(k) for k, c in self.keys.items()]).agg(*aggs)
+
+    def read(self, spark: SparkSession, warehouse: str) -> DataFrame:
+        """Current value: one row per group that still holds fact rows."""
+        path = _path(warehouse, f"agg_{self.name}")
+        if not _exists(spark, path):
+            raise FileNotFoundError(path)
+        partials = _committed(spark.read.parquet(path), spark, warehouse)
+        total = partials.groupBy(*self.keys).agg(
+            *[F.sum(c).alias(c) for c in self.sums], F.sum("_rows").alias("_rows"),
+            F.sum("_priced").alias("_priced"))
+        return total.where(F.col("_rows") > 0)
+
+
+def _write_partials(spark: SparkSession, warehouse: str, facts: DataFrame, superseded: DataFrame,
+                    load_id: int, aggregates: tuple, has_gone: bool) -> None:
+    gone = superseded.select(F.col("order_id").alias("id"), F.col("file_name").alias("src_file"),
+                             F.col("row_idx").alias("src_row"))
+    if has_gone:
+        stored = _committed(_read(spark, warehouse, "fact", FACT_STORAGE), spark, warehouse, load_id)
+        removed = stored.join(gone, ["id", "src_file", "src_row"], "left_semi")
+    writes = []
+    for agg in aggregates:
+        part = agg.partial(facts, 1)
+        if has_gone:
+            part = part.unionByName(agg.partial(removed, -1))
+        writes.append((part.withColumn("load_id", F.lit(load_id).cast("long")), warehouse, f"agg_{agg.name}",
+                       ["load_id"], load_id))
+    _write_all(writes)
