@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martwise.operators.affinity import basket_items, frequent_itemset_counts
 from martwise.operators.ranking import top_n
+from martwise.plans.fact import FACT_CTES_SQL
 from martwise.plans.reports import revenue
 from martwise.session import checkpoint_root
 
@@ -68,3 +69,25 @@ def approx_median_daily_revenue(fact: DataFrame, accuracy: int = 10000) -> DataF
     return daily.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("days"),
         F.percentile_approx("daily_revenue", 0.5, accuracy).alias("median_estimate"))
+
+
+# --- Reference SQL (DuckDB dialect): brute force over every basket ------------------
+
+BASKET_PAIR_AFFINITY_SQL = f"""WITH {FACT_CTES_SQL},
+items AS (SELECT DISTINCT customer_id, date, product_id FROM fact)
+SELECT a.product_id AS product_1, b.product_id AS product_2, count(*) AS baskets
+FROM items a JOIN items b ON a.customer_id = b.customer_id AND a.date = b.date AND a.product_id < b.product_id
+GROUP BY 1, 2 ORDER BY baskets DESC, product_1, product_2 LIMIT 5"""
+
+BASKET_TRIPLE_AFFINITY_SQL = f"""WITH {FACT_CTES_SQL},
+items AS (SELECT DISTINCT customer_id, date, product_id FROM fact)
+SELECT a.product_id AS product_1, b.product_id AS product_2, c.product_id AS product_3, count(*) AS baskets
+FROM items a
+JOIN items b ON a.customer_id = b.customer_id AND a.date = b.date AND a.product_id < b.product_id
+JOIN items c ON b.customer_id = c.customer_id AND b.date = c.date AND b.product_id < c.product_id
+GROUP BY 1, 2, 3 ORDER BY baskets DESC, product_1, product_2, product_3 LIMIT 5"""
+
+DAILY_PRODUCT_REVENUE_SQL = f"""WITH {FACT_CTES_SQL}
+SELECT product_id, date, count(*) AS orders, CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(sum(price * quantity) AS DECIMAL(31,2)) AS daily_revenue
+FROM fact GROUP BY product_id, date"""

@@ -314,3 +314,51 @@ DIM_CUSTOMER_SQL = f"WITH {DIMENSION_CTES_SQL} SELECT * FROM dim_customer"
 DIM_PRODUCT_SQL = f"WITH {DIMENSION_CTES_SQL} SELECT * FROM dim_product"
 DIM_STORE_SQL = f"WITH {DIMENSION_CTES_SQL} SELECT * FROM dim_store"
 DIM_SUPPLIER_SQL = f"WITH {DIMENSION_CTES_SQL} SELECT * FROM dim_supplier"
+
+_DISTINCT_PRODUCT_LINES = "(SELECT DISTINCT * FROM product_master)"
+
+READ_CUSTOMER_MASTER_SQL = f"""WITH {DIMENSION_CTES_SQL}
+SELECT DISTINCT file_name, row_idx, customer_id, gender, age, occupation, city_category,
+       stay_in_current_city_years, marital_status, received_at FROM customer_lines"""
+
+READ_PRODUCT_MASTER_SQL = f"""WITH {DIMENSION_CTES_SQL}
+SELECT DISTINCT file_name, row_idx, product_id, product_key, product_category, price, store_id, supplier_id,
+       store_name, supplier_name, received_at FROM product_lines"""
+
+VALIDATE_CUSTOMER_MASTER_SQL = f"""WITH {DIMENSION_CTES_SQL}
+SELECT DISTINCT file_name, row_idx, customer_id, reason FROM customer_checked WHERE reason IS NOT NULL"""
+
+VALIDATE_PRODUCT_MASTER_SQL = f"""WITH {DIMENSION_CTES_SQL}
+SELECT * FROM (
+  SELECT DISTINCT file_name, row_idx, product_id, CASE
+      WHEN product_key IS NULL THEN 'bad_key'
+      WHEN length(product_category) > 100 THEN 'bad_category'
+      WHEN store_id IS NULL THEN 'missing_store'
+      WHEN length(store_name) > 255 THEN 'long_store_name'
+      WHEN supplier_id IS NULL THEN 'missing_supplier'
+      WHEN length(supplier_name) > 255 THEN 'long_supplier_name' END AS reason
+  FROM product_lines) WHERE reason IS NOT NULL"""
+
+
+def _name_conflicts_sql(key: str, name: str, dim: str, dim_name: str) -> str:
+    return f"""WITH {DIMENSION_CTES_SQL},
+pairs AS (SELECT {key}, {name}, count(*) AS lines FROM {_DISTINCT_PRODUCT_LINES}
+          WHERE {key} IS NOT NULL AND {name} IS NOT NULL GROUP BY {key}, {name}),
+several AS (SELECT {key} FROM pairs GROUP BY {key} HAVING count(*) >= 2)
+SELECT p.{key}, p.{name}, p.lines, coalesce(p.{name} = d.{dim_name}, FALSE) AS kept
+FROM pairs p JOIN several USING ({key}) LEFT JOIN {dim} d ON d.id = p.{key}"""
+
+
+STORE_NAME_CONFLICTS_SQL = _name_conflicts_sql("store_id", "store_name", "dim_store", "store_name")
+SUPPLIER_NAME_CONFLICTS_SQL = _name_conflicts_sql("supplier_id", "supplier_name", "dim_supplier", "supp_name")
+
+CUSTOMER_KEY_PAGE_SQL = f"""WITH {DIMENSION_CTES_SQL}
+SELECT * FROM dim_customer WHERE id >= 1000001 ORDER BY id LIMIT 500"""
+
+INCREMENTAL_CUSTOMER_LOAD_SQL = f"""WITH {DIMENSION_CTES_SQL}
+SELECT customer_id AS id, gender, age, occupation, city_category, stay_in_current_city_years, marital_status
+FROM customer_first WHERE CAST(received_at AS DATE) = DATE '2019-06-01'"""
+
+INCREMENTAL_PRODUCT_LOAD_SQL = f"""WITH {DIMENSION_CTES_SQL}
+SELECT CAST(product_key AS VARCHAR) AS id, product_category, price, supplier_id, store_id
+FROM product_first WHERE CAST(received_at AS DATE) = DATE '2019-06-01'"""

@@ -291,3 +291,51 @@ FEED_REJECTS_SQL = f"""WITH {FACT_CTES_SQL}
 SELECT file_name, row_idx, order_id, product_raw AS product_id, quantity_raw AS quantity,
        order_date_raw AS order_date, reason
 FROM feed_checked WHERE reason IS NOT NULL"""
+
+READ_TRANSACTION_FEED_SQL = f"""WITH {FACT_CTES_SQL}
+SELECT file_name, row_idx, order_id, customer_id, product_key, quantity, order_date, landed_at FROM feed_typed"""
+
+FEED_CALENDAR_SQL = f"""WITH {FACT_CTES_SQL}
+SELECT DISTINCT order_date AS date, CAST(day(order_date) AS INTEGER) AS day, CAST(month(order_date) AS INTEGER) AS month,
+       CAST(quarter(order_date) AS INTEGER) AS quarter, CAST(year(order_date) AS INTEGER) AS year,
+       dayofweek(order_date) IN (0, 6) AS is_weekend
+FROM feed_typed WHERE order_date IS NOT NULL"""
+
+DUPLICATE_ORDERS_SQL = f"""WITH {FACT_CTES_SQL}
+SELECT order_id, count(*) AS lines,
+       arg_min(file_name, (file_name, row_idx)) AS winner_file,
+       arg_min(row_idx, (file_name, row_idx)) AS winner_row,
+       count(DISTINCT (customer_id, product_key, quantity, order_date)) = 1 AS same_content
+FROM feed_checked WHERE reason IS NULL GROUP BY order_id HAVING count(*) >= 2"""
+
+INGEST_RECONCILIATION_SQL = f"""WITH {FACT_CTES_SQL}
+SELECT (SELECT count(*) FROM purchase_feed) AS feed_rows,
+       (SELECT count(*) FROM purchase_feed) - (SELECT count(*) FROM feed_checked) AS copies,
+       (SELECT count(*) FROM feed_checked) AS lines,
+       (SELECT count(*) FROM feed_checked WHERE reason IS NOT NULL) AS rejected,
+       (SELECT count(*) FROM feed_checked WHERE reason IS NULL) - (SELECT count(*) FROM winners) AS duplicates,
+       (SELECT count(*) FROM matched WHERE missing IS NOT NULL) AS pending,
+       (SELECT count(*) FROM fact) AS facts"""
+
+INGEST_STAGE_COUNTS_SQL = f"""WITH {FACT_CTES_SQL},
+l AS (SELECT strftime(landed_at, '%Y-%m') AS landing_month, count(*) AS lines_read,
+             count(*) FILTER (WHERE reason IS NULL) AS valid FROM feed_checked GROUP BY 1),
+w AS (SELECT strftime(landed_at, '%Y-%m') AS landing_month, count(*) AS winners,
+             count(*) FILTER (WHERE c_id IS NOT NULL) AS with_customer,
+             count(*) FILTER (WHERE c_id IS NOT NULL AND p_id IS NOT NULL) AS with_product,
+             count(*) FILTER (WHERE c_id IS NOT NULL AND p_id IS NOT NULL AND s_id IS NOT NULL) AS with_store,
+             count(*) FILTER (WHERE missing IS NULL) AS with_supplier FROM matched GROUP BY 1)
+SELECT l.landing_month, l.lines_read, l.valid, coalesce(w.winners, 0) AS winners,
+       coalesce(w.with_customer, 0) AS with_customer, coalesce(w.with_product, 0) AS with_product,
+       coalesce(w.with_store, 0) AS with_store, coalesce(w.with_supplier, 0) AS with_supplier
+FROM l LEFT JOIN w USING (landing_month)"""
+
+ORPHAN_KEYS_SQL = f"""WITH {FACT_CTES_SQL}
+SELECT kind, key, count(*) AS winners FROM (
+  SELECT 'customer' AS kind, CAST(customer_id AS VARCHAR) AS key FROM matched WHERE c_id IS NULL
+  UNION ALL SELECT 'product', product_id FROM matched WHERE p_id IS NULL
+  UNION ALL SELECT 'store', coalesce(CAST(store_id AS VARCHAR), 'null') FROM matched
+            WHERE p_id IS NOT NULL AND s_id IS NULL
+  UNION ALL SELECT 'supplier', coalesce(CAST(supplier_id AS VARCHAR), 'null') FROM matched
+            WHERE p_id IS NOT NULL AND su_id IS NULL)
+GROUP BY kind, key"""
