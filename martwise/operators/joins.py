@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 HOT_ROWS_CONF = "martwise.join.hotKeyRows"
 BROADCAST_ROWS_CONF = "martwise.join.broadcastRows"
 DEFAULT_HOT_ROWS = 2_000_000
-DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_ROWS = 250_000
 MAX_SALTS = 4096
 
 

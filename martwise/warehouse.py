@@ -149,15 +149,16 @@ def read_dimensions(spark: SparkSession, warehouse: str, include_load: int | Non
 
 
 def append_new_keys(spark: SparkSession, warehouse: str, name: str, rows: DataFrame, load_id: int,
-                    loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Append the rows of ``rows`` whose id the dimension does not hold yet
-    (loads before ``load_id``), stamped with validity. Returns what was written."""
+                    loaded_at: dt.datetime | None = None) -> int:
+    """Write the rows of ``rows`` whose id the dimension does not hold yet
+    (loads before ``load_id``), stamped with validity, as the load's partition.
+    Returns how many rows were written."""
     existing = _committed(_read(spark, warehouse, name, _dim_storage_schema(name)), spark, warehouse, load_id)
     new = rows.join(existing.select("id"), "id", "left_anti")
     out = stamp_validity(new, loaded_at).withColumn("load_id", F.lit(load_id).cast("long"))
-    out = out.persist(StorageLevel.MEMORY_AND_DISK)
-    _write(out, warehouse, name, ["load_id"], load_id)
-    return out
+    written = Observation(f"{name}_rows")
+    _write(out.observe(written, F.count(F.lit(1)).alias("rows")), warehouse, name, ["load_id"], load_id)
+    return int(written.get.get("rows", 0))
 
 
 def load_master_data(spark: SparkSession, warehouse: str, customers: DataFrame, products: DataFrame,
@@ -170,7 +171,7 @@ def load_master_data(spark: SparkSession, warehouse: str, customers: DataFrame,
 
     create_warehouse(spark, warehouse)
     built = Dimensions.from_masters(customers, products)
-    written = {name: append_new_keys(spark, warehouse, name, df, load_id, loaded_at).count()
+    written = {name: append_new_keys(spark, warehouse, name, df, load_id, loaded_at)
                for name, df in built.items()}
     lines = distinct_lines(products)
     rejected = {
@@ -254,11 +255,12 @@ def load_feed(spark: SparkSession, warehouse: str, raw_lines: DataFrame, dims: D
     partial sums written before the log entry. Returns per-stage counts.
     """
     create_warehouse(spark, warehouse)
-    lines = feed_lines(raw_lines).withColumn("reason", feed_reject_reason())
-    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+    # Exact copies of a line are harmless to the winner choice, so the batch is
+    # not de-duplicated as a whole; only the (few) rejected lines are.
+    lines = feed_lines(raw_lines, distinct=False).withColumn("reason", feed_reject_reason())
     lid = F.lit(load_id).cast("long")
 
-    rejects = (lines.where(F.col("reason").isNotNull())
+    rejects = (lines.where(F.col("reason").isNotNull()).dropDuplicates(list(LINE_ORDER))
                .select("file_name", "row_idx", "order_id", F.col("product_raw").alias("product_id"),
                        F.col("quantity_raw").alias("quantity"), F.col("order_date_raw").alias("order_date"),
                        "reason", lid.alias("load_id")))
@@ -310,7 +312,7 @@ def load_feed(spark: SparkSession, warehouse: str, raw_lines: DataFrame, dims: D
     if aggregates:
         _write_partials(spark, warehouse, facts, superseded, load_id, aggregates, counts["superseded"] > 0)
     _log_load(spark, warehouse, load_id, kind)
-    for df in (lines, new_winners, matched):
+    for df in (new_winners, matched):
         df.unpersist()
     return counts
 
@@ -335,13 +337,12 @@ def load_feed_batches(spark: SparkSession, warehouse: str, raw_lines: DataFrame,
     from pyspark.sql import Window
 
     create_warehouse(spark, warehouse)
-    lines = (feed_lines(raw_lines).withColumn("reason", feed_reject_reason())
+    lines = (feed_lines(raw_lines, distinct=False).withColumn("reason", feed_reject_reason())
              .withColumn("batch", batch_of.cast("long")))
-    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
     lid = F.lit(load_id).cast("long")
 
     earlier_rejects = _committed(_read(spark, warehouse, "rejects", REJECT_STORAGE), spark, warehouse)
-    rejects = (lines.where(F.col("reason").isNotNull())
+    rejects = (lines.where(F.col("reason").isNotNull()).dropDuplicates(list(LINE_ORDER))
                .join(earlier_rejects.select(*LINE_ORDER), list(LINE_ORDER), "left_anti")
                .select("file_name", "row_idx", "order_id", F.col("product_raw").alias("product_id"),
                        F.col("quantity_raw").alias("quantity"), F.col("order_date_raw").alias("order_date"),
@@ -395,7 +396,7 @@ def load_feed_batches(spark: SparkSession, warehouse: str, raw_lines: DataFrame,
         (pending, warehouse, "pending", ["load_id"], load_id),
     ])
     _log_load(spark, warehouse, load_id, kind)
-    for df in (lines, new_winners, matched):
+    for df in (new_winners, matched):
         df.unpersist()
 
 
