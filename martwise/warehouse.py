@@ -450,3 +450,70 @@ def _write_partials(spark: SparkSession, warehouse: str, facts: DataFrame, super
         writes.append((part.withColumn("load_id", F.lit(load_id).cast("long")), warehouse, f"agg_{agg.name}",
                        ["load_id"], load_id))
     _write_all(writes)
+
+
+# --- type-2 history tables -------------------------------------------------------------
+
+def read_history(spark: SparkSession, warehouse: str, table: str, before: int | None = None) -> DataFrame:
+    """A stored type-2 history: per (id, version) the row of the newest logged
+    load (a later merge rewrites a version to close it)."""
+    path = _path(warehouse, table)
+    if not _exists(spark, path):
+        return None
+    rows = _committed(spark.read.parquet(path), spark, warehouse, before)
+    value_cols = [c for c in rows.columns if c not in ("id", "version", "load_id")]
+    newest = first_per_key(rows.withColumn("_newest", -F.col("load_id")), ["id", "version"], ["_newest"],
+                           value_cols)
+    return newest.drop("_newest")
+
+
+def merge_history(spark: SparkSession, warehouse: str, table: str, lines: DataFrame, key: str,
+                  attrs: list[str], load_id: int, id_type: str | None = None) -> int:
+    """Merge one delivery's accepted lines into a stored type-2 history.
+
+    ``lines`` holds ``key``, ``file_name``, ``row_idx``, ``received_at`` and
+    ``attrs``. Each key's open version is followed by the delivery's lines
+    (deliveries arrive in order); a line that changes an attribute opens a new
+    version and closes the previous one (valid_to = the new valid_from,
+    is_current false). The load writes the new versions and the closed copies;
+    nothing else is rewritten. ``id_type`` casts the key into the stored id
+    (for example 'string' for product ids). Returns the number of rows written.
+    """
+    from pyspark.sql import Window
+
+    key_type = lines.schema[key].dataType
+    create_warehouse(spark, warehouse)
+    current = read_history(spark, warehouse, table, before=load_id)
+    per_file = (lines.groupBy(key, "file_name")
+                .agg(F.min(F.struct("row_idx", "received_at", *attrs)).alias("_l"))
+                .select(key, "file_name", "_l.received_at", *[f"_l.{a}" for a in attrs],
+                        F.lit(None).cast("int").alias("_base")))
+    keys = per_file.select(F.col(key).alias("_k")).distinct()
+    if current is not None:
+        open_rows = (current.where("is_current")
+                     .join(keys, F.col("id").cast(key_type) == F.col("_k"), "left_semi")
+                     .select(F.col("id").cast(key_type).alias(key), F.lit("").alias("file_name"),
+                             F.col("valid_from").alias("received_at"), *attrs,
+                             F.col("version").alias("_base")))
+        seq = open_rows.unionByName(per_file)
+    else:
+        seq = per_file
+    order = Window.partitionBy(key).orderBy("received_at", "file_name")
+    changed = F.lit(False)
+    for a in attrs:
+        changed = changed | ~F.col(a).eqNullSafe(F.lag(a).over(order))
+    marked = seq.withColumn("_pos", F.row_number().over(order)).withColumn("_changed", changed)
+    opened = marked.where((F.col("_pos") == 1) | F.col("_changed"))
+    by_start = Window.partitionBy(key).orderBy("received_at", "file_name")
+    base = F.max("_base").over(Window.partitionBy(key))
+    number = F.row_number().over(by_start)
+    nxt = F.lead("received_at").over(by_start)
+    out = opened.select(
+        (F.col(key).cast(id_type) if id_type else F.col(key)).alias("id"),
+        F.when(base.isNotNull(), base + number - 1).otherwise(number).cast("int").alias("version"),
+        *attrs, F.col("received_at").alias("valid_from"), nxt.alias("valid_to"),
+        nxt.isNull().alias("is_current"))
+    written = Observation(f"{table}_rows")
+    _write(out.observe(written, F.count(F.lit(1)).alias("rows")), warehouse, table, ["load_id"], load_id)
+    _log_load(spark, warehouse, load_id, "master")
+    return int(written.get.get("rows", 0))

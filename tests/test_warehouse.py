@@ -114,3 +114,38 @@ def test_year_filter_prunes_fact_partitions(spark):
     plan = _plan(sliced)
     assert "PartitionFilters: [isnotnull(year" in plan and "(year" in plan
     assert {r["year"] for r in sliced.collect()} == {2020}
+
+
+def test_history_merge_delivery_by_delivery_equals_full_history(spark, odd):
+    from martwise.plans.dimensions import CUSTOMER_ATTRS, accepted_customer_lines
+    from martwise.plans.history import customer_scd2_history
+    from martwise.sources.tables import read_raw
+    raw = read_raw(spark, odd, "customer_master")
+    files = sorted(r[0] for r in raw.select("file_name").distinct().collect())[:6]
+    raw = raw.where(F.col("file_name").isin(files))
+    w = _fresh()
+    for i, name in enumerate(files):
+        delivery = accepted_customer_lines(raw.where(F.col("file_name") == name))
+        wh.merge_history(spark, w, "customer_history", delivery, "customer_id", CUSTOMER_ATTRS, 10 + i)
+    stored = wh.read_history(spark, w, "customer_history").select(
+        "id", "version", *CUSTOMER_ATTRS, "valid_from", "valid_to", "is_current")
+    assert _rows(stored) == _rows(customer_scd2_history(raw))
+
+
+def test_product_history_merge_equals_full_history(spark, odd):
+    from martwise.plans.dimensions import PRODUCT_ATTRS
+    from martwise.plans.history import product_price_history
+    from martwise.sources.tables import product_lines, read_raw
+    raw = read_raw(spark, odd, "product_master")
+    files = sorted(r[0] for r in raw.select("file_name").distinct().collect())[:5]
+    raw = raw.where(F.col("file_name").isin(files))
+    w = _fresh()
+    for i, name in enumerate(files):
+        delivery = product_lines(raw.where(F.col("file_name") == name), distinct=False).where(
+            F.col("product_key").isNotNull() &
+            (F.col("product_category").isNull() | (F.length("product_category") <= 100)))
+        wh.merge_history(spark, w, "product_history", delivery, "product_key", PRODUCT_ATTRS, 10 + i,
+                         id_type="string")
+    stored = wh.read_history(spark, w, "product_history").select(
+        "id", "version", *PRODUCT_ATTRS, "valid_from", "valid_to", "is_current")
+    assert _rows(stored) == _rows(product_price_history(raw))
