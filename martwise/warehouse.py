@@ -39,11 +39,12 @@ from martwise.plans.fact import feed_reject_reason, match_dimensions, WINNER_VAL
 from martwise.sources.tables import feed_lines
 
 DIMENSION_TABLES = ("customer", "product", "store", "supplier")
+STAGE_COUNTS = ("rejected", "new_winners", "superseded", "facts", "pending")
 LOAD_LOG_SCHEMA = StructType([
     StructField("load_id", LongType(), False),
     StructField("kind", StringType(), True),
     StructField("finished_at", TimestampType(), True),
-])
+] + [StructField(name, LongType(), True) for name in STAGE_COUNTS])
 WINNER_SCHEMA = StructType([
     StructField("order_id", LongType(), False),
     StructField("file_name", StringType(), False),
@@ -98,12 +99,20 @@ def _write_all(writes: list[tuple]) -> None:
         _write(*w)
 
 
-def _log_load(spark: SparkSession, warehouse: str, load_id: int, kind: str) -> None:
-    row = spark.createDataFrame([(load_id, kind, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-                                LOAD_LOG_SCHEMA)
+def _log_load(spark: SparkSession, warehouse: str, load_id: int, kind: str,
+              counts: dict[str, int] | None = None) -> None:
+    """Record a finished load, with its stage counts when it loaded feed lines."""
+    counts = counts or {}
+    row = spark.createDataFrame([(load_id, kind, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
+                                  *[counts.get(name) for name in STAGE_COUNTS])], LOAD_LOG_SCHEMA)
     _write(row, warehouse, "load_log", ["load_id"], load_id)
 
 
+def load_log(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Finished loads with their kind, finish time and stage counts."""
+    return _read(spark, warehouse, "load_log", LOAD_LOG_SCHEMA)
+
+
 def logged_loads(spark: SparkSession, warehouse: str) -> DataFrame:
     """Ids of the loads recorded as finished."""
     return _read(spark, warehouse, "load_log", LOAD_LOG_SCHEMA).select("load_id").distinct()
@@ -295,7 +304,7 @@ def load_feed(spark: SparkSession, warehouse: str, raw_lines: DataFrame, dims: D
         "landed_at", "missing", lid.alias("load_id"))
 
     # Stage counts are observed while the outputs are written: no extra jobs.
-    seen = {name: Observation(name) for name in ("rejected", "new_winners", "superseded", "facts", "pending")}
+    seen = {name: Observation(name) for name in STAGE_COUNTS}
 
     def observed(df: DataFrame, name: str) -> DataFrame:
         return df.observe(seen[name], F.count(F.lit(1)).alias("rows"))
@@ -311,7 +320,7 @@ def load_feed(spark: SparkSession, warehouse: str, raw_lines: DataFrame, dims: D
     counts = {name: int(obs.get.get("rows", 0)) for name, obs in seen.items()}
     if aggregates:
         _write_partials(spark, warehouse, facts, superseded, load_id, aggregates, counts["superseded"] > 0)
-    _log_load(spark, warehouse, load_id, kind)
+    _log_load(spark, warehouse, load_id, kind, counts)
     for df in (new_winners, matched):
         df.unpersist()
     return counts
@@ -517,3 +526,15 @@ def merge_history(spark: SparkSession, warehouse: str, table: str, lines: DataFr
     _write(out.observe(written, F.count(F.lit(1)).alias("rows")), warehouse, table, ["load_id"], load_id)
     _log_load(spark, warehouse, load_id, "master")
     return int(written.get.get("rows", 0))
+
+
+def register_views(spark: SparkSession, warehouse: str, prefix: str = "") -> list[str]:
+    """Expose the warehouse to Spark SQL as temporary views (fact, the four
+    dimensions, pending, rejects, load_log), each showing logged loads only."""
+    views = {"fact": read_fact(spark, warehouse), "pending": read_pending(spark, warehouse),
+             "rejects": read_rejects(spark, warehouse), "load_log": load_log(spark, warehouse)}
+    for name in DIMENSION_TABLES:
+        views[name] = read_dimension(spark, warehouse, name)
+    for name, df in views.items():
+        df.createOrReplaceTempView(prefix + name)
+    return sorted(prefix + n for n in views)

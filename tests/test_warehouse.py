@@ -149,3 +149,14 @@ def test_product_history_merge_equals_full_history(spark, odd):
     stored = wh.read_history(spark, w, "product_history").select(
         "id", "version", *PRODUCT_ATTRS, "valid_from", "valid_to", "is_current")
     assert _rows(stored) == _rows(product_price_history(raw))
+
+
+def test_views_and_logged_stage_counts(spark):
+    w = _fresh()
+    c, p, f = fixtures.customers(spark), fixtures.products(spark), fixtures.feed(spark)
+    wh.load_master_data(spark, w, c, p, 1)
+    wh.load_feed(spark, w, f, wh.read_dimensions(spark, w), 2)
+    wh.register_views(spark, w, prefix="t_")
+    assert spark.sql("SELECT count(*) FROM t_fact WHERE year = 2020").first()[0] == 5
+    logged = spark.sql("SELECT facts, pending, rejected FROM t_load_log WHERE load_id = 2").first()
+    assert (logged["facts"], logged["pending"], logged["rejected"]) == (7, 1, 2)
