@@ -93,10 +93,19 @@ def _write(df: DataFrame, warehouse: str, table: str, partition_by: list[str], l
     writer.parquet(f"{_path(warehouse, table)}/load_id={load_id}")
 
 
-def _write_all(writes: list[tuple]) -> None:
-    """Run the writes of one load, one after another, in the given order."""
-    for w in writes:
-        _write(*w)
+def _write_all(writes: list[tuple], concurrent: bool = False) -> None:
+    """Run writes of one load. With ``concurrent`` they are submitted as
+    parallel Spark jobs from driver threads (small writes of a micro-batch are
+    dominated by per-job latency); all must finish before this returns, and the
+    first failure is raised."""
+    if not concurrent or len(writes) < 2:
+        for w in writes:
+            _write(*w)
+        return
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for future in [pool.submit(_write, *w) for w in writes]:
+            future.result()
 
 
 def _log_load(spark: SparkSession, warehouse: str, load_id: int, kind: str,
@@ -309,14 +318,16 @@ def load_feed(spark: SparkSession, warehouse: str, raw_lines: DataFrame, dims: D
     def observed(df: DataFrame, name: str) -> DataFrame:
         return df.observe(seen[name], F.count(F.lit(1)).alias("rows"))
 
+    # The fact write runs alone first: it materialises the cached winners and
+    # matches; the remaining single-folder writes then run side by side.
+    _write(observed(facts, "facts"), warehouse, "fact", ["year", "load_id"], load_id)
     _write_all([
         (observed(rejects, "rejected"), warehouse, "rejects", ["load_id"], load_id),
         (observed(new_winners.select("order_id", *LINE_ORDER, lid.alias("load_id")), "new_winners"),
          warehouse, "winners", ["load_id"], load_id),
         (observed(superseded, "superseded"), warehouse, "superseded", ["load_id"], load_id),
-        (observed(facts, "facts"), warehouse, "fact", ["year", "load_id"], load_id),
         (observed(pending, "pending"), warehouse, "pending", ["load_id"], load_id),
-    ])
+    ], concurrent=True)
     counts = {name: int(obs.get.get("rows", 0)) for name, obs in seen.items()}
     if aggregates:
         _write_partials(spark, warehouse, facts, superseded, load_id, aggregates, counts["superseded"] > 0)
@@ -458,7 +469,7 @@ def _write_partials(spark: SparkSession, warehouse: str, facts: DataFrame, super
             part = part.unionByName(agg.partial(removed, -1))
         writes.append((part.withColumn("load_id", F.lit(load_id).cast("long")), warehouse, f"agg_{agg.name}",
                        ["load_id"], load_id))
-    _write_all(writes)
+    _write_all(writes, concurrent=True)
 
 
 # --- type-2 history tables -------------------------------------------------------------
