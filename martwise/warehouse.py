@@ -234,6 +234,11 @@ def read_fact(spark: SparkSession, warehouse: str, load_id: int | None = None) -
     return fact.join(gone, ["id", "src_file", "src_row"], "left_anti").select(*schemas.FACT_COLUMNS)
 
 
+def read_winners(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Winning lines chosen by every logged load (order_id, file_name, row_idx, load_id)."""
+    return _committed(_read(spark, warehouse, "winners", WINNER_SCHEMA), spark, warehouse)
+
+
 def read_pending(spark: SparkSession, warehouse: str) -> DataFrame:
     """Winners waiting for dimension data, as of the last logged load."""
     return _latest_pending(spark, warehouse, None).drop("load_id")
@@ -259,45 +264,60 @@ def _latest_pending(spark: SparkSession, warehouse: str, before: int | None) ->
     return pending.join(newest, "load_id", "left_semi")
 
 
+def reject_rows(lines: DataFrame, load_id: int) -> DataFrame:
+    """Rejected lines of a load (typed lines with a ``reason``), one row per line."""
+    return (lines.where(F.col("reason").isNotNull()).dropDuplicates(list(LINE_ORDER))
+            .select("file_name", "row_idx", "order_id", F.col("product_raw").alias("product_id"),
+                    F.col("quantity_raw").alias("quantity"), F.col("order_date_raw").alias("order_date"),
+                    "reason", F.lit(load_id).cast("long").alias("load_id")))
+
+
 def load_feed(spark: SparkSession, warehouse: str, raw_lines: DataFrame, dims: Dimensions,
               load_id: int, kind: str = "feed", aggregates: tuple = ()) -> dict[str, int]:
     """Load one batch of raw feed lines under ``load_id``; safe to run again.
 
     The load's lines are typed and checked; invalid lines go to ``rejects``.
     Per order id the first valid line in (file name, line index) order is the
-    winner, compared with winners of earlier loads: a line that precedes an
-    earlier winner supersedes it, any other line is a duplicate. New winners and
-    the earlier load's pending winners are matched to ``dims``; matches are
-    appended to ``fact`` and the rest form the new ``pending`` snapshot. The load
-    is logged last. ``aggregates`` (``RunningAggregate``) get this load's
-    partial sums written before the log entry. Returns per-stage counts.
+    winner, compared with winners of earlier loads (read from the ``winners``
+    table): a line that precedes an earlier winner supersedes it, any other
+    line is a duplicate. The rest is ``commit_feed_load``. Returns per-stage counts.
     """
     create_warehouse(spark, warehouse)
     # Exact copies of a line are harmless to the winner choice, so the batch is
     # not de-duplicated as a whole; only the (few) rejected lines are.
     lines = feed_lines(raw_lines, distinct=False).withColumn("reason", feed_reject_reason())
-    lid = F.lit(load_id).cast("long")
-
-    rejects = (lines.where(F.col("reason").isNotNull()).dropDuplicates(list(LINE_ORDER))
-               .select("file_name", "row_idx", "order_id", F.col("product_raw").alias("product_id"),
-                       F.col("quantity_raw").alias("quantity"), F.col("order_date_raw").alias("order_date"),
-                       "reason", lid.alias("load_id")))
-
     candidates = first_per_key(lines.where(F.col("reason").isNull()), ["order_id"], LINE_ORDER, WINNER_VALUES)
     prior = _committed(_read(spark, warehouse, "winners", WINNER_SCHEMA), spark, warehouse, load_id)
     prior_best = first_per_key(prior, ["order_id"], LINE_ORDER, [])
     prior_best = prior_best.select("order_id", F.struct(*LINE_ORDER).alias("_prior"))
     judged = candidates.join(prior_best, "order_id", "left")
     new_winners = judged.where(F.col("_prior").isNull() | (F.struct(*LINE_ORDER) < F.col("_prior")))
-    new_winners = new_winners.persist(StorageLevel.MEMORY_AND_DISK)
     superseded = (new_winners.where(F.col("_prior").isNotNull())
                   .select("order_id", F.col("_prior.file_name").alias("file_name"),
-                          F.col("_prior.row_idx").alias("row_idx"), lid.alias("load_id")))
-
+                          F.col("_prior.row_idx").alias("row_idx")))
+    return commit_feed_load(spark, warehouse, dims, load_id, reject_rows(lines, load_id),
+                            new_winners.drop("_prior"), superseded, kind, aggregates)
+
+
+def commit_feed_load(spark: SparkSession, warehouse: str, dims: Dimensions, load_id: int,
+                     rejects: DataFrame, new_winners: DataFrame, superseded: DataFrame,
+                     kind: str = "feed", aggregates: tuple = ()) -> dict[str, int]:
+    """Write one load given its rejects, its new winners (order_id, file_name,
+    row_idx and the winner values) and the earlier winners they supersede
+    (order_id, file_name, row_idx).
+
+    New winners and the previous load's pending winners (unless superseded)
+    are matched to ``dims``; matches are appended to ``fact`` and the rest form
+    the new ``pending`` snapshot. ``aggregates`` (``RunningAggregate``) get the
+    load's partial sums. The load is logged last, with its stage counts.
+    """
+    lid = F.lit(load_id).cast("long")
+    new_winners = new_winners.select("order_id", *LINE_ORDER, *WINNER_VALUES).persist(StorageLevel.MEMORY_AND_DISK)
+    superseded = superseded.select("order_id", *LINE_ORDER, lid.alias("load_id"))
     waiting = _latest_pending(spark, warehouse, load_id).select(
         F.col("id").alias("order_id"), *LINE_ORDER, *WINNER_VALUES)
     waiting = waiting.join(new_winners.select("order_id"), "order_id", "left_anti")
-    to_match = new_winners.select("order_id", *LINE_ORDER, *WINNER_VALUES).unionByName(waiting)
+    to_match = new_winners.unionByName(waiting)
     matched = match_dimensions(to_match, dims).persist(StorageLevel.MEMORY_AND_DISK)
 
     cal = calendar_columns("order_date")

@@ -14,16 +14,21 @@ from tests import fixtures
 from tests.compare import same_rows
 
 
-def _land(feed, folder):
-    """One landing file per source file, landed in file order."""
-    names = sorted(r[0] for r in feed.select("file_name").distinct().collect())
+def _land_in_order(feed, folder, names):
     for i, name in enumerate(names):
         part = os.path.join(folder, f"batch-{i:03d}")
         feed.where(F.col("file_name") == name).coalesce(1).write.parquet(part)
         for f in os.listdir(part):
             if f.endswith(".parquet"):
-                os.rename(os.path.join(part, f), os.path.join(folder, f"part-{i:03d}.parquet"))
-                os.utime(os.path.join(folder, f"part-{i:03d}.parquet"), (1_600_000_000 + i,) * 2)
+                target = os.path.join(folder, f"part-{i:03d}.parquet")
+                os.rename(os.path.join(part, f), target)
+                os.utime(target, (1_600_000_000 + i,) * 2)
+
+
+def _land(feed, folder):
+    """One landing file per source file, landed in file order."""
+    names = sorted(r[0] for r in feed.select("file_name").distinct().collect())
+    _land_in_order(feed, folder, names)
     return len(names)
 
 
@@ -51,3 +56,34 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark):
     daily = reports.daily_product_revenue(expected_fact).select("product_id", "date", "orders", "units",
                                                                 "daily_revenue").collect()
     assert same_rows(ingest.daily_product_revenue(spark, w).collect(), daily)[0]
+
+
+def test_stream_supersedes_when_later_files_land_first(spark):
+    c, p, f = fixtures.customers(spark), fixtures.products(spark), fixtures.feed(spark)
+    root = tempfile.mkdtemp(prefix="run-stream-", dir="/tmp")
+    landing, w, ck = (os.path.join(root, n) for n in ("landing", "warehouse", "checkpoint"))
+    os.makedirs(landing)
+    names = sorted((r[0] for r in f.select("file_name").distinct().collect()), reverse=True)
+    _land_in_order(f, landing, names)
+    wh.load_master_data(spark, w, c, p, 1)
+    ingest.stream_ingest(spark, landing, w, ck).awaitTermination()
+    expected = fact_plans.transaction_fact(f, Dimensions.from_masters(c, p)).collect()
+    assert same_rows(wh.read_fact(spark, w).collect(), expected)[0]
+    assert same_rows(ingest.store_quarterly_sales(spark, w).collect(),
+                     reports.store_quarterly_sales(fact_plans.transaction_fact(
+                         f, Dimensions.from_masters(c, p))).collect())[0]
+
+
+def test_stream_after_backfill_respects_committed_winners(spark):
+    c, p, f = fixtures.customers(spark), fixtures.products(spark), fixtures.feed(spark)
+    root = tempfile.mkdtemp(prefix="run-stream-", dir="/tmp")
+    landing, w, ck = (os.path.join(root, n) for n in ("landing", "warehouse", "checkpoint"))
+    os.makedirs(landing)
+    wh.load_master_data(spark, w, c, p, 1)
+    first = "feed/2020-01-07/t.csv"
+    wh.load_feed(spark, w, f.where(F.col("file_name") == first), wh.read_dimensions(spark, w), 2, kind="backfill")
+    # The stream then gets every file again, the backfilled one included.
+    _land_in_order(f, landing, sorted(r[0] for r in f.select("file_name").distinct().collect()))
+    ingest.stream_ingest(spark, landing, w, ck).awaitTermination()
+    expected = fact_plans.transaction_fact(f, Dimensions.from_masters(c, p)).collect()
+    assert same_rows(wh.read_fact(spark, w).collect(), expected)[0]
