@@ -288,6 +288,9 @@ def load_feed(spark: SparkSession, warehouse: str, raw_lines: DataFrame, dims: D
     lines = feed_lines(raw_lines, distinct=False).withColumn("reason", feed_reject_reason())
     candidates = first_per_key(lines.where(F.col("reason").isNull()), ["order_id"], LINE_ORDER, WINNER_VALUES)
     prior = _committed(_read(spark, warehouse, "winners", WINNER_SCHEMA), spark, warehouse, load_id)
+    # Only the batch's own orders matter: filter the history by them before
+    # reducing it, so the shuffle carries the batch's orders, not all orders.
+    prior = prior.join(candidates.select("order_id"), "order_id", "left_semi")
     prior_best = first_per_key(prior, ["order_id"], LINE_ORDER, [])
     prior_best = prior_best.select("order_id", F.struct(*LINE_ORDER).alias("_prior"))
     judged = candidates.join(prior_best, "order_id", "left")
