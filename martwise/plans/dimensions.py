@@ -362,3 +362,45 @@ FROM customer_first WHERE CAST(received_at AS DATE) = DATE '2019-06-01'"""
 INCREMENTAL_PRODUCT_LOAD_SQL = f"""WITH {DIMENSION_CTES_SQL}
 SELECT CAST(product_key AS VARCHAR) AS id, product_category, price, supplier_id, store_id
 FROM product_first WHERE CAST(received_at AS DATE) = DATE '2019-06-01'"""
+
+LOAD_MASTER_DATA_SQL = f"""WITH {DIMENSION_CTES_SQL},
+product_distinct AS (SELECT DISTINCT * FROM product_master)
+SELECT 'customer' AS dimension, (SELECT count(*) FROM dim_customer) AS rows_written,
+       (SELECT count(*) FROM (SELECT DISTINCT file_name, row_idx FROM customer_checked
+                              WHERE reason IS NOT NULL)) AS rejected_lines
+UNION ALL SELECT 'product', (SELECT count(*) FROM dim_product),
+       (SELECT count(*) FROM (SELECT DISTINCT file_name, row_idx FROM product_lines
+                              WHERE product_key IS NULL OR length(product_category) > 100))
+UNION ALL SELECT 'store', (SELECT count(*) FROM dim_store),
+       (SELECT count(*) FROM product_distinct WHERE store_id IS NULL OR length(store_name) > 255)
+UNION ALL SELECT 'supplier', (SELECT count(*) FROM dim_supplier),
+       (SELECT count(*) FROM product_distinct WHERE supplier_id IS NULL OR length(supplier_name) > 255)"""
+
+_DIMENSION_CTE_NAMES = ("customer_lines", "customer_checked", "customer_first", "dim_customer", "product_lines",
+                        "product_first", "dim_product", "store_first", "dim_store", "supplier_first", "dim_supplier")
+
+
+def dimension_ctes_sql(customers: str = "customer_master", products: str = "product_master",
+                       prefix: str = "") -> str:
+    """The dimension CTEs over other master sources, with prefixed names."""
+    import re
+    text = DIMENSION_CTES_SQL
+    for name in _DIMENSION_CTE_NAMES:
+        text = re.sub(rf"\b{name}\b", prefix + name, text)
+    text = re.sub(r"\bFROM customer_master\b", f"FROM {customers}", text)
+    return re.sub(r"\bFROM product_master\b", f"FROM {products}", text)
+
+
+def _received_before(table: str, cutoff: str) -> str:
+    return f"(SELECT * FROM {table} WHERE received_at < TIMESTAMPTZ '{cutoff} 00:00:00+00')"
+
+
+DIMENSION_LOAD_STATUS_SQL = f"""WITH {DIMENSION_CTES_SQL}, {dimension_ctes_sql(
+    _received_before("customer_master", "2016-01-01"), _received_before("product_master", "2016-01-01"), "early_")}
+SELECT dimension, source_rows, loaded_rows, missing_keys,
+       missing_keys = 0 AND source_rows = loaded_rows AND loaded_rows > 0 AS already_loaded
+FROM (""" + "\nUNION ALL\n".join(
+    f"""SELECT '{d}' AS dimension, (SELECT count(*) FROM dim_{d}) AS source_rows,
+       (SELECT count(*) FROM early_dim_{d}) AS loaded_rows,
+       (SELECT count(*) FROM dim_{d} s WHERE NOT EXISTS (SELECT 1 FROM early_dim_{d} e WHERE e.id = s.id))
+         AS missing_keys""" for d in ("customer", "product", "store", "supplier")) + ")"

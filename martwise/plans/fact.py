@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from martwise.functions.calendar import calendar_columns
 from martwise.operators.dedup import LINE_ORDER, first_per_key
 from martwise.operators.joins import join_dimension
-from martwise.plans.dimensions import DIMENSION_CTES_SQL, Dimensions
+from martwise.plans.dimensions import DIMENSION_CTES_SQL, Dimensions, dimension_ctes_sql
 from martwise.schemas import FACT_COLUMNS
 from martwise.sources.tables import feed_lines
 
@@ -339,3 +339,41 @@ SELECT kind, key, count(*) AS winners FROM (
   UNION ALL SELECT 'supplier', coalesce(CAST(supplier_id AS VARCHAR), 'null') FROM matched
             WHERE p_id IS NOT NULL AND su_id IS NULL)
 GROUP BY kind, key"""
+
+FACT_PERIOD_SLICE_SQL = f"""WITH {FACT_CTES_SQL}
+SELECT * FROM fact WHERE year = 2020 AND month BETWEEN 5 AND 11"""
+
+_FEED_CTE_NAMES = ("feed_typed", "feed_checked", "winners", "matched", "fact")
+
+
+def feed_ctes_sql(feed: str = "purchase_feed", dims_prefix: str = "", prefix: str = "") -> str:
+    """The feed CTEs (without the dimension CTEs) over another feed source,
+    matched to the dimensions named with ``dims_prefix``, with prefixed names."""
+    import re
+    text = FACT_CTES_SQL[len(DIMENSION_CTES_SQL) + 1:]
+    for name in _FEED_CTE_NAMES:
+        text = re.sub(rf"\b{name}\b", prefix + name, text)
+    for name in ("dim_customer", "dim_product", "dim_store", "dim_supplier"):
+        text = re.sub(rf"\b{name}\b", dims_prefix + name, text)
+    return re.sub(r"\bFROM purchase_feed\b", f"FROM {feed}", text)
+
+
+RETRY_PENDING_FACTS_SQL = (
+    "WITH " + DIMENSION_CTES_SQL + ", " + dimension_ctes_sql(
+        "(SELECT * FROM customer_master WHERE received_at < TIMESTAMPTZ '2018-01-01 00:00:00+00')",
+        "(SELECT * FROM product_master WHERE received_at < TIMESTAMPTZ '2018-01-01 00:00:00+00')", "early_")
+    + ", " + feed_ctes_sql("(SELECT * FROM purchase_feed WHERE landed_at < TIMESTAMPTZ '2018-01-01 00:00:00+00')",
+                           "early_", "early_").lstrip("\n")
+    + """
+SELECT w.order_id AS id, w.customer_id, CAST(w.product_key AS VARCHAR) AS product_id, p.store_id, p.supplier_id,
+       w.order_date AS date, w.quantity, c.gender, c.age, c.occupation, c.city_category,
+       c.stay_in_current_city_years, c.marital_status, p.product_category, p.price,
+       CAST(day(w.order_date) AS INTEGER) AS day, CAST(month(w.order_date) AS INTEGER) AS month,
+       CAST(quarter(w.order_date) AS INTEGER) AS quarter, CAST(year(w.order_date) AS INTEGER) AS year,
+       dayofweek(w.order_date) IN (0, 6) AS is_weekend, su.supp_name, s.store_name
+FROM early_matched w
+JOIN dim_customer c ON c.id = w.customer_id
+JOIN dim_product p ON p.id = CAST(w.product_key AS VARCHAR)
+JOIN dim_store s ON s.id = p.store_id
+JOIN dim_supplier su ON su.id = p.supplier_id
+WHERE w.missing IS NOT NULL""")

@@ -435,3 +435,22 @@ PRODUCT_AFFINITY_SQL = f"""{_WITH}
 SELECT a.product_id AS product_1, b.product_id AS product_2, count(*) AS times_bought_together
 FROM fact a JOIN fact b ON a.id = b.id
 GROUP BY a.product_id, b.product_id ORDER BY times_bought_together DESC, product_1, product_2 LIMIT 5"""
+
+# Row counts of every report of the suite, each counted from its own statement.
+PUBLISH_REPORT_SUITE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, (SELECT count(*) FROM ({sql})) AS rows"
+    for name, sql in [
+        ("price_rollup", PRICE_ROLLUP_SQL), ("top_products_by_weekend", TOP_PRODUCTS_BY_WEEKEND_SQL),
+        ("demographic_rollup", DEMOGRAPHIC_ROLLUP_SQL), ("category_occupation_units", CATEGORY_OCCUPATION_UNITS_SQL),
+        ("quarterly_demographics", QUARTERLY_DEMOGRAPHICS_SQL),
+        ("category_occupation_revenue", CATEGORY_OCCUPATION_REVENUE_SQL),
+        ("city_marital_monthly", CITY_MARITAL_MONTHLY_SQL), ("avg_purchase_by_stay", AVG_PURCHASE_BY_STAY_SQL),
+        ("top_cities_per_category", TOP_CITIES_PER_CATEGORY_SQL),
+        ("category_monthly_growth", CATEGORY_MONTHLY_GROWTH_SQL), ("weekend_sales_by_age", WEEKEND_SALES_BY_AGE_SQL),
+        ("top_products_by_day_type", TOP_PRODUCTS_BY_DAY_TYPE_SQL),
+        ("store_quarterly_growth", STORE_QUARTERLY_GROWTH_SQL), ("supplier_contribution", SUPPLIER_CONTRIBUTION_SQL),
+        ("seasonal_sales", SEASONAL_SALES_SQL), ("revenue_volatility", REVENUE_VOLATILITY_SQL),
+        ("product_affinity", PRODUCT_AFFINITY_SQL), ("yearly_revenue_rollup", YEARLY_REVENUE_ROLLUP_SQL),
+        ("half_year_sales", HALF_YEAR_SALES_SQL), ("daily_revenue_spikes", DAILY_REVENUE_SPIKES_SQL),
+        ("store_quarterly_sales", STORE_QUARTERLY_SALES_SQL),
+    ])
