@@ -36,3 +36,24 @@ def quarter_label(month: Column | str) -> Column:
     """'Q1'..'Q4' for a month number."""
     month = F.col(month) if isinstance(month, str) else month
     return F.concat(F.lit("Q"), (F.floor((month - 1) / 3) + 1).cast("int").cast("string"))
+
+
+SECONDS_PER_DAY = 86400
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone
+    (computed from the instant's epoch seconds)."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / SECONDS_PER_DAY).cast("int"))
+
+
+def utc_month(ts: Column | str) -> Column:
+    """'YYYY-MM' of a timestamp's UTC day."""
+    return F.date_format(utc_date(ts), "yyyy-MM")
+
+
+def utc_midnight_after(day: Column | str) -> Column:
+    """The instant 00:00 UTC of the day after ``day``: the end of that day in UTC."""
+    day = F.col(day) if isinstance(day, str) else day
+    return F.timestamp_seconds((F.unix_date(day).cast("long") + 1) * SECONDS_PER_DAY)

@@ -119,7 +119,7 @@ def customer_key_page(spark: SparkSession, source_dir: str, start: int = 1000001
 
 
 def dimension_load_status(spark: SparkSession, source_dir: str,
-                          cutoff: dt.datetime = dt.datetime(2016, 1, 1)) -> DataFrame:
+                          cutoff: dt.datetime = dt.datetime(2016, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
     """Compares a warehouse loaded from the deliveries received before ``cutoff``
     (UTC) with what all deliveries would load."""
     from pyspark.sql import functions as F
@@ -332,14 +332,14 @@ def replay_safe_fact_append(spark: SparkSession, source_dir: str) -> DataFrame:
     customers, products, feed = _raw(spark, source_dir)
     wh.load_master_data(spark, warehouse, customers, products, MASTER_LOAD)
     dims = wh.read_dimensions(spark, warehouse)
-    day = F.datediff(F.to_date("landed_at"), F.lit("1970-01-01").cast("date"))
+    day = F.floor(F.unix_seconds("landed_at") / 86400)   # UTC landing day number
     for _ in range(2):
         wh.load_feed_batches(spark, warehouse, feed, dims, day, BACKFILL_LOAD, kind="daily")
     return wh.read_fact(spark, warehouse)
 
 
 def retry_pending_facts(spark: SparkSession, source_dir: str,
-                        cutoff: dt.datetime = dt.datetime(2018, 1, 1)) -> DataFrame:
+                        cutoff: dt.datetime = dt.datetime(2018, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
     """Warehouse loaded with everything received before ``cutoff``; then the
     later master deliveries arrive and a retry load (no new feed lines)
     releases the waiting transactions they complete. Returns the released facts."""

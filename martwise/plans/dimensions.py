@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwise.functions.calendar import utc_date
 from martwise.operators.dedup import LINE_ORDER, distinct_lines, first_per_key
 from martwise.sources.tables import customer_lines, product_lines
 
@@ -217,7 +218,7 @@ def dimension_load_status(customers: DataFrame, products: DataFrame,
 
 
 def delivered_on(ts: str, day: dt.date) -> Column:
-    return F.to_date(F.col(ts)) == F.lit(day)
+    return utc_date(ts) == F.lit(day)
 
 
 def incremental_customers(raw: DataFrame, day: dt.date) -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwise.functions.calendar import calendar_columns
+from martwise.functions.calendar import calendar_columns, utc_month
 from martwise.operators.dedup import LINE_ORDER, first_per_key
 from martwise.operators.joins import join_dimension
 from martwise.plans.dimensions import DIMENSION_CTES_SQL, Dimensions, dimension_ctes_sql
@@ -157,7 +157,7 @@ def ingest_reconciliation(raw_feed: DataFrame, dims: Dimensions) -> DataFrame:
 def ingest_stage_counts(raw_feed: DataFrame, dims: Dimensions) -> DataFrame:
     """Per landing month (UTC, YYYY-MM): lines read, valid lines, winners, and
     winners surviving the customer, product, store and supplier matches."""
-    month = F.date_format("landed_at", "yyyy-MM")
+    month = utc_month("landed_at")
     lines = (classified_lines(raw_feed).groupBy(month.alias("landing_month"))
              .agg(F.count(F.lit(1)).alias("lines_read"),
                   F.count(F.when(F.col("reason").isNull(), 1)).alias("valid")))
