@@ -53,11 +53,19 @@ def basket_triple_affinity(fact: DataFrame, n: int = 5) -> DataFrame:
     return basket_affinity(fact, 3, n)
 
 
-def approx_distinct_customers_by_store_quarter(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct customers per (store, year, quarter) with HyperLogLog++
-    (relative standard deviation ``rsd``), plus the exact number of facts."""
+def approx_distinct_customers_by_store_quarter(fact: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct customers per (store, year, quarter), plus the exact
+    number of facts.
+
+    Uses HyperLogLog sketches (Apache DataSketches, 2^lg_config_k buckets): small
+    sets are kept as exact lists of hashed keys, so a group of a few customers is
+    not miscounted by two of them sharing a bucket, and large sets have a relative
+    standard error of about 1.04 / sqrt(2^lg_config_k) (0.4% at the default).
+    Sketches merge map-side, so no customer list is ever shuffled whole.
+    """
     return (fact.groupBy("store_id", "year", "quarter")
-            .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("customers_estimate"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k))
+                 .cast("double").alias("customers_estimate"),
                  F.count(F.lit(1)).alias("facts")))
 
 
