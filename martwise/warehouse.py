@@ -27,6 +27,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -58,10 +59,13 @@ def _path(warehouse: str, table: str) -> str:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+    """Whether a table folder exists. A read with an explicit schema infers
+    nothing, so it fails only when the path is missing."""
+    try:
+        spark.read.schema("_probe int").parquet(path)
+        return True
+    except AnalysisException:
+        return False
 
 
 def _read(spark: SparkSession, warehouse: str, table: str, schema: StructType) -> DataFrame:
