@@ -10,14 +10,19 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 CUT = re.compile(r" (?=\S)")
 SPACED = re.compile(r" \s")
-REMEMBERED_PIECES = 250_000
-SLICE_CHARS = 1_000_000
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+WORD = re.compile(rf"([{LETTERS}]+)([!-&(-/:-@\[-`{{-~]*)")  # letters, then ASCII punctuation but the apostrophe
+REMEMBERED_PIECES = 600_000
+SLICE_CHARS = 2_000_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -52,47 +57,112 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.tokenizer.model._resize_cache(0)  # the pieces are remembered here
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+        # What the model is given for a letter, and for the space before a word.
+        self.letters = {ord(c): self._prepared(c) for c in map(chr, range(256)) if WORD.fullmatch(c)}
+        self.space = self._prepared(" a").removesuffix(self._prepared("a"))
+
+    def _prepared(self, text: str) -> str:
+        normalizer = self.tokenizer.normalizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        return [array("I", x.ids).tobytes() for x in found]
+
+    def _spaced_ids(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece with a space before it; a plain word goes straight to the model."""
+        if len(self.words) > self.remembered:
+            self.words.clear()
+        out, other = [], []
+        words, tokenize = self.words, self.tokenizer.model.tokenize
+        for piece in pieces:
+            word, tail = piece, ""
+            if not (piece.isascii() and piece.isalpha()):
+                plain = WORD.fullmatch(piece)
+                if not plain:
+                    other.append(len(out))
+                    out.append(b"")
+                    continue
+                word, tail = plain.groups()
+            ids = words.get(word)
+            if ids is None:
+                ids = words[word] = array("I", [t.id for t in tokenize(self.space + word.translate(self.letters))]).tobytes()
+            if tail:
+                after = words.get(tail)
+                if after is None:
+                    after = words[tail] = self._ids([tail])[0]
+                ids += after
+            out.append(ids)
+        for i, ids in zip(other, self._ids([" " + pieces[i] for i in other])):
+            out[i] = ids
+        return out
+
+    def _spaced_spans(self, pieces: list[str]) -> list[bytes]:
+        return self._spans([" " + piece for piece in pieces])
 
     def _spans(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
         return [np.array(x.offsets, "<i4").tobytes() for x in found]
 
-    def _pieces(self, texts: list[str], encode) -> Iterator[tuple[str, list[str], list[bytes]]]:
-        """Per text: its opening piece, the pieces after each cut, and what all of them encode to."""
-        cut = [CUT.split(t) if SPACED.search(t) else t.removesuffix(" ").split(" ") for t in texts]
-        for text, pieces in zip(texts, cut):
-            if text.endswith(" ") and not SPACED.search(text):
-                pieces[-1] += " "
-        openings = encode([pieces[0] for pieces in cut])
-        rest = [pieces[1:] for pieces in cut]
-        needed = set().union(*rest)
-        new = needed - self.known.keys()
+    def _tokens(self, cut: pa.ListArray, opening, spaced, kind: str) -> tuple[np.ndarray, ...]:
+        """What the pieces of a list of texts encode to, end to end.
+
+        Returned: the tokens' values, the piece of each token, and each text's end among the tokens.
+        """
+        pieces = cut.flatten().dictionary_encode()
+        distinct, codes = pieces.dictionary.to_pylist(), pieces.indices.to_numpy().astype(np.int64)
+        firsts = cut.offsets.to_numpy()[:-1] - cut.offsets[0].as_py()
+        new = [p for p in distinct if p not in self.known]
         if len(self.known) + len(new) > self.remembered:
             self.known.clear()
-            new = needed
-        new = list(new)
-        self.known.update(zip(new, encode([" " + piece for piece in new])))
-        for opening, pieces, first in zip(cut, rest, openings):
-            yield opening[0], pieces, [first, *map(self.known.__getitem__, pieces)]
+            new = distinct
+        self.known.update(zip(new, spaced(new)))
+        values = [*map(self.known.__getitem__, distinct), *opening([distinct[c] for c in codes[firsts]])]
+        codes[firsts] = len(distinct) + np.arange(len(firsts))  # no space stands before a text's first piece
+        data = np.frombuffer(b"".join(values), kind)
+        sizes = np.fromiter(map(len, values), np.int64, len(values)) // data.dtype.itemsize
+        starts, counts = (np.cumsum(sizes) - sizes)[codes], sizes[codes]
+        ends = np.cumsum(counts)
+        piece = np.repeat(np.arange(len(codes)), counts)
+        return data[(starts - ends + counts)[piece] + np.arange(len(piece))], piece, ends[np.append(firsts[1:], len(codes)) - 1]
+
+    def _cut(self, texts: list[str]) -> Iterator[tuple[list[int], pa.ListArray]]:
+        """Texts as lists of pieces, those with longer runs of white space apart; with their numbers."""
+        odd = [i for i, t in enumerate(texts) if t.endswith(" ") or SPACED.search(t)]
+        plain = sorted(set(range(len(texts))) - set(odd))
+        if plain:
+            yield plain, pc.split_pattern(pa.array([texts[i] for i in plain], pa.string()), " ")
+        if odd:
+            yield odd, pa.array([CUT.split(texts[i]) for i in odd], pa.list_(pa.string()))
 
     def ids(self, texts: Sequence[str | None]) -> Iterator[bytes]:
         """Per text, its ids as consecutive little-endian unsigned 32-bit integers."""
         for part in text_slices(texts):
-            for _, _, found in self._pieces(part, self._ids):
-                yield b"".join(found)
+            out = [b""] * len(part)
+            for numbers, cut in self._cut(part):
+                ids, _, ends = self._tokens(cut, self._ids, self._spaced_ids, "<u4")
+                raw = ids.tobytes()
+                for i, start, end in zip(numbers, [0, *ends.tolist()], ends.tolist()):
+                    out[i] = raw[4 * start:4 * end]
+            yield from out
 
     def spans(self, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
         """Per text, an array with a row (start, end) of character positions for each token."""
         for part in text_slices(texts):
-            for opening, pieces, found in self._pieces(part, self._spans):
-                sizes = np.fromiter(map(len, found), np.int64, len(found)) // 8
-                lengths = np.fromiter(map(len, pieces), np.int64, len(pieces)) + 1
-                bases = np.concatenate([[0], len(opening) + np.concatenate([[0], np.cumsum(lengths)])])[:len(found)]
-                spans = np.frombuffer(b"".join(found), "<i4").reshape(-1, 2).astype(np.int64)
-                yield spans + np.repeat(bases, sizes)[:, None]
+            out = [np.zeros((0, 2), np.int64)] * len(part)
+            for numbers, cut in self._cut(part):
+                spans, piece, ends = self._tokens(cut, self._spans, self._spaced_spans, "<i4,<i4")
+                lengths = pc.utf8_length(cut.flatten()).to_numpy().astype(np.int64) + 1
+                firsts = cut.offsets.to_numpy()[:-1] - cut.offsets[0].as_py()
+                before = np.cumsum(lengths) - lengths  # characters before each piece, its own text's only:
+                before -= np.repeat(before[firsts], np.diff(np.append(firsts, len(lengths)))) + 1
+                before[firsts] += 1  # other pieces are encoded with the space before them
+                pairs = spans.view("<i4").reshape(-1, 2) + before[piece][:, None]
+                for i, start, end in zip(numbers, [0, *ends.tolist()], ends.tolist()):
+                    out[i] = pairs[start:end]
+            yield from out
