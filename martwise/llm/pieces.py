@@ -20,8 +20,10 @@ import pyarrow.compute as pc
 CUT = re.compile(r" (?=\S)")
 SPACED = re.compile(r" \s")
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-WORD = re.compile(rf"([{LETTERS}]+)([!-&(-/:-@\[-`{{-~]*)")  # letters, then ASCII punctuation but the apostrophe
-REMEMBERED_PIECES = 600_000
+MARKS = r"[!-&(-/:-@\[-`{-~]*"  # ASCII punctuation but the apostrophe
+# A word with marks after it, alone or before a line break and another one.
+WORD = re.compile(rf"([{LETTERS}]+)({MARKS})(?:\n([{LETTERS}]+)({MARKS}))?")
+REMEMBERED_PIECES = 800_000
 SLICE_CHARS = 2_000_000
 
 
@@ -64,6 +66,7 @@ class PieceEncoder:
         # What the model is given for a letter, and for the space before a word.
         self.letters = {ord(c): self._prepared(c) for c in map(chr, range(256)) if WORD.fullmatch(c)}
         self.space = self._prepared(" a").removesuffix(self._prepared("a"))
+        self.line_break = self._ids(["\n"])[0]
 
     def _prepared(self, text: str) -> str:
         normalizer = self.tokenizer.normalizer
@@ -74,30 +77,33 @@ class PieceEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
+    def _word_ids(self, word: str, marks: str, space: str) -> bytes:
+        """Ids of letters and the marks after them; plain words go straight to the model."""
+        ids = self.words.get(space + word)
+        if ids is None:
+            found = self.tokenizer.model.tokenize(space + word.translate(self.letters))
+            ids = self.words[space + word] = array("I", [t.id for t in found]).tobytes()
+        if marks:
+            after = self.words.get(marks)
+            if after is None:
+                after = self.words[marks] = self._ids([marks])[0]
+            return ids + after
+        return ids
+
     def _spaced_ids(self, pieces: list[str]) -> list[bytes]:
-        """Ids of each piece with a space before it; a plain word goes straight to the model."""
+        """Ids of each piece with a space before it."""
         if len(self.words) > self.remembered:
             self.words.clear()
         out, other = [], []
-        words, tokenize = self.words, self.tokenizer.model.tokenize
         for piece in pieces:
-            word, tail = piece, ""
-            if not (piece.isascii() and piece.isalpha()):
-                plain = WORD.fullmatch(piece)
-                if not plain:
-                    other.append(len(out))
-                    out.append(b"")
-                    continue
-                word, tail = plain.groups()
-            ids = words.get(word)
-            if ids is None:
-                ids = words[word] = array("I", [t.id for t in tokenize(self.space + word.translate(self.letters))]).tobytes()
-            if tail:
-                after = words.get(tail)
-                if after is None:
-                    after = words[tail] = self._ids([tail])[0]
-                ids += after
-            out.append(ids)
+            plain = WORD.fullmatch(piece)
+            if not plain:
+                other.append(len(out))
+                out.append(b"")
+                continue
+            word, marks, following, more = plain.groups()
+            ids = self._word_ids(word, marks, self.space)
+            out.append(ids + self.line_break + self._word_ids(following, more, "") if following else ids)
         for i, ids in zip(other, self._ids([" " + pieces[i] for i in other])):
             out[i] = ids
         return out
