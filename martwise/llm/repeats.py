@@ -31,9 +31,9 @@ from pyspark.sql import functions as F
 
 LENGTH = 50
 GRAM = 24                  # bytes of an anchor
-BATCH_BYTES = 4_000_000    # text of a batch, about
+BATCH_BYTES = 2_000_000    # text of a batch, about
 BUCKET_BYTES = 4_000_000   # text whose anchors one bucket compares, about
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 500_000
 
 A, B = np.uint64(0xD6E8FEB86659FD93), np.uint64(0x9E3779B97F4A7C15)
 SPAN = np.dtype([("row", "<i4"), ("first", "<i4"), ("last", "<i4")])  # window starts, both included
@@ -110,11 +110,10 @@ class Batch:
             yield first, np.frombuffer(b"".join(part), np.uint8), np.cumsum([len(t) for t in part])
             first = last
 
-    def anchors(self, length: int):
-        for first, data, ends in self.slices():
-            found = anchors(data, ends, length)
-            if len(found[0]):
-                yield first, data, ends, found
+    def anchors(self, length: int) -> list[tuple]:
+        """Each slice with its anchors, if it has any."""
+        found = [(*part, anchors(*part[1:], length)) for part in self.slices()]
+        return [f for f in found if len(f[3][0])]
 
 
 def equal_groups(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -170,25 +169,17 @@ def decide(rows: np.ndarray, ranks: np.ndarray, length: int) -> tuple[np.ndarray
     copied = has_earlier_copy(rows, ranks)
     out = [(np.flatnonzero(copied), low[copied], high[copied])]
     left = np.flatnonzero(~copied)
-    order, new = equal_groups(rows[left][:, reach:reach + GRAM])
-    left, group = left[order], np.cumsum(new) - 1
-    group_rank = ranks[left]
-    starts = np.flatnonzero(new)
-    # Only anchors that documents of different ranks still have can hold a match.
     if len(left):
-        mixed = np.minimum.reduceat(group_rank, starts) != np.maximum.reduceat(group_rank, starts)
-        left, group = left[mixed[group]], group[mixed[group]]
-    at = 0
-    while at < len(left):  # whole groups, some ten thousand rows at a time
-        to = len(left) if at + 20_000 >= len(left) else int(np.searchsorted(group, group[at + 20_000], side="right"))
-        part = left[at:to]
-        counts = high[part] - low[part] + 1
-        owner = np.repeat(part, counts)
-        start = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts) + low[owner]
-        windows = np.lib.stride_tricks.sliding_window_view(rows[:, :-2], length, axis=1)[owner, start]
-        found = previous_factors(windows, ranks[owner]) >= length
-        out.append((owner[found], start[found], start[found]))
-        at = to
+        order, new = equal_groups(rows[left][:, reach:reach + GRAM])
+        left, group, starts = left[order], np.cumsum(new) - 1, np.flatnonzero(new)
+        # Only anchors that documents of different ranks still have can hold a match.
+        mixed = np.minimum.reduceat(ranks[left], starts) != np.maximum.reduceat(ranks[left], starts)
+        left = left[mixed[group]]
+    for start in range(reach + 1):  # equal windows hold their anchor at the same place
+        part = left[(low[left] <= start) & (start <= high[left])]
+        if len(part):
+            found = part[previous_factors(rows[part, start:start + length], ranks[part]) >= length]
+            out.append((found, np.full(len(found), start), np.full(len(found), start)))
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
@@ -209,9 +200,21 @@ def without_repeats(documents: DataFrame, length: int = LENGTH, batch_bytes: int
     texts = documents.select(batch.alias("batch"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     spread = lambda hashes: ((hashes >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)).astype(np.int64)
 
-    def own_hashes(held: Batch) -> np.ndarray:
-        found = [np.unique(a[0]) for *_, a in held.anchors(length)]
-        return np.unique(np.concatenate([*found, np.zeros(0, np.uint64)]))
+    # As many leading bytes of a hash as tell most anchors apart; equal ones only cost a comparison later.
+    sent_bytes = min(8, (int(size).bit_length() + 15) // 8)
+    drop = np.uint64(64 - 8 * sent_bytes)
+
+    def own_hashes(found: list[tuple]) -> np.ndarray:
+        """The anchors' hashes in ascending order, repeats included."""
+        return np.sort(np.concatenate([*[a[0] >> drop << drop for *_, a in found], np.zeros(0, np.uint64)]))
+
+    def packed(hashes: np.ndarray) -> bytes:
+        return hashes.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :sent_bytes].tobytes()
+
+    def unpacked(raw: bytes) -> np.ndarray:
+        out = np.zeros((len(raw) // sent_bytes, 8), np.uint8)
+        out[:, :sent_bytes] = np.frombuffer(raw, np.uint8).reshape(-1, sent_bytes)
+        return out.view(">u8").ravel().astype(np.uint64)
 
     def cuts(hashes):
         """The parts of ascending hashes that go to each bucket."""
@@ -219,13 +222,13 @@ def without_repeats(documents: DataFrame, length: int = LENGTH, batch_bytes: int
         return [(i, a, b) for i, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if a < b]
 
     def send_anchors(key, table):
-        hashes = own_hashes(Batch(table))
-        rows = [(i, key[0].as_py(), hashes[a:b].tobytes()) for i, a, b in cuts(hashes)]
+        hashes = np.unique(own_hashes(Batch(table).anchors(length)))
+        rows = [(i, key[0].as_py(), packed(hashes[a:b])) for i, a, b in cuts(hashes)]
         return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else ([],) * 3, (pa.int32(), pa.int32(), pa.binary()))],
                         names=["bucket", "batch", "hashes"])
 
     def answer_anchors(table):
-        lists = [np.frombuffer(h, np.uint64) for h in table.column("hashes").to_pylist()]
+        lists = [unpacked(h) for h in table.column("hashes").to_pylist()]
         every = np.sort(np.concatenate(lists))
         shared = np.unique(every[1:][every[1:] == every[:-1]])
         bits = [np.packbits(np.isin(h, shared, assume_unique=True)).tobytes() for h in lists]
@@ -233,17 +236,18 @@ def without_repeats(documents: DataFrame, length: int = LENGTH, batch_bytes: int
 
     def send_surroundings(key, table, answers):
         held, batch_no = Batch(table), key[0].as_py()
-        hashes = own_hashes(held)
+        found = held.anchors(length)
+        every = own_hashes(found)
+        hashes, counts = np.unique(every, return_counts=True)
         bits = dict(zip(answers.column("bucket").to_pylist(), answers.column("shared").to_pylist()))
         shared = np.zeros(len(hashes), bool)
         for i, a, b in cuts(hashes):
             shared[a:b] = np.unpackbits(np.frombuffer(bits[i], np.uint8), count=b - a)
-        every = np.sort(np.concatenate([*[a[0] for *_, a in held.anchors(length)], np.zeros(0, np.uint64)]))
-        repeated = np.unique(every[1:][every[1:] == every[:-1]])  # anchors that this batch has more than once
-        shared |= np.isin(hashes, repeated, assume_unique=True)
+        shared |= counts > 1  # an anchor that this batch has more than once
         wanted = hashes[shared]
         parts = []
-        for first, data, ends, (h, at, low, high) in held.anchors(length):
+        for first, data, ends, (h, at, low, high) in found:
+            h = h >> drop << drop
             use = np.isin(h, wanted)
             h, at, low, high = h[use], at[use], low[use], high[use]
             text = np.searchsorted(ends, at, side="right")
