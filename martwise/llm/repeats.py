@@ -116,6 +116,11 @@ class Batch:
         return [f for f in found if len(f[3][0])]
 
 
+def ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers first, first + 1, ... of each range, ``count`` of them, end to end."""
+    return np.repeat(first - (np.cumsum(count) - count), count) + np.arange(count.sum())
+
+
 def equal_groups(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order that brings equal rows (of bytes) together, and where in it a new row begins."""
     words = np.zeros((len(rows), -(-rows.shape[1] // 8) * 8), np.uint8)
@@ -265,24 +270,32 @@ def without_repeats(documents: DataFrame, length: int = LENGTH, batch_bytes: int
         copied = has_earlier_copy(rows, held.ranks[text])
         spans = np.zeros(copied.sum(), SPAN)
         spans["row"], spans["first"], spans["last"] = text[copied], (start + rows[:, -2])[copied], (start + rows[:, -1])[copied]
-        out = [(batch_no % n_buckets, batch_no, spans.tobytes(), b"", b"", b"", b"")]
+        out = [(batch_no % n_buckets, batch_no, spans.tobytes(), b"", b"", b"", b"", b"")]
+        # Surroundings that a text repeats are sent once, with all their places.
         left = np.flatnonzero(~copied)
-        left = left[np.argsort(h[left], kind="stable")]
-        for i, a, b in cuts(h[left]):
-            x = left[a:b]
+        order, new = equal_groups(np.hstack([rows[left], text[left].astype("<u4")[:, None].view(np.uint8)]))
+        left, heads = left[order], np.flatnonzero(new)
+        sizes = np.diff(np.append(heads, len(left)))
+        by_hash = np.argsort(h[left[heads]], kind="stable")
+        for i, a, b in cuts(h[left[heads]][by_hash]):
+            part = by_hash[a:b]
+            x = left[heads[part]]
+            places = start[left[ranges(heads[part], sizes[part])]]
             out.append((i, batch_no, b"", rows[x].tobytes(), held.ranks[text[x]].tobytes(), text[x].astype("<i4").tobytes(),
-                        start[x].astype("<i4").tobytes()))
+                        sizes[part].astype("<i4").tobytes(), places.astype("<i4").tobytes()))
         return pa.table([pa.array(c, t) for c, t in zip(zip(*out), SENT.values())], names=list(SENT))
 
     def find_matches(table):
         col = {c: table.column(c).to_pylist() for c in table.column_names}
         join = lambda c, kind: np.frombuffer(b"".join(col[c]), kind)
         rows = join("around", np.uint8).reshape(-1, width)
-        ranks, text, start = join("ranks", "<i8"), join("texts", "<i4"), join("starts", "<i4")
+        ranks, text, sizes, start = join("ranks", "<i8"), join("texts", "<i4"), join("places", "<i4"), join("starts", "<i4")
         owner = np.repeat(col["batch"], [len(x) // 8 for x in col["ranks"]])
         found, first, last = decide(rows, ranks, length)
+        start = start[ranges((np.cumsum(sizes) - sizes)[found], sizes[found])]
+        found, first, last = (np.repeat(x, sizes[found]) for x in (found, first, last))
         spans = np.zeros(len(found), SPAN)
-        spans["row"], spans["first"], spans["last"] = text[found], start[found] + first, start[found] + last
+        spans["row"], spans["first"], spans["last"] = text[found], start + first, start + last
         order = np.argsort(owner[found], kind="stable")
         batches, edges = np.unique(owner[found][order], return_index=True)
         parts = [p.tobytes() for p in np.split(spans[order], edges[1:])] if len(batches) else []
@@ -313,14 +326,14 @@ def without_repeats(documents: DataFrame, length: int = LENGTH, batch_bytes: int
     asked = texts.groupBy("batch").applyInArrow(send_anchors, "bucket int, batch int, hashes binary")
     answered = asked.groupBy("bucket").applyInArrow(answer_anchors, "batch int, bucket int, shared binary")
     sent = (texts.groupBy("batch").cogroup(answered.groupBy("batch")).applyInArrow(
-        send_surroundings, "bucket int, batch int, spans binary, around binary, ranks binary, texts binary, starts binary"))
+        send_surroundings, "bucket int, batch int, spans binary, around binary, ranks binary, texts binary, places binary, starts binary"))
     found = sent.groupBy("bucket").applyInArrow(find_matches, "batch int, spans binary")
     return (texts.groupBy("batch").cogroup(found.groupBy("batch")).applyInArrow(
         take_out, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"))
 
 
 SENT = {"bucket": pa.int32(), "batch": pa.int32(), "spans": pa.binary(), "around": pa.binary(), "ranks": pa.binary(),
-        "texts": pa.binary(), "starts": pa.binary()}
+        "texts": pa.binary(), "places": pa.binary(), "starts": pa.binary()}
 
 
 def documents_without_repeats(spark, folder: str) -> DataFrame:
