@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwise.llm.storage import stored
+
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 
@@ -54,8 +56,8 @@ def contaminated(documents: DataFrame, items: DataFrame, containment: float = CO
     known = item_shingles(items.where("item_id IS NOT NULL"), containment, words)
     texts = documents.select(F.col("doc_id"), F.col("text")).where("doc_id IS NOT NULL")
     sketch = known.where("in_sketch").select("item_id", "shingle")
-    candidates = (texts.select("doc_id", F.explode(shingles(F.col("text"), words)).alias("shingle"))
-                  .join(sketch, "shingle").select("doc_id", "item_id").distinct())
+    candidates = stored(texts.select("doc_id", F.explode(shingles(F.col("text"), words)).alias("shingle"))
+                        .join(sketch, "shingle").select("doc_id", "item_id").distinct(), "candidates")
     doubtful = candidates.select("doc_id").distinct()
     found = (texts.join(doubtful, "doc_id", "left_semi")
              .select("doc_id", F.explode(shingles(F.col("text"), words)).alias("shingle"))
