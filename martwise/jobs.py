@@ -324,6 +324,14 @@ def load_master_data(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.load_master_data(spark, scratch_dir(spark, "warehouse"), customers, products, MASTER_LOAD)
 
 
+def master_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the master files and return the stored lines that a dimension refused."""
+    warehouse = scratch_dir(spark, "warehouse")
+    customers, products, _ = _raw(spark, source_dir)
+    wh.load_master_data(spark, warehouse, customers, products, MASTER_LOAD)
+    return wh.read_master_rejects(spark, warehouse)
+
+
 def replay_safe_fact_append(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the feed in daily landing batches (UTC day of landing), every batch
     run twice as a replay would, and return the fact table afterwards."""

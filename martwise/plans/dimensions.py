@@ -89,6 +89,25 @@ def validate_product_master(raw: DataFrame) -> DataFrame:
     return lines.where(F.col("reason").isNotNull()).select("file_name", "row_idx", "product_id", "reason")
 
 
+def master_rejects(customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Every distinct master line that a dimension refuses: dimension,
+    file_name, row_idx, source_key (as text) and reason. A product line may be
+    refused by the product, store and supplier dimensions alike."""
+    def refused(lines: DataFrame, dimension: str, key: str) -> DataFrame:
+        return lines.where(F.col("reason").isNotNull()).select(
+            F.lit(dimension).alias("dimension"), "file_name", "row_idx",
+            F.col(key).cast("string").alias("source_key"), "reason")
+
+    lines = distinct_lines(products)
+    out = refused(validate_customer_master(customers), "customer", "customer_id").unionByName(refused(
+        validate_product_master(products).where(F.col("reason").isin("bad_key", "bad_category")), "product", "product_id"))
+    for name in ("store", "supplier"):
+        reason = (F.when(F.col(f"{name}_id").isNull(), F.lit(f"missing_{name}"))
+                  .when(F.length(f"{name}_name") > MAX_NAME_LEN, F.lit(f"long_{name}_name")))
+        out = out.unionByName(refused(lines.withColumn("reason", reason), name, f"{name}_id"))
+    return out
+
+
 def _product_accepted() -> Column:
     return F.col("product_key").isNotNull() & (
         F.col("product_category").isNull() | (F.length("product_category") <= MAX_CATEGORY_LEN))

@@ -91,7 +91,8 @@ def _write(df: DataFrame, warehouse: str, table: str, partition_by: list[str], l
     never touched or listed by the write. Remaining partition columns (such as
     year) become sub-folders of it."""
     assert partition_by[-1] == "load_id"
-    writer = df.drop("load_id").write.mode("overwrite")
+    # The whole folder of the load is replaced, whatever the session's overwrite mode.
+    writer = df.drop("load_id").write.mode("overwrite").option("partitionOverwriteMode", "static")
     if len(partition_by) > 1:
         writer = writer.partitionBy(*partition_by[:-1])
     writer.parquet(f"{_path(warehouse, table)}/load_id={load_id}")
@@ -134,7 +135,8 @@ def logged_loads(spark: SparkSession, warehouse: str) -> DataFrame:
 def _committed(df: DataFrame, spark: SparkSession, warehouse: str, before: int | None = None) -> DataFrame:
     logged = logged_loads(spark, warehouse)
     if before is not None:
-        logged = logged.where(F.col("load_id") < before)
+        # On both sides: a load that runs again must not read the folders it replaces.
+        logged, df = logged.where(F.col("load_id") < before), df.where(F.col("load_id") < before)
     return df.join(logged, "load_id", "left_semi")
 
 
@@ -186,27 +188,39 @@ def append_new_keys(spark: SparkSession, warehouse: str, name: str, rows: DataFr
 def load_master_data(spark: SparkSession, warehouse: str, customers: DataFrame, products: DataFrame,
                      load_id: int, loaded_at: dt.datetime | None = None) -> DataFrame:
     """Load the four dimensions from raw master rows, appending only keys not
-    loaded yet (a second run writes nothing new), then log the load.
+    loaded yet, store the lines that a dimension refuses, then log the load.
+    A second run writes nothing, under a new load id as under a finished one,
+    whose rows keep their validity stamps.
     Returns one row per dimension: rows written and rejected source lines."""
-    from martwise.plans.dimensions import validate_customer_master, validate_product_master
-    from martwise.operators.dedup import distinct_lines
+    from martwise.plans.dimensions import master_rejects
 
     create_warehouse(spark, warehouse)
-    built = Dimensions.from_masters(customers, products)
-    written = {name: append_new_keys(spark, warehouse, name, df, load_id, loaded_at)
-               for name, df in built.items()}
-    lines = distinct_lines(products)
-    rejected = {
-        "customer": validate_customer_master(customers).count(),
-        "product": validate_product_master(products).where(F.col("reason").isin("bad_key", "bad_category")).count(),
-        "store": lines.where(F.col("store_id").isNull() | (F.length("store_name") > 255)).count(),
-        "supplier": lines.where(F.col("supplier_id").isNull() | (F.length("supplier_name") > 255)).count(),
-    }
-    _log_load(spark, warehouse, load_id, "master")
-    rows = [(n, written[n], rejected[n]) for n in DIMENSION_TABLES]
+    refused = master_rejects(customers, products)
+    written = dict.fromkeys(DIMENSION_TABLES, 0)
+    if logged_loads(spark, warehouse).where(F.col("load_id") == load_id).isEmpty():
+        built = Dimensions.from_masters(customers, products)
+        written = {name: append_new_keys(spark, warehouse, name, df, load_id, loaded_at)
+                   for name, df in built.items()}
+        known = _committed(_read(spark, warehouse, "master_rejects", MASTER_REJECT_STORAGE), spark, warehouse, load_id)
+        line = ["dimension", *LINE_ORDER]
+        _write(refused.join(known.select(*line), line, "left_anti"), warehouse, "master_rejects", ["load_id"], load_id)
+        _log_load(spark, warehouse, load_id, "master")
+    rejected = {r["dimension"]: r["count"] for r in refused.groupBy("dimension").count().collect()}
+    rows = [(n, written[n], rejected.get(n, 0)) for n in DIMENSION_TABLES]
     return spark.createDataFrame(rows, "dimension string, rows_written bigint, rejected_lines bigint")
 
 
+MASTER_REJECT_STORAGE = StructType([
+    StructField("dimension", StringType(), False), StructField("file_name", StringType(), False),
+    StructField("row_idx", LongType(), False), StructField("source_key", StringType(), True),
+    StructField("reason", StringType(), True), StructField("load_id", LongType(), False)])
+
+
+def read_master_rejects(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Master lines that a dimension refused, with their key and reason."""
+    return _committed(_read(spark, warehouse, "master_rejects", MASTER_REJECT_STORAGE), spark, warehouse).drop("load_id")
+
+
 # --- facts ------------------------------------------------------------------------------
 
 FACT_STORAGE = StructType(list(schemas.FACT.fields) + [
@@ -263,7 +277,7 @@ def _latest_pending(spark: SparkSession, warehouse: str, before: int | None) ->
     pending = _read(spark, warehouse, "pending", PENDING_STORAGE)
     log = _read(spark, warehouse, "load_log", LOAD_LOG_SCHEMA).where(F.col("kind") != "master")
     if before is not None:
-        log = log.where(F.col("load_id") < before)
+        log, pending = log.where(F.col("load_id") < before), pending.where(F.col("load_id") < before)
     newest = log.agg(F.max("load_id").alias("load_id"))
     return pending.join(newest, "load_id", "left_semi")
 
@@ -388,7 +402,7 @@ def load_feed_batches(spark: SparkSession, warehouse: str, raw_lines: DataFrame,
              .withColumn("batch", batch_of.cast("long")))
     lid = F.lit(load_id).cast("long")
 
-    earlier_rejects = _committed(_read(spark, warehouse, "rejects", REJECT_STORAGE), spark, warehouse)
+    earlier_rejects = _committed(_read(spark, warehouse, "rejects", REJECT_STORAGE), spark, warehouse, load_id)
     rejects = (lines.where(F.col("reason").isNotNull()).dropDuplicates(list(LINE_ORDER))
                .join(earlier_rejects.select(*LINE_ORDER), list(LINE_ORDER), "left_anti")
                .select("file_name", "row_idx", "order_id", F.col("product_raw").alias("product_id"),
@@ -397,7 +411,7 @@ def load_feed_batches(spark: SparkSession, warehouse: str, raw_lines: DataFrame,
 
     candidates = first_per_key(lines.where(F.col("reason").isNull()), ["order_id", "batch"], LINE_ORDER,
                                WINNER_VALUES)
-    prior = _committed(_read(spark, warehouse, "winners", WINNER_SCHEMA), spark, warehouse)
+    prior = _committed(_read(spark, warehouse, "winners", WINNER_SCHEMA), spark, warehouse, load_id)
     prior_best = first_per_key(prior, ["order_id"], LINE_ORDER, []).select(
         "order_id", F.lit(None).cast("long").alias("batch"), *LINE_ORDER,
         *[F.lit(None).cast(candidates.schema[c].dataType).alias(c) for c in WINNER_VALUES])
@@ -416,7 +430,7 @@ def load_feed_batches(spark: SparkSession, warehouse: str, raw_lines: DataFrame,
                   .select("order_id", F.col("_before.file_name").alias("file_name"),
                           F.col("_before.row_idx").alias("row_idx"), lid.alias("load_id")))
 
-    waiting = (_latest_pending(spark, warehouse, None)
+    waiting = (_latest_pending(spark, warehouse, load_id)
                .select(F.col("id").alias("order_id"), *LINE_ORDER, *WINNER_VALUES)
                .join(new_winners.select("order_id").distinct(), "order_id", "left_anti"))
     to_match = (new_winners.select("order_id", *LINE_ORDER, *WINNER_VALUES, "_final")

@@ -88,3 +88,21 @@ def test_ordered_pair_counts_match_brute_force(spark):
     got = {(r["item_1"], r["item_2"]): r["together"] for r in ordered_pair_counts(df, "basket", "item").collect()}
     want = Counter((a, b) for k1, a in rows for k2, b in rows if k1 is not None and k1 == k2)
     assert got == dict(want)
+
+
+def test_spikes_are_decided_exactly(spark):
+    """A day at exactly the factor times the mean is normal; a cent more is a spike."""
+    from decimal import Decimal
+
+    from martwise.operators.ranking import flag_spikes
+
+    def top(days, factor):
+        df = spark.createDataFrame([(1, Decimal(d)) for d in days], "k int, v decimal(20,2)")
+        return flag_spikes(df, ["k"], "v", factor).orderBy("v").collect()[-1]["status"]
+
+    assert top(["1.16", "0.58", "0.58"], 1.5) == "Normal"
+    assert top(["1.20", "0.90", "0.90"], 1.2) == "Normal"
+    assert top(["4.00", "1.00", "1.00"], 2.0) == "Normal"
+    big = 10 ** 15
+    assert top([f"{4 * big}.00", f"{big}.00", f"{big}.00"], 2.0) == "Normal"
+    assert top([f"{4 * big}.01", f"{big}.00", f"{big}.00"], 2.0) == "Potential Spike"

@@ -98,6 +98,48 @@ def test_batch_run_equals_sequential_loads(spark):
     assert _rows(wh.read_pending(spark, run).drop("missing")) == _rows(wh.read_pending(spark, seq).drop("missing"))
 
 
+def test_batches_replay_without_losing_or_doubling(spark):
+    """Facts, winners, superseded lines, pending and rejects survive a replay in
+    both overwrite modes, and the same lines add nothing as a new load."""
+    c, p, f = fixtures.customers(spark), fixtures.products(spark), fixtures.feed(spark)
+    day = F.datediff(F.to_date("landed_at"), F.lit(dt.date(1970, 1, 1)))
+    mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+
+    def state(w):
+        tables = ("fact", "winners", "superseded", "pending", "rejects")
+        return {t: _rows(spark.read.parquet(f"{w}/{t}")) for t in tables}
+
+    try:
+        for setting in ("static", "dynamic"):
+            spark.conf.set("spark.sql.sources.partitionOverwriteMode", setting)
+            w = _fresh()
+            wh.load_master_data(spark, w, c, p, 1)
+            dims = wh.read_dimensions(spark, w)
+            wh.load_feed_batches(spark, w, f, dims, day, 2)
+            before, facts = state(w), _rows(wh.read_fact(spark, w))
+            assert facts
+            wh.load_feed_batches(spark, w, f, dims, day, 2)
+            assert state(w) == before
+            wh.load_feed_batches(spark, w, f, dims, day, 3)
+            assert _rows(wh.read_fact(spark, w)) == facts
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+
+
+def test_master_load_runs_again_without_writing(spark):
+    w = _fresh()
+    c, p = fixtures.customers(spark), fixtures.products(spark)
+    first = wh.load_master_data(spark, w, c, p, 1, dt.datetime(2020, 1, 1)).collect()
+    stamped, refused = _rows(wh.read_dimension(spark, w, "customer")), _rows(wh.read_master_rejects(spark, w))
+    for load in (1, 2):
+        again = wh.load_master_data(spark, w, c, p, load, dt.datetime(2021, 1, 1)).collect()
+        assert [r["rows_written"] for r in again] == [0, 0, 0, 0]
+        assert [r["rejected_lines"] for r in again] == [r["rejected_lines"] for r in first]
+        assert _rows(wh.read_dimension(spark, w, "customer")) == stamped
+        assert _rows(wh.read_master_rejects(spark, w)) == refused
+    assert len(refused) == sum(r["rejected_lines"] for r in first)
+
+
 def test_fact_plan_has_no_python_or_cartesian_nodes(spark):
     c, p, f = fixtures.customers(spark), fixtures.products(spark), fixtures.feed(spark)
     plan = _plan(fact_plans.transaction_fact(f, Dimensions.from_masters(c, p)))
