@@ -16,6 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwise.llm.frames import map_frames
 from martwise.llm.storage import stored
 
 LINE_TEXTS = 100        # a line in at most so many texts of a host always stays,
@@ -92,8 +93,8 @@ def judged(documents: DataFrame, host: str = "source", line_texts: int = LINE_TE
             row += len(out)
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    rows = stored(documents.select("doc_id", "text", F.col(host).cast("string").alias("host")).mapInPandas(
-        measured, f"row long, doc_id {kind}, host string, content long, lines array<long>, line_words array<int>, "
+    rows = stored(map_frames(
+        documents.select("doc_id", "text", F.col(host).cast("string").alias("host")), measured, f"row long, doc_id {kind}, host string, content long, lines array<long>, line_words array<int>, "
                   + ", ".join(f"{m} long" for m in MEASURES)), "lines")
 
     texts = rows.withColumn("host", F.coalesce("host", F.lit(""))).groupBy("host", "content").agg(F.any_value("lines").alias("lines"))

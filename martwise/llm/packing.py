@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from martwise.llm.frames import map_frames
 from martwise.llm.pieces import PieceEncoder, tokenizer_file
 
 CONTEXT = 2048
@@ -138,7 +139,7 @@ def packed(documents: DataFrame, tokenizer: str, context: int = CONTEXT, smalles
         yield pd.DataFrame(list(rows(packer.finish())), columns=names)
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInPandas(pack_partition, f"doc_id {kind}, {SCHEMA}")
+    return map_frames(documents.select("doc_id", "text"), pack_partition, f"doc_id {kind}, {SCHEMA}")
 
 
 def packed_documents(spark, folder: str) -> DataFrame:

@@ -281,14 +281,16 @@ def without_repeats(documents: DataFrame, length: int = LENGTH, batch_bytes: int
             part = by_hash[a:b]
             x = left[heads[part]]
             places = start[left[ranges(heads[part], sizes[part])]]
-            out.append((i, batch_no, b"", rows[x].tobytes(), held.ranks[text[x]].tobytes(), text[x].astype("<i4").tobytes(),
+            out.append((i, batch_no, b"", pa.compress(rows[x].tobytes(), "zstd", asbytes=True), held.ranks[text[x]].tobytes(), text[x].astype("<i4").tobytes(),
                         sizes[part].astype("<i4").tobytes(), places.astype("<i4").tobytes()))
         return pa.table([pa.array(c, t) for c, t in zip(zip(*out), SENT.values())], names=list(SENT))
 
     def find_matches(table):
         col = {c: table.column(c).to_pylist() for c in table.column_names}
         join = lambda c, kind: np.frombuffer(b"".join(col[c]), kind)
-        rows = join("around", np.uint8).reshape(-1, width)
+        around = [pa.decompress(a, len(k) // 8 * width, "zstd", asbytes=True) for a, k in zip(col["around"], col["ranks"]) if a]
+        rows = np.frombuffer(b"".join(around), np.uint8).reshape(-1, width)
+        del around, col["around"]
         ranks, text, sizes, start = join("ranks", "<i8"), join("texts", "<i4"), join("places", "<i4"), join("starts", "<i4")
         owner = np.repeat(col["batch"], [len(x) // 8 for x in col["ranks"]])
         found, first, last = decide(rows, ranks, length)

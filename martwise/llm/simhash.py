@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwise.llm.components import components
+from martwise.llm.frames import map_frames
 from martwise.llm.pieces import text_slices
 from martwise.llm.storage import stored
 
@@ -66,7 +67,7 @@ def fingerprints(documents: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
             yield pd.DataFrame({"doc_id": frame["doc_id"], "fingerprint": np.array(found, np.uint64).view(np.int64)})
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInPandas(measure, f"doc_id {kind}, fingerprint long")
+    return map_frames(documents.select("doc_id", "text"), measure, f"doc_id {kind}, fingerprint long")
 
 
 def list_links(prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:

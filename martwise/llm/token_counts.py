@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from martwise.llm.frames import map_frames
 from martwise.llm.pieces import PieceEncoder, tokenizer_file
 
 
@@ -59,8 +60,8 @@ def token_counts(documents: DataFrame, tokenizer: str, ends_of: Callable[[str],
                 "n_tokens": np.concatenate([*counts, np.zeros(0, np.int64)])})
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInPandas(
-        count, f"doc_id {kind}, section int, start long, length long, n_tokens long")
+    return map_frames(
+        documents.select("doc_id", "text"), count, f"doc_id {kind}, section int, start long, length long, n_tokens long")
 
 
 def line_token_counts(spark, folder: str) -> DataFrame:
