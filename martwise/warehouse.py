@@ -69,10 +69,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _read(spark: SparkSession, warehouse: str, table: str, schema: StructType) -> DataFrame:
-    path = _path(warehouse, table)
-    if _exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+    try:   # one listing of the folder: a read with a schema fails only when the path is missing
+        return spark.read.schema(schema).parquet(_path(warehouse, table))
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 def create_warehouse(spark: SparkSession, warehouse: str) -> None:
@@ -273,13 +273,15 @@ def read_rejects(spark: SparkSession, warehouse: str) -> DataFrame:
 def _latest_pending(spark: SparkSession, warehouse: str, before: int | None) -> DataFrame:
     """The pending snapshot of the newest logged feed load (before ``before``).
     Every feed load writes a snapshot, possibly empty, so the newest feed load
-    decides even when its snapshot has no rows."""
-    pending = _read(spark, warehouse, "pending", PENDING_STORAGE)
+    decides even when its snapshot has no rows. Only that load's folder is listed."""
     log = _read(spark, warehouse, "load_log", LOAD_LOG_SCHEMA).where(F.col("kind") != "master")
     if before is not None:
-        log, pending = log.where(F.col("load_id") < before), pending.where(F.col("load_id") < before)
-    newest = log.agg(F.max("load_id").alias("load_id"))
-    return pending.join(newest, "load_id", "left_semi")
+        log = log.where(F.col("load_id") < before)
+    newest = log.agg(F.max("load_id")).first()[0]
+    if newest is None:
+        return spark.createDataFrame([], PENDING_STORAGE)
+    return _read(spark, warehouse, f"pending/load_id={newest}", PENDING_STORAGE).withColumn(
+        "load_id", F.lit(newest).cast("long"))
 
 
 def reject_rows(lines: DataFrame, load_id: int) -> DataFrame:
@@ -312,12 +314,15 @@ def load_feed(spark: SparkSession, warehouse: str, raw_lines: DataFrame, dims: D
     prior_best = first_per_key(prior, ["order_id"], LINE_ORDER, [])
     prior_best = prior_best.select("order_id", F.struct(*LINE_ORDER).alias("_prior"))
     judged = candidates.join(prior_best, "order_id", "left")
-    new_winners = judged.where(F.col("_prior").isNull() | (F.struct(*LINE_ORDER) < F.col("_prior")))
+    new_winners = (judged.where(F.col("_prior").isNull() | (F.struct(*LINE_ORDER) < F.col("_prior")))
+                   .persist(StorageLevel.MEMORY_AND_DISK))
     superseded = (new_winners.where(F.col("_prior").isNotNull())
                   .select("order_id", F.col("_prior.file_name").alias("file_name"),
                           F.col("_prior.row_idx").alias("row_idx")))
-    return commit_feed_load(spark, warehouse, dims, load_id, reject_rows(lines, load_id),
-                            new_winners.drop("_prior"), superseded, kind, aggregates)
+    counts = commit_feed_load(spark, warehouse, dims, load_id, reject_rows(lines, load_id),
+                              new_winners, superseded, kind, aggregates)
+    new_winners.unpersist()
+    return counts
 
 
 def commit_feed_load(spark: SparkSession, warehouse: str, dims: Dimensions, load_id: int,
@@ -325,7 +330,8 @@ def commit_feed_load(spark: SparkSession, warehouse: str, dims: Dimensions, load
                      kind: str = "feed", aggregates: tuple = ()) -> dict[str, int]:
     """Write one load given its rejects, its new winners (order_id, file_name,
     row_idx and the winner values) and the earlier winners they supersede
-    (order_id, file_name, row_idx).
+    (order_id, file_name, row_idx). Both are read several times; the caller
+    keeps them cached.
 
     New winners and the previous load's pending winners (unless superseded)
     are matched to ``dims``; matches are appended to ``fact`` and the rest form
@@ -333,7 +339,7 @@ def commit_feed_load(spark: SparkSession, warehouse: str, dims: Dimensions, load
     load's partial sums. The load is logged last, with its stage counts.
     """
     lid = F.lit(load_id).cast("long")
-    new_winners = new_winners.select("order_id", *LINE_ORDER, *WINNER_VALUES).persist(StorageLevel.MEMORY_AND_DISK)
+    new_winners = new_winners.select("order_id", *LINE_ORDER, *WINNER_VALUES)
     superseded = superseded.select("order_id", *LINE_ORDER, lid.alias("load_id"))
     waiting = _latest_pending(spark, warehouse, load_id).select(
         F.col("id").alias("order_id"), *LINE_ORDER, *WINNER_VALUES)
@@ -373,8 +379,7 @@ def commit_feed_load(spark: SparkSession, warehouse: str, dims: Dimensions, load
     if aggregates:
         _write_partials(spark, warehouse, facts, superseded, load_id, aggregates, counts["superseded"] > 0)
     _log_load(spark, warehouse, load_id, kind, counts)
-    for df in (new_winners, matched):
-        df.unpersist()
+    matched.unpersist()
     return counts
 
 

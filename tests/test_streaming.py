@@ -87,3 +87,24 @@ def test_stream_after_backfill_respects_committed_winners(spark):
     ingest.stream_ingest(spark, landing, w, ck).awaitTermination()
     expected = fact_plans.transaction_fact(f, Dimensions.from_masters(c, p)).collect()
     assert same_rows(wh.read_fact(spark, w).collect(), expected)[0]
+
+
+def test_ids_above_double_precision_stay_exact_beside_lines_without_ids(spark):
+    big = 2**53 + 1
+    c = fixtures.customers(spark)
+    c = c.unionByName(c.where(F.col("customer_id").isNotNull()).withColumn("customer_id", F.lit(big)))
+    p, f = fixtures.products(spark), fixtures.feed(spark)
+    first = f.where(F.col("file_name") == "feed/2020-01-07/t.csv")
+    no_order = first.withColumn("order_id", F.lit(None).cast("long")).withColumn("file_name", F.lit("feed/x.csv"))
+    no_customer = (first.withColumn("customer_id", F.lit(None).cast("long"))
+                   .withColumn("file_name", F.lit("feed/2020-01-06/t.csv")))
+    f = first.withColumn("customer_id", F.lit(big)).unionByName(no_order).unionByName(no_customer)
+    root = tempfile.mkdtemp(prefix="run-stream-", dir="/tmp")
+    landing, w, ck = (os.path.join(root, n) for n in ("landing", "warehouse", "checkpoint"))
+    f.coalesce(1).write.parquet(landing)
+    wh.load_master_data(spark, w, c, p, 1)
+    ingest.stream_ingest(spark, landing, w, ck).awaitTermination()
+    expected = fact_plans.transaction_fact(f, Dimensions.from_masters(c, p)).collect()
+    assert expected and {r["customer_id"] for r in expected} == {big}
+    assert same_rows(wh.read_fact(spark, w).collect(), expected)[0]
+    assert wh.read_rejects(spark, w).where("reason = 'missing_order'").count() > 0
