@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martwise import warehouse as wh
 from martwise.plans import analytics, dimensions, fact, history, keys, reports
 from martwise.plans.dimensions import Dimensions
-from martwise.schemas import PURCHASE_FEED
+from martwise.schemas import FACT, FACT_COLUMNS, PURCHASE_FEED
 from martwise.session import scratch_dir
 from martwise.sources.tables import customer_lines, feed_lines, product_lines, read_raw
 
@@ -153,6 +153,26 @@ def fact_asof_customer_version(spark: SparkSession, source_dir: str) -> DataFram
                                               history.customer_scd2_history(customers))
 
 
+def customer_history_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge each customer delivery in turn into a stored type-2 table and return the table."""
+    warehouse = scratch_dir(spark, "warehouse")
+    lines = dimensions.accepted_customer_lines(read_raw(spark, source_dir, "customer_master"))
+    wh.merge_deliveries(spark, warehouse, "customer_history", lines, "customer_id", dimensions.CUSTOMER_ATTRS)
+    return wh.read_history(spark, warehouse, "customer_history").select(
+        "id", "version", *dimensions.CUSTOMER_ATTRS, "valid_from", "valid_to", "is_current")
+
+
+def build_type2_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the fact table with the attributes in force on each order's day; read it back."""
+    customers, products, feed = _raw(spark, source_dir)
+    dims = Dimensions.from_masters(customers, products)
+    rows = history.type2_fact(fact.transaction_fact(feed, dims), history.customer_scd2_history(customers),
+                              history.product_price_history(products), dims)
+    table = f"{scratch_dir(spark, 'warehouse')}/type2_fact"
+    rows.write.partitionBy("year").parquet(table)
+    return spark.read.schema(FACT).parquet(table).select(*FACT_COLUMNS)
+
+
 # --- feed quality and accounting ---------------------------------------------------------
 
 def feed_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -293,6 +313,14 @@ def approx_median_daily_revenue(spark: SparkSession, source_dir: str) -> DataFra
     return analytics.approx_median_daily_revenue(fact_from_sources(spark, source_dir))
 
 
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.customer_cohort_retention(fact_from_sources(spark, source_dir))
+
+
+def late_revenue_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.late_revenue_by_month(read_raw(spark, source_dir, "purchase_feed"), _dims(spark, source_dir))
+
+
 # --- warehouse jobs ---------------------------------------------------------------------
 # These write a warehouse into a fresh folder under the cluster's shared
 # checkpoint root (spark.checkpoint.dir) and return what the job produced.

@@ -564,16 +564,16 @@ def merge_history(spark: SparkSession, warehouse: str, table: str, lines: DataFr
         seq = open_rows.unionByName(per_file)
     else:
         seq = per_file
-    order = Window.partitionBy(key).orderBy("received_at", "file_name")
+    # The stored open version comes first, the lines follow in file order.
+    order = Window.partitionBy(key).orderBy(F.col("_base").asc_nulls_last(), "file_name")
     changed = F.lit(False)
     for a in attrs:
         changed = changed | ~F.col(a).eqNullSafe(F.lag(a).over(order))
     marked = seq.withColumn("_pos", F.row_number().over(order)).withColumn("_changed", changed)
     opened = marked.where((F.col("_pos") == 1) | F.col("_changed"))
-    by_start = Window.partitionBy(key).orderBy("received_at", "file_name")
     base = F.max("_base").over(Window.partitionBy(key))
-    number = F.row_number().over(by_start)
-    nxt = F.lead("received_at").over(by_start)
+    number = F.row_number().over(order)
+    nxt = F.lead("received_at").over(order)
     out = opened.select(
         (F.col(key).cast(id_type) if id_type else F.col(key)).alias("id"),
         F.when(base.isNotNull(), base + number - 1).otherwise(number).cast("int").alias("version"),
@@ -585,6 +585,33 @@ def merge_history(spark: SparkSession, warehouse: str, table: str, lines: DataFr
     return int(written.get.get("rows", 0))
 
 
+DELIVERY_SCHEMA = StructType([
+    StructField("history", StringType(), False), StructField("file_name", StringType(), False),
+    StructField("load_id", LongType(), False)])
+
+
+def merge_deliveries(spark: SparkSession, warehouse: str, table: str, lines: DataFrame, key: str,
+                     attrs: list[str], id_type: str | None = None) -> int:
+    """Merge every delivery (file) of ``lines`` that the stored history ``table``
+    does not hold yet, one after another in file order, each as a load of its own.
+    Returns how many deliveries were merged.
+
+    A delivery is remembered before its merge and counts as merged once its load
+    is logged, so a stopped run repeats at most the delivery it was in."""
+    create_warehouse(spark, warehouse)
+    merged = _committed(_read(spark, warehouse, "deliveries", DELIVERY_SCHEMA), spark, warehouse)
+    new = (lines.select("file_name").distinct()
+           .join(merged.where(F.col("history") == table), "file_name", "left_anti")
+           .orderBy("file_name").collect())   # one name per delivery file
+    load_id = load_log(spark, warehouse).agg(F.max("load_id")).first()[0] or 0
+    for load_id, (file_name,) in enumerate(new, load_id + 1):
+        mark = spark.createDataFrame([(table, file_name, load_id)], DELIVERY_SCHEMA)
+        _write(mark, warehouse, "deliveries", ["load_id"], load_id)
+        merge_history(spark, warehouse, table, lines.where(F.col("file_name") == file_name), key, attrs, load_id,
+                      id_type)
+    return len(new)
+
+
 def register_views(spark: SparkSession, warehouse: str, prefix: str = "") -> list[str]:
     """Expose the warehouse to Spark SQL as temporary views (fact, the four
     dimensions, pending, rejects, load_log), each showing logged loads only."""
