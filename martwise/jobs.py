@@ -407,6 +407,18 @@ def publish_report_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.publish_reports(wh.read_fact(spark, warehouse), f"{warehouse}/reports")
 
 
+def publish_sql_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the warehouse, publish it for SQL, and list what another session
+    finds there by name: columns and rows of each table and view."""
+    warehouse = built_warehouse(spark, source_dir)
+    database = warehouse.rsplit("/", 1)[-1].replace("-", "_")
+    names = wh.publish_sql(spark, warehouse, database)
+    later = spark.newSession()
+    found = [(name, len(later.table(f"{database}.{name}").columns), later.table(f"{database}.{name}").count())
+             for name in names]
+    return spark.createDataFrame(found, "name string, column_count bigint, row_count bigint")
+
+
 def warehouse_entry_run(spark: SparkSession, source_dir: str, landing_dir: str, warehouse: str,
                         checkpoint_dir: str) -> DataFrame:
     """The application's entry point: create the warehouse if absent (never

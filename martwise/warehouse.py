@@ -45,7 +45,7 @@ LOAD_LOG_SCHEMA = StructType([
     StructField("load_id", LongType(), False),
     StructField("kind", StringType(), True),
     StructField("finished_at", TimestampType(), True),
-] + [StructField(name, LongType(), True) for name in STAGE_COUNTS])
+] + [StructField(name, LongType(), True) for name in STAGE_COUNTS] + [StructField("source", StringType(), True)])
 WINNER_SCHEMA = StructType([
     StructField("order_id", LongType(), False),
     StructField("file_name", StringType(), False),
@@ -114,11 +114,12 @@ def _write_all(writes: list[tuple], concurrent: bool = False) -> None:
 
 
 def _log_load(spark: SparkSession, warehouse: str, load_id: int, kind: str,
-              counts: dict[str, int] | None = None) -> None:
-    """Record a finished load, with its stage counts when it loaded feed lines."""
+              counts: dict[str, int] | None = None, source: str | None = None) -> None:
+    """Record a finished load, with its stage counts when it loaded feed lines
+    and the delivery it came from when it merged one."""
     counts = counts or {}
     row = spark.createDataFrame([(load_id, kind, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-                                  *[counts.get(name) for name in STAGE_COUNTS])], LOAD_LOG_SCHEMA)
+                                  *[counts.get(name) for name in STAGE_COUNTS], source)], LOAD_LOG_SCHEMA)
     _write(row, warehouse, "load_log", ["load_id"], load_id)
 
 
@@ -483,11 +484,11 @@ class RunningAggregate:
         self.keys = keys    # output column -> function building the key Column
         self.sums = sums    # output column -> function building the summed Column
 
-    def partial(self, facts: DataFrame, sign: int) -> DataFrame:
+    def partial(self, facts: DataFrame, sign: int, by: tuple = ()) -> DataFrame:
         revenue = F.col("price") * F.col("quantity")
         aggs = [(F.sum(expr()) * sign).alias(name) for name, expr in self.sums.items()]
         aggs += [(F.count(F.lit(1)) * sign).alias("_rows"), (F.count(revenue) * sign).alias("_priced")]
-        return facts.groupBy(*[c().alias(k) for k, c in self.keys.items()]).agg(*aggs)
+        return facts.groupBy(*by, *[c().alias(k) for k, c in self.keys.items()]).agg(*aggs)
 
     def read(self, spark: SparkSession, warehouse: str) -> DataFrame:
         """Current value: one row per group that still holds fact rows."""
@@ -518,6 +519,27 @@ def _write_partials(spark: SparkSession, warehouse: str, facts: DataFrame, super
     _write_all(writes, concurrent=True)
 
 
+def catch_up_aggregates(spark: SparkSession, warehouse: str, aggregates: tuple) -> None:
+    """Write the partial sums that logged loads lack, such as those of a backfill
+    that kept no aggregates. Loads that have theirs are left alone."""
+    feed_loads = load_log(spark, warehouse).where(F.col("kind") != "master").select("load_id")
+    line = ["id", "src_file", "src_row"]
+    for agg in aggregates:
+        path = _path(warehouse, f"agg_{agg.name}")
+        have = _read(spark, warehouse, f"agg_{agg.name}", StructType([StructField("load_id", LongType())]))
+        lacking = feed_loads.join(have.distinct(), "load_id", "left_anti")
+        if lacking.isEmpty():
+            continue
+        stored = _committed(_read(spark, warehouse, "fact", FACT_STORAGE), spark, warehouse)
+        gone = _read(spark, warehouse, "superseded", WINNER_SCHEMA).join(lacking, "load_id", "left_semi").select(
+            F.col("order_id").alias("id"), F.col("file_name").alias("src_file"), F.col("row_idx").alias("src_row"),
+            "load_id")
+        added = agg.partial(stored.join(lacking, "load_id", "left_semi"), 1, ("load_id",))
+        removed = agg.partial(stored.drop("load_id").join(gone, line), -1, ("load_id",))
+        (added.unionByName(removed).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("load_id").parquet(path))
+
+
 # --- type-2 history tables -------------------------------------------------------------
 
 def read_history(spark: SparkSession, warehouse: str, table: str, before: int | None = None) -> DataFrame:
@@ -534,7 +556,7 @@ def read_history(spark: SparkSession, warehouse: str, table: str, before: int |
 
 
 def merge_history(spark: SparkSession, warehouse: str, table: str, lines: DataFrame, key: str,
-                  attrs: list[str], load_id: int, id_type: str | None = None) -> int:
+                  attrs: list[str], load_id: int, id_type: str | None = None, source: str | None = None) -> int:
     """Merge one delivery's accepted lines into a stored type-2 history.
 
     ``lines`` holds ``key``, ``file_name``, ``row_idx``, ``received_at`` and
@@ -543,7 +565,7 @@ def merge_history(spark: SparkSession, warehouse: str, table: str, lines: DataFr
     version and closes the previous one (valid_to = the new valid_from,
     is_current false). The load writes the new versions and the closed copies;
     nothing else is rewritten. ``id_type`` casts the key into the stored id
-    (for example 'string' for product ids). Returns the number of rows written.
+    (for example 'string' for product ids); ``source`` is noted in the load log. Returns the number of rows written.
     """
     from pyspark.sql import Window
 
@@ -581,34 +603,29 @@ def merge_history(spark: SparkSession, warehouse: str, table: str, lines: DataFr
         nxt.isNull().alias("is_current"))
     written = Observation(f"{table}_rows")
     _write(out.observe(written, F.count(F.lit(1)).alias("rows")), warehouse, table, ["load_id"], load_id)
-    _log_load(spark, warehouse, load_id, "master")
+    _log_load(spark, warehouse, load_id, "master", source=source)
     return int(written.get.get("rows", 0))
 
 
-DELIVERY_SCHEMA = StructType([
-    StructField("history", StringType(), False), StructField("file_name", StringType(), False),
-    StructField("load_id", LongType(), False)])
-
-
 def merge_deliveries(spark: SparkSession, warehouse: str, table: str, lines: DataFrame, key: str,
                      attrs: list[str], id_type: str | None = None) -> int:
     """Merge every delivery (file) of ``lines`` that the stored history ``table``
     does not hold yet, one after another in file order, each as a load of its own.
     Returns how many deliveries were merged.
 
-    A delivery is remembered before its merge and counts as merged once its load
-    is logged, so a stopped run repeats at most the delivery it was in."""
+    The load log names the delivery of each merge, so a stopped run repeats at
+    most the delivery it was in."""
     create_warehouse(spark, warehouse)
-    merged = _committed(_read(spark, warehouse, "deliveries", DELIVERY_SCHEMA), spark, warehouse)
-    new = (lines.select("file_name").distinct()
-           .join(merged.where(F.col("history") == table), "file_name", "left_anti")
+    done = load_log(spark, warehouse).where(F.col("kind") == "master").select(F.col("source").alias("_source"))
+    source = F.concat(F.lit(f"{table}:"), "file_name")
+    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+    new = (lines.select("file_name").distinct().join(done, source == F.col("_source"), "left_anti")
            .orderBy("file_name").collect())   # one name per delivery file
-    load_id = load_log(spark, warehouse).agg(F.max("load_id")).first()[0] or 0
-    for load_id, (file_name,) in enumerate(new, load_id + 1):
-        mark = spark.createDataFrame([(table, file_name, load_id)], DELIVERY_SCHEMA)
-        _write(mark, warehouse, "deliveries", ["load_id"], load_id)
+    last = load_log(spark, warehouse).agg(F.max("load_id")).first()[0] or 0
+    for load_id, (file_name,) in enumerate(new, last + 1):
         merge_history(spark, warehouse, table, lines.where(F.col("file_name") == file_name), key, attrs, load_id,
-                      id_type)
+                      id_type, source=f"{table}:{file_name}")
+    lines.unpersist()
     return len(new)
 
 
@@ -622,3 +639,32 @@ def register_views(spark: SparkSession, warehouse: str, prefix: str = "") -> lis
     for name, df in views.items():
         df.createOrReplaceTempView(prefix + name)
     return sorted(prefix + n for n in views)
+
+
+def publish_sql(spark: SparkSession, warehouse: str, database: str) -> list[str]:
+    """Publish the warehouse in the session's catalog, for any later session that
+    shares it: the four dimensions, ``transaction_fact`` and the quarterly sales
+    of each store. Returns their names.
+
+    Each is a view over the stored files that hides unfinished loads, replaced
+    lines and storage columns, and lists the files anew for every query, so it
+    shows loads made after it was published. Publishing again changes nothing."""
+    def files(table: str) -> str:
+        return f"parquet.`{_path(warehouse, table)}`"
+
+    finished = f"load_id IN (SELECT load_id FROM {files('load_log')})"
+    validity = [name for name, _, _ in schemas.VALIDITY]
+    views = {name: f"SELECT {', '.join([*DIM_SCHEMAS[name].fieldNames(), *validity])} FROM {files(name)} "
+                   f"WHERE {finished}" for name in DIMENSION_TABLES}
+    views["transaction_fact"] = f"""
+        SELECT {', '.join('f.' + c for c in schemas.FACT_COLUMNS)} FROM {files('fact')} f
+        LEFT ANTI JOIN (SELECT * FROM {files('superseded')} WHERE {finished}) s
+        ON s.order_id = f.id AND s.file_name = f.src_file AND s.row_idx = f.src_row
+        WHERE f.{finished}"""
+    views["store_quarterly_sales"] = f"""
+        SELECT store_id, concat('Q', quarter) AS q, CAST(sum(price * quantity) AS DECIMAL(31,2)) AS quarterly_sales
+        FROM {database}.transaction_fact GROUP BY store_id, quarter"""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name, query in views.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
+    return list(views)

@@ -108,3 +108,21 @@ def test_ids_above_double_precision_stay_exact_beside_lines_without_ids(spark):
     assert expected and {r["customer_id"] for r in expected} == {big}
     assert same_rows(wh.read_fact(spark, w).collect(), expected)[0]
     assert wh.read_rejects(spark, w).where("reason = 'missing_order'").count() > 0
+
+
+def test_new_stream_neither_overwrites_nor_doubles_earlier_loads(spark):
+    c, p, f = fixtures.customers(spark), fixtures.products(spark), fixtures.feed(spark)
+    root = tempfile.mkdtemp(prefix="run-stream-", dir="/tmp")
+    landing, w = os.path.join(root, "landing"), os.path.join(root, "warehouse")
+    os.makedirs(landing)
+    files = _land(f, landing)
+    wh.load_master_data(spark, w, c, p, 1)
+    late = F.col("file_name") > "feed/2020-02"
+    wh.load_feed(spark, w, f.where(late), wh.read_dimensions(spark, w), 2)   # its order 2 is superseded later
+    expected = fact_plans.transaction_fact(f, Dimensions.from_masters(c, p))
+    quarterly = reports.store_quarterly_sales(expected).collect()
+    for run, per_batch in enumerate((1, files)):   # two streams with checkpoints and batch bounds of their own
+        ingest.stream_ingest(spark, landing, w, os.path.join(root, f"checkpoint-{run}"), per_batch).awaitTermination()
+        assert same_rows(wh.read_fact(spark, w).collect(), expected.collect())[0]
+        assert same_rows(ingest.store_quarterly_sales(spark, w).collect(), quarterly)[0]
+    assert wh.logged_loads(spark, w).count() == 2 + files + 1

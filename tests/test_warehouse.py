@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from martwise import schemas
 from martwise import warehouse as wh
 from martwise.plans import fact as fact_plans
-from martwise.plans.dimensions import Dimensions
+from martwise.plans import reports
+from martwise.plans.dimensions import CUSTOMER_ATTRS, Dimensions, accepted_customer_lines
 from tests import fixtures
 
 
@@ -202,3 +203,32 @@ def test_views_and_logged_stage_counts(spark):
     assert spark.sql("SELECT count(*) FROM t_fact WHERE year = 2020").first()[0] == 5
     logged = spark.sql("SELECT facts, pending, rejected FROM t_load_log WHERE load_id = 2").first()
     assert (logged["facts"], logged["pending"], logged["rejected"]) == (7, 1, 2)
+
+
+def test_deliveries_merge_once_each(spark):
+    lines = accepted_customer_lines(fixtures.customers(spark))
+    w = tempfile.mkdtemp(prefix="run-history-", dir="/tmp")
+    args = (spark, w, "customer_history", lines, "customer_id", CUSTOMER_ATTRS)
+    assert wh.merge_deliveries(*args) == 2
+    stored = sorted(wh.read_history(spark, w, "customer_history").drop("load_id").collect(), key=str)
+    assert wh.merge_deliveries(*args) == 0
+    assert sorted(wh.read_history(spark, w, "customer_history").drop("load_id").collect(), key=str) == stored
+    assert {r["id"]: r["is_current"] for r in stored} == {101: True, 102: True, 103: True}
+
+
+def test_published_views_show_later_loads_to_other_sessions(spark):
+    c, p, f = fixtures.customers(spark), fixtures.products(spark), fixtures.feed(spark)
+    w = tempfile.mkdtemp(prefix="run-published-", dir="/tmp")
+    wh.load_master_data(spark, w, c, p, 1)
+    dims = wh.read_dimensions(spark, w)
+    wh.load_feed(spark, w, f.where(F.col("file_name") > "feed/2020-02"), dims, 2)
+    names = wh.publish_sql(spark, w, "published_test")
+    assert wh.publish_sql(spark, w, "published_test") == names
+    wh.load_feed(spark, w, f, dims, 3)   # supersedes order 2 of the load before
+    later = spark.newSession()
+    got = later.table("published_test.transaction_fact")
+    assert got.columns == schemas.FACT_COLUMNS
+    assert sorted(got.collect(), key=str) == sorted(wh.read_fact(spark, w).collect(), key=str)
+    want = reports.store_quarterly_sales(wh.read_fact(spark, w)).collect()
+    assert sorted(later.table("published_test.store_quarterly_sales").collect(), key=str) == sorted(want, key=str)
+    spark.sql("DROP DATABASE published_test CASCADE")
