@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from martwise import warehouse as wh
+from martwise.functions.calendar import utc_date
 from martwise.plans import analytics, dimensions, fact, history, keys, reports
 from martwise.plans.dimensions import Dimensions
 from martwise.schemas import FACT, FACT_COLUMNS, PURCHASE_FEED
@@ -407,6 +408,25 @@ def publish_report_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.publish_reports(wh.read_fact(spark, warehouse), f"{warehouse}/reports")
 
 
+def fact_compaction(spark: SparkSession, source_dir: str,
+                    cutoff: dt.datetime = dt.datetime(2021, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Load the feed month by month (UTC month of landing), compact the facts of
+    the months before ``cutoff`` and return the fact table."""
+    from pyspark.sql import functions as F
+    warehouse = scratch_dir(spark, "warehouse")
+    customers, products, feed = _raw(spark, source_dir)
+    wh.load_master_data(spark, warehouse, customers, products, MASTER_LOAD)
+    dims = wh.read_dimensions(spark, warehouse).cached()
+    months = [r[0] for r in feed.select(F.trunc(utc_date("landed_at"), "month")).distinct().orderBy(1).collect()]
+    starts = [dt.datetime(m.year, m.month, 1, tzinfo=dt.timezone.utc) for m in months]
+    for load_id, start in enumerate(starts, BACKFILL_LOAD):
+        end = (start + dt.timedelta(days=32)).replace(day=1)
+        landed = feed.where((F.col("landed_at") >= F.lit(start)) & (F.col("landed_at") < F.lit(end)))
+        wh.load_feed(spark, warehouse, landed, dims, load_id, kind="monthly")
+    wh.compact_facts(spark, warehouse, MASTER_LOAD + sum(start < cutoff for start in starts))
+    return wh.read_fact(spark, warehouse)
+
+
 def publish_sql_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the warehouse, publish it for SQL, and list what another session
     finds there by name: columns and rows of each table and view."""

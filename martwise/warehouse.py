@@ -9,6 +9,7 @@ Layout under one warehouse folder:
     rejects/     feed lines that cannot become facts, with a reason, per load_id
     winners/     (order_id, file_name, row_idx) chosen as winner by each load
     superseded/  earlier winners replaced by a line that precedes them
+    fact_compacted/  facts of all loads up to one, in few files; compactions/ lists the finished ones
     load_log/    one row per finished load, written last
 
 Every load has an id and overwrites only its own folders (``load_id=<id>``),
@@ -245,14 +246,58 @@ def read_fact(spark: SparkSession, warehouse: str, load_id: int | None = None) -
     has not been superseded, 22 columns. Filters on year prune partitions.
     ``load_id`` restricts it to the rows one load appended."""
     fact = _committed(_read(spark, warehouse, "fact", FACT_STORAGE), spark, warehouse)
+    gone = _committed(_read(spark, warehouse, "superseded", WINNER_SCHEMA), spark, warehouse)
+    up_to = compacted_up_to(spark, warehouse)
+    if up_to is not None:   # compacted rows have already lost what loads up to there superseded
+        fact = _read_compacted(spark, warehouse, up_to).unionByName(fact.where(F.col("load_id") > up_to))
+        gone = gone.where(F.col("load_id") > up_to)
     if load_id is not None:
         fact = fact.where(F.col("load_id") == load_id)
-    gone = _committed(_read(spark, warehouse, "superseded", WINNER_SCHEMA), spark, warehouse)
     gone = gone.select(F.col("order_id").alias("id"), F.col("file_name").alias("src_file"),
                        F.col("row_idx").alias("src_row"))
     return fact.join(gone, ["id", "src_file", "src_row"], "left_anti").select(*schemas.FACT_COLUMNS)
 
 
+COMPACTION_SCHEMA = StructType([StructField("finished_at", TimestampType(), True),
+                                StructField("load_id", LongType(), False)])
+
+
+def compacted_up_to(spark: SparkSession, warehouse: str) -> int | None:
+    """The newest load whose facts are read from compacted files, if any."""
+    return _read(spark, warehouse, "compactions", COMPACTION_SCHEMA).agg(F.max("load_id")).first()[0]
+
+
+def _read_compacted(spark: SparkSession, warehouse: str, up_to: int) -> DataFrame:
+    schema = StructType([*FACT_STORAGE.fields[:-1], StructField("from_load", LongType(), False)])
+    rows = _read(spark, warehouse, f"fact_compacted/load_id={up_to}", schema)
+    return rows.withColumnRenamed("from_load", "load_id")
+
+
+def compact_facts(spark: SparkSession, warehouse: str, up_to: int) -> bool:
+    """Gather the facts of all loads up to ``up_to`` into a few files per year,
+    without the lines that those loads superseded. Returns whether there was
+    anything to do.
+
+    All loads up to there must be finished, and later ones take greater ids.
+    Readers switch to the new files once they are complete. The files of the
+    single loads stay, unread by reports, so that any load can be run again."""
+    before = compacted_up_to(spark, warehouse)
+    if before is not None and before >= up_to:
+        return False
+    fact = _committed(_read(spark, warehouse, "fact", FACT_STORAGE), spark, warehouse, up_to + 1)
+    gone = _committed(_read(spark, warehouse, "superseded", WINNER_SCHEMA), spark, warehouse, up_to + 1)
+    if before is not None:
+        fact = _read_compacted(spark, warehouse, before).unionByName(fact.where(F.col("load_id") > before))
+        gone = gone.where(F.col("load_id") > before)
+    gone = gone.select(F.col("order_id").alias("id"), F.col("file_name").alias("src_file"),
+                       F.col("row_idx").alias("src_row"))
+    kept = fact.join(gone, ["id", "src_file", "src_row"], "left_anti").withColumnRenamed("load_id", "from_load")
+    _write(kept.hint("rebalance", "year"), warehouse, "fact_compacted", ["year", "load_id"], up_to)
+    done = spark.createDataFrame([(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), up_to)], COMPACTION_SCHEMA)
+    _write(done, warehouse, "compactions", ["load_id"], up_to)
+    return True
+
+
 def read_winners(spark: SparkSession, warehouse: str) -> DataFrame:
     """Winning lines chosen by every logged load (order_id, file_name, row_idx, load_id)."""
     return _committed(_read(spark, warehouse, "winners", WINNER_SCHEMA), spark, warehouse)

@@ -232,3 +232,23 @@ def test_published_views_show_later_loads_to_other_sessions(spark):
     want = reports.store_quarterly_sales(wh.read_fact(spark, w)).collect()
     assert sorted(later.table("published_test.store_quarterly_sales").collect(), key=str) == sorted(want, key=str)
     spark.sql("DROP DATABASE published_test CASCADE")
+
+
+def test_compaction_and_replays_change_no_fact(spark):
+    c, p, f = fixtures.customers(spark), fixtures.products(spark), fixtures.feed(spark)
+    w = tempfile.mkdtemp(prefix="run-compaction-", dir="/tmp")
+    wh.load_master_data(spark, w, c, p, 1)
+    dims = wh.read_dimensions(spark, w)
+    files = sorted((r[0] for r in f.select("file_name").distinct().collect()), reverse=True)
+    expected = sorted(fact_plans.transaction_fact(f, Dimensions.from_masters(c, p)).collect(), key=str)
+
+    def load(n):   # later files land first, so order 2 is superseded by the last load
+        wh.load_feed(spark, w, f.where(F.col("file_name") == files[n]), dims, n + 2)
+
+    for n in range(3):
+        load(n)
+    for up_to, worked in ((3, True), (3, False), (4, True), (3, False)):
+        assert wh.compact_facts(spark, w, up_to) is worked
+        assert sorted(wh.read_fact(spark, w).collect(), key=str) == expected
+        load(up_to - 2)
+        assert sorted(wh.read_fact(spark, w).collect(), key=str) == expected
