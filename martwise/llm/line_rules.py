@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from martwise.llm.frames import map_frames
 from martwise.llm.storage import stored
 
-LINE_TEXTS = 100        # a line in at most so many texts of a host always stays,
-LINE_SHARE = 0.01       # and so does one in at most this share of them
+LINE_SHARE = 0.01       # a line in at most this share of a host's texts stays,
+LINE_TEXTS = 3          # and so does one in at most so many, which may repeat by chance
 LEAST_WORDS = 10
 LOST_SHARE = 0.5        # a document that loses more of its words is depleted
 REPEATED_PERCENT = 20   # most words in repeated windows
