@@ -12,7 +12,6 @@ import re
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,59 +58,79 @@ def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
     return int((np.cumsum(found) > 0).sum())
 
 
-def measure(text: str | None) -> tuple:
-    """n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, and the distinct lines with their words."""
+def line_key(line: bytes) -> int:
+    """The same for lines that differ only in case, white space and numbers."""
+    return key(DIGITS.sub(b"0", b" ".join(line.lower().split())))
+
+
+def without_lines(text: str, gone: set[int]) -> str:
+    """``text`` without the lines whose keys are in ``gone``; blank lines stay."""
+    return b"\n".join(x for x in text.encode().split(b"\n") if not x.strip() or line_key(x) not in gone).decode()
+
+
+def measure(text: str | None) -> tuple[int, ...]:
+    """n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words."""
     text = text or ""
     raw = text.encode()
     words = raw.split()  # at ASCII white space
     lines = [line for line in raw.split(b"\n") if line.strip()]
-    own: dict[int, int] = {}
-    for line in lines:
-        parts = line.lower().split()
-        normal = key(DIGITS.sub(b"0", b" ".join(parts)))
-        own[normal] = own.get(normal, 0) + len(parts)
     return (len(words), len(text) - len(raw) + len(raw.translate(None, SPACE)), len(raw) - len(raw.translate(None, SYMBOLS)),
-            len(lines) - len(set(lines)), repeated_words(words), key(raw), [*own], [*own.values()])
+            len(lines) - len(set(lines)), repeated_words(words))
 
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
+def shared_lines(texts: DataFrame, line_texts: int = LINE_TEXTS, line_share: float = LINE_SHARE) -> DataFrame:
+    """host, content and the keys of the lines to take out, for each different text that has any.
+
+    ``texts`` has the columns host, content (a hash of the text) and text.
+    """
+
+    def keyed(batches):
+        for frame in batches:
+            lines = [list({line_key(x) for x in (t or "").encode().split(b"\n") if x.strip()}) for t in frame["text"]]
+            yield pd.DataFrame({"host": frame["host"], "content": frame["content"], "lines": lines})
+
+    texts = stored(map_frames(texts, keyed, "host string, content long, lines array<long>")
+                   .groupBy("host", "content").agg(F.any_value("lines").alias("lines")), "lines")
+    limits = texts.groupBy("host").agg(F.greatest(F.lit(line_texts), F.count("*") * line_share).alias("limit"))
+    lines = texts.select("host", "content", F.explode("lines").alias("line"))
+    shared = (lines.groupBy("host", "line").count().where(F.col("count") > line_texts)
+              .join(limits, "host").where("count > limit").select("host", "line"))
+    return stored(lines.join(shared, ["host", "line"]).groupBy("host", "content").agg(F.collect_list("line").alias("gone")), "shared")
+
+
 def judged(documents: DataFrame, host: str = "source", line_texts: int = LINE_TEXTS, line_share: float = LINE_SHARE) -> DataFrame:
-    """Measures and verdict of every row: doc_id, the five measures, base_failed, n_shared_words, kept.
+    """Every row's text without its shared lines, with measures and verdict.
 
-    ``host`` names the column of the site a document comes from; null is a host
-    of its own. A null or empty text has no words and fails. Copies of a text
-    count once for its lines, and each row is judged by itself, whatever its doc_id.
+    Returned: doc_id, text, the five measures of the text as it was, base_failed,
+    n_shared_words (words taken out), kept. ``host`` names the column of the site
+    a document comes from; null is a host of its own. A null or empty text has no
+    words and fails. Copies of a text count once for its lines, and each row is
+    judged by itself, whatever its doc_id.
     """
 
-    def measured(batches):
-        row = TaskContext.get().partitionId() << 33
+    def cleaned(batches):
         for frame in batches:
-            out = pd.DataFrame([measure(t) for t in frame["text"]], columns=[*MEASURES, "content", "lines", "line_words"])
-            yield out.assign(doc_id=frame["doc_id"], host=frame["host"], row=np.arange(row, row + len(out)))
-            row += len(out)
+            out = pd.DataFrame([measure(t) for t in frame["text"]], columns=MEASURES)
+            texts = [t if gone is None else without_lines(t, set(gone.tolist())) for t, gone in zip(frame["text"], frame["gone"])]
+            left = [n if gone is None else len(t.encode().split()) for n, t, gone in zip(out["n_words"], texts, frame["gone"])]
+            yield out.assign(doc_id=frame["doc_id"], text=texts, n_shared_words=out["n_words"] - left)
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    rows = stored(map_frames(
-        documents.select("doc_id", "text", F.col(host).cast("string").alias("host")), measured, f"row long, doc_id {kind}, host string, content long, lines array<long>, line_words array<int>, "
-                  + ", ".join(f"{m} long" for m in MEASURES)), "lines")
-
-    texts = rows.withColumn("host", F.coalesce("host", F.lit(""))).groupBy("host", "content").agg(F.any_value("lines").alias("lines"))
-    limits = texts.groupBy("host").agg(F.greatest(F.lit(line_texts), F.count("*") * line_share).alias("limit"))
-    shared = (texts.select("host", F.explode("lines").alias("line")).groupBy("host", "line").count()
-              .where(F.col("count") > line_texts).join(limits, "host").where("count > limit").select("host", "line"))
-    lost = (rows.select("row", F.coalesce("host", F.lit("")).alias("host"), F.explode(F.arrays_zip("lines", "line_words")).alias("x"))
-            .select("row", "host", F.col("x.lines").alias("line"), F.col("x.line_words").alias("words"))
-            .join(shared, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("lost")))
+    texts = documents.select("doc_id", "text", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
+                             F.xxhash64("text").alias("content"))
+    gone = shared_lines(texts.select("host", "content", "text"), line_texts, line_share)
+    rows = map_frames(texts.join(gone, ["host", "content"], "left").select("doc_id", "text", "gone"), cleaned,
+                      f"doc_id {kind}, text string, n_shared_words long, " + ", ".join(f"{m} long" for m in MEASURES))
 
-    n, gone = F.col("n_words"), F.coalesce("lost", F.lit(0))
+    n, lost = F.col("n_words"), F.col("n_shared_words")
     failed = (n < LEAST_WORDS) | (100 * F.col("n_repeat_words") > REPEATED_PERCENT * n)
-    depleted = (gone > LOST_SHARE * n) | ((gone > 0) & (n - gone < LEAST_WORDS))
-    return rows.join(lost, "row", "left").select(
-        "doc_id", *MEASURES, failed.alias("base_failed"), gone.alias("n_shared_words"), (~failed & ~depleted).alias("kept"))
+    depleted = (lost > LOST_SHARE * n) | ((lost > 0) & (n - lost < LEAST_WORDS))
+    return rows.select("doc_id", "text", *MEASURES, failed.alias("base_failed"), "n_shared_words", (~failed & ~depleted).alias("kept"))
 
 
 def document_line_rules(spark, folder: str) -> DataFrame:
     """Verdict of the quality rules on every document; hosts are the documents' sources."""
-    return judged(spark.read.parquet(f"{folder}/documents.parquet"))
+    return judged(spark.read.parquet(f"{folder}/documents.parquet")).drop("text")
