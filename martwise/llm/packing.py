@@ -12,13 +12,13 @@ Sequences of one length are dealt into step groups of equal numbers of tokens.
 
 from __future__ import annotations
 
-import zlib
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martwise.llm.frames import map_frames
 from martwise.llm.pieces import PieceEncoder, tokenizer_file
@@ -83,7 +83,7 @@ class Packer:
             yield window, self._fill(window, [])
 
 
-SCHEMA = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
+SCHEMA = ("start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, "
           "sequence_length long, step_group long")
 
 
@@ -95,8 +95,10 @@ def packed(documents: DataFrame, tokenizer: str, context: int = CONTEXT, smalles
     ``end_id`` follows each document, so a null or empty text has one token.
     Each input partition is packed by itself, with nothing shuffled. Returned
     per piece: doc_id, start (ids of the document before it), length,
-    ids_crc32, doc_tokens, and its place: sequence_id, offset, sequence_length,
-    step_group. Rows with equal or null doc_ids are packed as documents of their own.
+    ids_crc32, doc_tokens, its place: sequence_id, offset, sequence_length,
+    step_group, and its ids as little-endian unsigned 32-bit integers. A
+    sequence is the ids of its pieces in order of offset. Rows with equal or
+    null doc_ids are packed as documents of their own.
     """
     end = end_id.to_bytes(4, "little")
 
@@ -117,7 +119,7 @@ def packed(documents: DataFrame, tokenizer: str, context: int = CONTEXT, smalles
                 offset = 0
                 for document, start, length in pieces:
                     doc = held[document]
-                    yield (doc[0], start, length, zlib.crc32(memoryview(doc[1])[4 * start:4 * (start + length)]),
+                    yield (doc[0], start, length, bytes(memoryview(doc[1])[4 * start:4 * (start + length)]),
                            len(doc[1]) // 4, base + sequence, offset, window, base + group)
                     offset += length
                     doc[2] -= length
@@ -139,9 +141,11 @@ def packed(documents: DataFrame, tokenizer: str, context: int = CONTEXT, smalles
         yield pd.DataFrame(list(rows(packer.finish())), columns=names)
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return map_frames(documents.select("doc_id", "text"), pack_partition, f"doc_id {kind}, {SCHEMA}")
+    pieces = map_frames(documents.select("doc_id", "text"), pack_partition, f"doc_id {kind}, {SCHEMA}")
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset",
+                         "sequence_length", "step_group", "ids")
 
 
 def packed_documents(spark, folder: str) -> DataFrame:
     """All documents packed into sequences of at most 2048 tokens."""
-    return packed(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer_file("word_bpe_49k.json"))
+    return packed(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer_file("word_bpe_49k.json")).drop("ids")
