@@ -77,10 +77,11 @@ def shuffled_shards(table: DataFrame, shards: int = 16, seed: int = 0, block_row
 
 
 def document_shards(spark, folder: str) -> DataFrame:
-    """All documents in 16 shuffled shards whose row counts differ by one at most."""
+    """All documents in 16 shuffled shards whose row counts differ by one at most.
+
+    Whole documents are shuffled; size and checksum are those of the texts in the shards.
+    """
     text = F.coalesce("text", F.lit("")).cast("binary")
-    documents = spark.read.parquet(f"{folder}/documents.parquet").select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    return shuffled_shards(documents).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long"),
-        F.lit(None).cast("int").alias("grown_shard"))
+    return shuffled_shards(spark.read.parquet(f"{folder}/documents.parquet")).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"))
