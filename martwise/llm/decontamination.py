@@ -52,6 +52,8 @@ def contaminated(documents: DataFrame, items: DataFrame, containment: float = CO
     Also returned: n_shingles of the item and n_found of them. Items without
     words match nothing; rows with a null doc_id or item_id are left out; rows
     that share an item_id are one item, rows that share a doc_id one document.
+    An item of fewer than ``words`` words is found only in documents that consist
+    of exactly these words, not inside longer ones.
     """
     known = item_shingles(items.where("item_id IS NOT NULL"), containment, words)
     texts = documents.select(F.col("doc_id"), F.col("text")).where("doc_id IS NOT NULL")
