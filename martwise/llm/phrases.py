@@ -26,6 +26,7 @@ WORDS = 4
 LEAST = 30           # occurrences of a phrase
 CONTAINED = 80       # percent of a phrase's occurrences that lie in one longer phrase
 TOP = 2000
+SHARES = 64          # parts of a lang that are ranked apart at first
 SLICE_CHARS = 8_000_000
 
 # Capital letters become small ones, tabs spaces, and what ends a piece a line break.
@@ -147,7 +148,11 @@ def collocations(documents: DataFrame, least: int = LEAST, contained: int = CONT
     exact = [F.col(c).cast("decimal(20,0)") for c in ("longer", "a")]
     held = F.col("longer").isNotNull() & (100 * exact[0] >= contained * exact[1])
     kept = scored.join(inner, ["lang", "phrase"], "left").where(~held).select("lang", "phrase", "a", "best.*")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
+    # The best of each share come first, so that the last ranking sees few phrases however many a lang has.
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    kept = kept.withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(SHARES)))
+    kept = kept.withColumn("rank", F.row_number().over(Window.partitionBy("lang", "share").orderBy(*order))).where(F.col("rank") <= top)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
     totals = counts.where("size = 0").select("lang", F.col("f").alias("n"))
     return (kept.withColumn("rank", rank.cast("long")).where(F.col("rank") <= top).join(totals, "lang")
             .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
