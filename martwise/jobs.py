@@ -362,16 +362,13 @@ def master_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def replay_safe_fact_append(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the feed in daily landing batches (UTC day of landing), every batch
-    run twice as a replay would, and return the fact table afterwards."""
-    from pyspark.sql import functions as F
+    """Load the feed in daily landing batches (UTC day of landing), each a load of
+    its own that runs twice as a replay would, and return the fact table afterwards."""
     warehouse = scratch_dir(spark, "warehouse")
     customers, products, feed = _raw(spark, source_dir)
     wh.load_master_data(spark, warehouse, customers, products, MASTER_LOAD)
-    dims = wh.read_dimensions(spark, warehouse)
-    day = F.floor(F.unix_seconds("landed_at") / 86400)   # UTC landing day number
     for _ in range(2):
-        wh.load_feed_batches(spark, warehouse, feed, dims, day, BACKFILL_LOAD, kind="daily")
+        wh.load_feed_batches(spark, warehouse, feed, utc_date("landed_at"), kind="daily")
     return wh.read_fact(spark, warehouse)
 
 
@@ -416,26 +413,53 @@ def fact_compaction(spark: SparkSession, source_dir: str,
     warehouse = scratch_dir(spark, "warehouse")
     customers, products, feed = _raw(spark, source_dir)
     wh.load_master_data(spark, warehouse, customers, products, MASTER_LOAD)
-    dims = wh.read_dimensions(spark, warehouse).cached()
-    months = [r[0] for r in feed.select(F.trunc(utc_date("landed_at"), "month")).distinct().orderBy(1).collect()]
-    starts = [dt.datetime(m.year, m.month, 1, tzinfo=dt.timezone.utc) for m in months]
-    for load_id, start in enumerate(starts, BACKFILL_LOAD):
-        end = (start + dt.timedelta(days=32)).replace(day=1)
-        landed = feed.where((F.col("landed_at") >= F.lit(start)) & (F.col("landed_at") < F.lit(end)))
-        wh.load_feed(spark, warehouse, landed, dims, load_id, kind="monthly")
-    wh.compact_facts(spark, warehouse, MASTER_LOAD + sum(start < cutoff for start in starts))
+    month = F.date_format(utc_date("landed_at"), "yyyy-MM")
+    loads = wh.load_feed_batches(spark, warehouse, feed, month, kind="monthly")
+    old = loads.where(F.col("batch") < f"{cutoff:%Y-%m}").agg(F.max("load_id")).first()[0]
+    if old is not None:
+        wh.compact_facts(spark, warehouse, old)
     return wh.read_fact(spark, warehouse)
 
 
+def fact_as_published(spark: SparkSession, source_dir: str,
+                      moment: dt.datetime = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Load what had arrived by ``moment``, then everything since, and read the
+    fact table as it stood in between, to reproduce a report of that day."""
+    from pyspark.sql import functions as F
+    warehouse = scratch_dir(spark, "warehouse")
+    customers, products, feed = _raw(spark, source_dir)
+    arrived = F.lit(moment).cast("timestamp")
+    wh.load_master_data(spark, warehouse, customers.where(F.col("received_at") < arrived),
+                        products.where(F.col("received_at") < arrived))
+    wh.load_feed(spark, warehouse, feed.where(F.col("landed_at") < arrived))
+    published = wh.logged_loads(spark, warehouse).agg(F.max("load_id")).first()[0]
+    wh.load_master_data(spark, warehouse, customers, products)
+    wh.load_feed(spark, warehouse, feed.where(F.col("landed_at") >= arrived))
+    return wh.read_fact(spark, warehouse, as_of=published)
+
+
+def warehouse_rebuild(spark: SparkSession, source_dir: str,
+                      cutoff: dt.datetime = dt.datetime(2018, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Reset a warehouse that holds only what arrived from ``cutoff`` on, load it
+    anew from everything, and return the fact table that its location now shows."""
+    from pyspark.sql import functions as F
+    location = scratch_dir(spark, "warehouse")
+    customers, products, feed = _raw(spark, source_dir)
+    since = F.lit(cutoff).cast("timestamp")
+    old = wh.open_warehouse(spark, location)
+    wh.load_master_data(spark, old, customers.where(F.col("received_at") >= since), products.where(F.col("received_at") >= since))
+    wh.load_feed(spark, old, feed.where(F.col("landed_at") >= since))
+    built_warehouse(spark, source_dir, wh.reset_warehouse(spark, location))
+    return wh.read_fact(spark, wh.open_warehouse(spark, location))
+
+
 def publish_sql_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the warehouse, publish it for SQL, and list what another session
+    """Build a warehouse and list what a session that knows only its location
     finds there by name: columns and rows of each table and view."""
-    warehouse = built_warehouse(spark, source_dir)
-    database = warehouse.rsplit("/", 1)[-1].replace("-", "_")
-    names = wh.publish_sql(spark, warehouse, database)
+    location = scratch_dir(spark, "warehouse")
+    built_warehouse(spark, source_dir, wh.open_warehouse(spark, location))
     later = spark.newSession()
-    found = [(name, len(later.table(f"{database}.{name}").columns), later.table(f"{database}.{name}").count())
-             for name in names]
+    found = [(name, len(later.table(name).columns), later.table(name).count()) for name in wh.attach_sql(later, location)]
     return spark.createDataFrame(found, "name string, column_count bigint, row_count bigint")
 
 

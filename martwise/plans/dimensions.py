@@ -148,13 +148,15 @@ def dim_supplier(raw: DataFrame) -> DataFrame:
 @dataclass
 class Dimensions:
     """The four dimensions, built lazily from the two master inputs.
-    ``rows`` holds measured row counts once known (see ``cached``)."""
+    ``rows`` holds measured row counts once known (see ``cached``), ``as_of`` the
+    newest load whose rows they hold if they come from a warehouse."""
 
     customer: DataFrame
     product: DataFrame
     store: DataFrame
     supplier: DataFrame
     rows: dict | None = None
+    as_of: int | None = None
 
     @classmethod
     def from_masters(cls, customers: DataFrame, products: DataFrame) -> "Dimensions":
@@ -166,7 +168,7 @@ class Dimensions:
         jobs that match many batches against unchanged dimensions. Lost blocks
         are rebuilt from their lineage."""
         from pyspark import StorageLevel
-        kept = Dimensions(*[d.persist(StorageLevel.MEMORY_AND_DISK) for _, d in self.items()])
+        kept = Dimensions(*[d.persist(StorageLevel.MEMORY_AND_DISK) for _, d in self.items()], as_of=self.as_of)
         kept.rows = {name: d.count() for name, d in kept.items()}
         return kept
 

@@ -5,35 +5,41 @@ Layout under one warehouse folder:
     customer/ product/ store/ supplier/   dimensions with valid_from, valid_to,
                                           is_current, partitioned by load_id
     fact/        the 22 fact columns + src_file, src_row, partitioned by load_id, then year
-    pending/     snapshot of winners waiting for dimension data, per load_id
+    pending/     orders that began to wait for dimension data in each load
+    released/    orders that a later load turned into facts, or found to wait for something else
     rejects/     feed lines that cannot become facts, with a reason, per load_id
     winners/     (order_id, file_name, row_idx) chosen as winner by each load
     superseded/  earlier winners replaced by a line that precedes them
     fact_compacted/  facts of all loads up to one, in few files; compactions/ lists the finished ones
-    load_log/    one row per finished load, written last
-
-Every load has an id and overwrites only its own folders (``load_id=<id>``),
-from inputs fixed by the load id: the committed state of earlier
-loads plus the load's own lines. Running a load again, after a failure or on
-purpose, rewrites the same partitions with the same rows. Readers see only
+    load_ids/    a marker for each load id that a job has taken
+    load_log/    one row per finished load, written last, with the dimension state that it used
+
+Every load has an id of its own, greater than those of all loads that finished
+before it, and overwrites only its own folders (``load_id=<id>``). Its inputs are
+fixed: its lines, the facts and winners of earlier loads, and the dimension
+rows noted in the load log. Running a finished load again rewrites the same
+partitions with the same rows, whatever was loaded since. Readers see only
 loads recorded in the load log, so a half-written load is invisible.
 
-Plain Parquet offers neither transactions nor MERGE; the load log and
-per-load partitions give idempotence, not atomicity for concurrent readers of
-a load that is being replayed.
+Loads run one after another, whoever starts them. A load that finds at its end
+that another one has finished meanwhile is refused and can simply be run again.
+Plain Parquet offers neither transactions nor MERGE; a reader that looks at a
+load while it is being replayed may see part of it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from martwise import schemas
+from martwise import markers, schemas
 from martwise.functions.calendar import calendar_columns
 from martwise.operators.dedup import LINE_ORDER, first_per_key
 from martwise.plans.dimensions import Dimensions, stamp_validity
@@ -46,7 +52,10 @@ LOAD_LOG_SCHEMA = StructType([
     StructField("load_id", LongType(), False),
     StructField("kind", StringType(), True),
     StructField("finished_at", TimestampType(), True),
-] + [StructField(name, LongType(), True) for name in STAGE_COUNTS] + [StructField("source", StringType(), True)])
+] + [StructField(name, LongType(), True) for name in STAGE_COUNTS] + [
+    StructField("source", StringType(), True),
+    StructField("saw", LongType(), True),      # newest load whose dimension rows it used
+    StructField("tried", LongType(), True)])   # the same of the load before it: what waiting orders had been tried with
 WINNER_SCHEMA = StructType([
     StructField("order_id", LongType(), False),
     StructField("file_name", StringType(), False),
@@ -81,7 +90,32 @@ def create_warehouse(spark: SparkSession, warehouse: str) -> None:
     data is never erased."""
     log = _path(warehouse, "load_log")
     if not _exists(spark, log):
-        spark.createDataFrame([], LOAD_LOG_SCHEMA).write.mode("append").parquet(log)
+        spark.createDataFrame([], LOAD_LOG_SCHEMA).write.mode("append").parquet(f"{log}/commit=0")
+
+
+def open_warehouse(spark: SparkSession, location: str) -> str:
+    """Folder of the warehouse that stands at ``location``, created if there is
+    none. It is the one that the last reset began."""
+    numbers = [int(n) for n in markers.names(spark, _path(location, "generations"))]
+    return _generation(spark, location, max(numbers, default=1))
+
+
+def reset_warehouse(spark: SparkSession, location: str) -> str:
+    """Begin the warehouse at ``location`` anew and return its empty folder.
+
+    Whoever opens the location from now on finds nothing of the old warehouse: no
+    table, load record or reserved id, and no position of a stream whose
+    checkpoint lies in the warehouse's folder. Old files are left to the
+    storage's own clean-up; this library deletes none."""
+    numbers = [int(n) for n in markers.names(spark, _path(location, "generations"))]
+    return _generation(spark, location, max(numbers, default=0) + 1)
+
+
+def _generation(spark: SparkSession, location: str, number: int) -> str:
+    markers.create(spark, f"{_path(location, 'generations')}/{number}")
+    folder = _path(location, f"generation-{number}")
+    create_warehouse(spark, folder)
+    return folder
 
 
 def _write(df: DataFrame, warehouse: str, table: str, partition_by: list[str], load_id: int) -> None:
@@ -114,19 +148,83 @@ def _write_all(writes: list[tuple], concurrent: bool = False) -> None:
             future.result()
 
 
-def _log_load(spark: SparkSession, warehouse: str, load_id: int, kind: str,
-              counts: dict[str, int] | None = None, source: str | None = None) -> None:
-    """Record a finished load, with its stage counts when it loaded feed lines
-    and the delivery it came from when it merged one."""
+@dataclass
+class Load:
+    """A load that is about to run: its id, and what fixes its inputs."""
+
+    load_id: int
+    kind: str
+    source: str | None
+    finished: bool          # it has run before, so this is a replay
+    saw: int | None
+    tried: int | None
+    log_rows: int           # finished loads when it began
+
+
+def _take_ids(spark: SparkSession, warehouse: str, first: int, count: int, owner: str) -> int:
+    """Take ``count`` successive load ids from ``first`` on that no job has taken; returns the first."""
+    while not markers.create(spark, f"{_path(warehouse, 'load_ids')}/{first}", f"{count} {owner}"):
+        taken = markers.read(spark, f"{_path(warehouse, 'load_ids')}/{first}")
+        first += int(taken.split(" ")[0] or 1)
+    return first
+
+
+def begin_load(spark: SparkSession, warehouse: str, kind: str, source: str | None = None,
+               load_id: int | None = None, saw: int | None = None) -> Load:
+    """The load that ``kind`` and ``source`` name, if it has finished; otherwise a new one.
+
+    Without ``load_id`` a new load takes the next free id. An id can be named for a
+    new load as well; one that another job holds is refused. An unfinished load
+    that runs again under a new id leaves files behind that nobody reads."""
+    create_warehouse(spark, warehouse)
+    owner = f"{kind} {source or ''}"
+    named = F.col("load_id") == load_id if load_id is not None else (F.col("kind") == kind) & (F.col("source") == source)
+    log = _read(spark, warehouse, "load_log", LOAD_LOG_SCHEMA).agg(
+        F.max("load_id").alias("newest"), F.count(F.lit(1)).alias("rows"),
+        F.max(F.when(named, F.struct("load_id", "finished_at", "kind", "source", "saw", "tried"))).alias("own"),
+        F.max(F.when(F.col("kind") != "master", F.struct("load_id", "saw"))).alias("feed")).first()
+    own, newest = log["own"], log["newest"] or 0
+    if own is not None:
+        if f"{own['kind']} {own['source'] or ''}" != owner:
+            raise ValueError(f"load {load_id} belongs to another job: {own['kind']} {own['source'] or ''}")
+        return Load(own["load_id"], kind, source, True, own["saw"], own["tried"], log["rows"])
+    if load_id is None:
+        load_id = _take_ids(spark, warehouse, newest + 1, 1, owner)
+    elif load_id <= newest:
+        raise ValueError(f"load {load_id} would precede load {newest}, which has finished")
+    elif not markers.create(spark, f"{_path(warehouse, 'load_ids')}/{load_id}", f"1 {owner}"):
+        held = markers.read(spark, f"{_path(warehouse, 'load_ids')}/{load_id}").partition(" ")[2]
+        if held != owner:
+            raise ValueError(f"load {load_id} belongs to another job: {held}")
+    return Load(load_id, kind, source, False, saw, log["feed"]["saw"] if log["feed"] else None, log["rows"])
+
+
+def _write_log(spark: SparkSession, warehouse: str, rows: DataFrame, name: str, log_rows: int | None) -> None:
+    """Record finished loads as the log's part ``name``. ``log_rows`` is how many
+    there were when they began, unless they had finished before."""
+    if log_rows is not None and _read(spark, warehouse, "load_log", LOAD_LOG_SCHEMA).count() != log_rows:
+        raise RuntimeError("another load has finished meanwhile; run this one again")
+    rows.coalesce(1).write.mode("overwrite").parquet(f"{_path(warehouse, 'load_log')}/commit={name}")
+
+
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+def _log_load(spark: SparkSession, warehouse: str, load: Load, counts: dict[str, int] | None = None) -> None:
+    """Record a finished load, with its stage counts when it loaded feed lines."""
     counts = counts or {}
-    row = spark.createDataFrame([(load_id, kind, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-                                  *[counts.get(name) for name in STAGE_COUNTS], source)], LOAD_LOG_SCHEMA)
-    _write(row, warehouse, "load_log", ["load_id"], load_id)
+    row = spark.createDataFrame([(load.load_id, load.kind, _now(), *[counts.get(name) for name in STAGE_COUNTS],
+                                  load.source, load.saw, load.tried)], LOAD_LOG_SCHEMA)
+    _write_log(spark, warehouse, row, str(load.load_id), None if load.finished else load.log_rows)
 
 
 def load_log(spark: SparkSession, warehouse: str) -> DataFrame:
     """Finished loads with their kind, finish time and stage counts."""
-    return _read(spark, warehouse, "load_log", LOAD_LOG_SCHEMA)
+    log = _read(spark, warehouse, "load_log", LOAD_LOG_SCHEMA)
+    values = [c for c in LOAD_LOG_SCHEMA.fieldNames() if c != "load_id"]
+    last = log.groupBy("load_id").agg(F.max_by(F.struct(*values), "finished_at").alias("last"))   # of replays
+    return last.select("load_id", "last.*")
 
 
 def logged_loads(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -159,19 +257,22 @@ def read_dimension(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     return _committed(df, spark, warehouse).drop("load_id")
 
 
-def read_dimensions(spark: SparkSession, warehouse: str, include_load: int | None = None) -> Dimensions:
+def read_dimensions(spark: SparkSession, warehouse: str, include_load: int | None = None,
+                    as_of: int | None = None) -> Dimensions:
     """The four loaded dimensions, reduced to their warehouse columns.
     ``include_load`` also shows the rows of a load still in progress (the load
-    that is about to use them)."""
+    that is about to use them); ``as_of`` hides those of later loads."""
+    if as_of is None:
+        as_of = include_load or logged_loads(spark, warehouse).agg(F.max("load_id")).first()[0] or 0
     cols = {n: [f.name for f in DIM_SCHEMAS[n].fields] for n in DIMENSION_TABLES}
     out = []
     for n in DIMENSION_TABLES:
         stored = _read(spark, warehouse, n, _dim_storage_schema(n))
-        visible = _committed(stored, spark, warehouse)
+        visible = _committed(stored, spark, warehouse, as_of + 1 if include_load is None else include_load)
         if include_load is not None:
             visible = visible.unionByName(stored.where(F.col("load_id") == include_load))
         out.append(visible.select(*cols[n]))
-    return Dimensions(*out)
+    return Dimensions(*out, as_of=as_of)
 
 
 def append_new_keys(spark: SparkSession, warehouse: str, name: str, rows: DataFrame, load_id: int,
@@ -188,7 +289,7 @@ def append_new_keys(spark: SparkSession, warehouse: str, name: str, rows: DataFr
 
 
 def load_master_data(spark: SparkSession, warehouse: str, customers: DataFrame, products: DataFrame,
-                     load_id: int, loaded_at: dt.datetime | None = None) -> DataFrame:
+                     load_id: int | None = None, loaded_at: dt.datetime | None = None) -> DataFrame:
     """Load the four dimensions from raw master rows, appending only keys not
     loaded yet, store the lines that a dimension refuses, then log the load.
     A second run writes nothing, under a new load id as under a finished one,
@@ -196,17 +297,18 @@ def load_master_data(spark: SparkSession, warehouse: str, customers: DataFrame,
     Returns one row per dimension: rows written and rejected source lines."""
     from martwise.plans.dimensions import master_rejects
 
-    create_warehouse(spark, warehouse)
+    load = begin_load(spark, warehouse, "master", load_id=load_id)
+    load_id = load.load_id
     refused = master_rejects(customers, products)
     written = dict.fromkeys(DIMENSION_TABLES, 0)
-    if logged_loads(spark, warehouse).where(F.col("load_id") == load_id).isEmpty():
+    if not load.finished:
         built = Dimensions.from_masters(customers, products)
         written = {name: append_new_keys(spark, warehouse, name, df, load_id, loaded_at)
                    for name, df in built.items()}
         known = _committed(_read(spark, warehouse, "master_rejects", MASTER_REJECT_STORAGE), spark, warehouse, load_id)
         line = ["dimension", *LINE_ORDER]
         _write(refused.join(known.select(*line), line, "left_anti"), warehouse, "master_rejects", ["load_id"], load_id)
-        _log_load(spark, warehouse, load_id, "master")
+        _log_load(spark, warehouse, load)
     rejected = {r["dimension"]: r["count"] for r in refused.groupBy("dimension").count().collect()}
     rows = [(n, written[n], rejected.get(n, 0)) for n in DIMENSION_TABLES]
     return spark.createDataFrame(rows, "dimension string, rows_written bigint, rejected_lines bigint")
@@ -241,14 +343,16 @@ REJECT_STORAGE = StructType([
     StructField("reason", StringType(), True), StructField("load_id", LongType(), False)])
 
 
-def read_fact(spark: SparkSession, warehouse: str, load_id: int | None = None) -> DataFrame:
+def read_fact(spark: SparkSession, warehouse: str, load_id: int | None = None, as_of: int | None = None) -> DataFrame:
     """The fact table as readers see it: rows of logged loads whose winning line
     has not been superseded, 22 columns. Filters on year prune partitions.
-    ``load_id`` restricts it to the rows one load appended."""
-    fact = _committed(_read(spark, warehouse, "fact", FACT_STORAGE), spark, warehouse)
-    gone = _committed(_read(spark, warehouse, "superseded", WINNER_SCHEMA), spark, warehouse)
+    ``load_id`` restricts it to the rows one load appended; ``as_of`` shows it as
+    it stood once that load had finished."""
+    before = None if as_of is None else as_of + 1
+    fact = _committed(_read(spark, warehouse, "fact", FACT_STORAGE), spark, warehouse, before)
+    gone = _committed(_read(spark, warehouse, "superseded", WINNER_SCHEMA), spark, warehouse, before)
     up_to = compacted_up_to(spark, warehouse)
-    if up_to is not None:   # compacted rows have already lost what loads up to there superseded
+    if up_to is not None and (as_of is None or up_to <= as_of):   # compacted rows have already lost what loads up to there superseded
         fact = _read_compacted(spark, warehouse, up_to).unionByName(fact.where(F.col("load_id") > up_to))
         gone = gone.where(F.col("load_id") > up_to)
     if load_id is not None:
@@ -305,7 +409,7 @@ def read_winners(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def read_pending(spark: SparkSession, warehouse: str) -> DataFrame:
     """Winners waiting for dimension data, as of the last logged load."""
-    return _latest_pending(spark, warehouse, None).drop("load_id")
+    return _waiting(spark, warehouse).drop("load_id")
 
 
 def read_rejects(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -316,20 +420,6 @@ def read_rejects(spark: SparkSession, warehouse: str) -> DataFrame:
     return first_per_key(rejects, list(LINE_ORDER), ["load_id"], cols).drop("load_id")
 
 
-def _latest_pending(spark: SparkSession, warehouse: str, before: int | None) -> DataFrame:
-    """The pending snapshot of the newest logged feed load (before ``before``).
-    Every feed load writes a snapshot, possibly empty, so the newest feed load
-    decides even when its snapshot has no rows. Only that load's folder is listed."""
-    log = _read(spark, warehouse, "load_log", LOAD_LOG_SCHEMA).where(F.col("kind") != "master")
-    if before is not None:
-        log = log.where(F.col("load_id") < before)
-    newest = log.agg(F.max("load_id")).first()[0]
-    if newest is None:
-        return spark.createDataFrame([], PENDING_STORAGE)
-    return _read(spark, warehouse, f"pending/load_id={newest}", PENDING_STORAGE).withColumn(
-        "load_id", F.lit(newest).cast("long"))
-
-
 def reject_rows(lines: DataFrame, load_id: int) -> DataFrame:
     """Rejected lines of a load (typed lines with a ``reason``), one row per line."""
     return (lines.where(F.col("reason").isNotNull()).dropDuplicates(list(LINE_ORDER))
@@ -338,17 +428,77 @@ def reject_rows(lines: DataFrame, load_id: int) -> DataFrame:
                     "reason", F.lit(load_id).cast("long").alias("load_id")))
 
 
-def load_feed(spark: SparkSession, warehouse: str, raw_lines: DataFrame, dims: Dimensions,
-              load_id: int, kind: str = "feed", aggregates: tuple = ()) -> dict[str, int]:
-    """Load one batch of raw feed lines under ``load_id``; safe to run again.
+RELEASED_STORAGE = WINNER_SCHEMA   # an order's line, and the load that ended its waiting
+
+
+def _waiting(spark: SparkSession, warehouse: str, before: int | None = None) -> DataFrame:
+    """Orders that wait for dimension data, as the loads before ``before`` leave them."""
+    def rows(table: str, schema: StructType) -> DataFrame:
+        return _committed(_read(spark, warehouse, table, schema), spark, warehouse, before)
+
+    over = rows("superseded", WINNER_SCHEMA).unionByName(rows("released", RELEASED_STORAGE)).select(
+        F.col("order_id").alias("_id"), F.col("file_name").alias("_file"), F.col("row_idx").alias("_row"),
+        F.col("load_id").alias("_load"))
+    pending = rows("pending", PENDING_STORAGE)
+    return pending.join(over, (F.col("id") == F.col("_id")) & (F.col("file_name") == F.col("_file"))
+                        & (F.col("row_idx") == F.col("_row")) & (F.col("load_id") < F.col("_load")), "left_anti")
+
 
-    The load's lines are typed and checked; invalid lines go to ``rejects``.
-    Per order id the first valid line in (file name, line index) order is the
-    winner, compared with winners of earlier loads (read from the ``winners``
-    table): a line that precedes an earlier winner supersedes it, any other
-    line is a duplicate. The rest is ``commit_feed_load``. Returns per-stage counts.
+def _releasable(spark: SparkSession, warehouse: str, waiting: DataFrame, tried: int | None, saw: int) -> DataFrame:
+    """Waiting orders whose missing customer or product came after load ``tried``,
+    and the few that miss a store or supplier."""
+    def arrived(name: str) -> DataFrame:
+        ids = _read(spark, warehouse, name, _dim_storage_schema(name))
+        return ids.where(F.col("load_id").between((tried or 0) + 1, saw)).select(F.col("id").alias("_id"))
+
+    customers = waiting.where("missing = 'customer'").join(arrived("customer"), F.col("customer_id") == F.col("_id"), "left_semi")
+    products = waiting.where("missing = 'product'").join(
+        arrived("product"), F.col("product_key").cast("string") == F.col("_id"), "left_semi")
+    return customers.unionByName(products).unionByName(waiting.where("missing IN ('store', 'supplier')"))
+
+
+def _stored_facts(matched: DataFrame) -> DataFrame:
+    """Matched winners as they are stored; ``load_id`` is a column of theirs."""
+    cal = calendar_columns("order_date")
+    return matched.where(F.col("missing").isNull()).select(
+        F.col("order_id").alias("id"), "customer_id", "product_id", "store_id", "supplier_id",
+        F.col("order_date").alias("date"), "quantity", "gender", "age", "occupation", "city_category",
+        "stay_in_current_city_years", "marital_status", "product_category", "price",
+        *[cal[c].alias(c) for c in ("day", "month", "quarter", "year", "is_weekend")],
+        "supp_name", "store_name", F.col("file_name").alias("src_file"), F.col("row_idx").alias("src_row"), "load_id")
+
+
+def _stored_pending(matched: DataFrame) -> DataFrame:
+    return matched.where(F.col("missing").isNotNull()).select(
+        F.col("order_id").alias("id"), *LINE_ORDER, "customer_id", "product_key", "quantity", "order_date",
+        "landed_at", "missing", "load_id")
+
+
+def load_feed(spark: SparkSession, warehouse: str, raw_lines: DataFrame, dims: Dimensions | None = None,
+              load_id: int | None = None, kind: str = "feed", aggregates: tuple = (),
+              source: str | None = None) -> dict[str, int]:
+    """Load one batch of raw feed lines; returns per-stage counts.
+
+    The lines are typed and checked; invalid ones go to ``rejects``. Per order id
+    the first valid line in (file name, line index) order is the winner, compared
+    with the winners of earlier loads: a line that precedes an earlier winner
+    supersedes it, any other line is a duplicate. Winners are matched to ``dims``
+    (by default the warehouse's own): matches become facts, the rest waits. If
+    dimension rows have arrived since the load before, the waiting orders that
+    miss them are tried again. ``aggregates`` (``RunningAggregate``) get the
+    load's partial sums.
+
+    ``kind`` and ``source`` name the batch. A batch that has finished is loaded
+    again with the inputs it had, dimensions included, and changes nothing.
     """
-    create_warehouse(spark, warehouse)
+    load = begin_load(spark, warehouse, kind, source, load_id, dims.as_of if dims else None)
+    if load.saw is None and not load.finished and dims is None:
+        dims = read_dimensions(spark, warehouse)
+        load.saw = dims.as_of
+    elif load.saw is not None and (dims is None or dims.as_of != load.saw):
+        dims = read_dimensions(spark, warehouse, as_of=load.saw)
+    load_id, lid = load.load_id, F.lit(load.load_id).cast("long")
+
     # Exact copies of a line are harmless to the winner choice, so the batch is
     # not de-duplicated as a whole; only the (few) rejected lines are.
     lines = feed_lines(raw_lines, distinct=False).withColumn("reason", feed_reject_reason())
@@ -364,46 +514,22 @@ def load_feed(spark: SparkSession, warehouse: str, raw_lines: DataFrame, dims: D
                    .persist(StorageLevel.MEMORY_AND_DISK))
     superseded = (new_winners.where(F.col("_prior").isNotNull())
                   .select("order_id", F.col("_prior.file_name").alias("file_name"),
-                          F.col("_prior.row_idx").alias("row_idx")))
-    counts = commit_feed_load(spark, warehouse, dims, load_id, reject_rows(lines, load_id),
-                              new_winners, superseded, kind, aggregates)
-    new_winners.unpersist()
-    return counts
-
-
-def commit_feed_load(spark: SparkSession, warehouse: str, dims: Dimensions, load_id: int,
-                     rejects: DataFrame, new_winners: DataFrame, superseded: DataFrame,
-                     kind: str = "feed", aggregates: tuple = ()) -> dict[str, int]:
-    """Write one load given its rejects, its new winners (order_id, file_name,
-    row_idx and the winner values) and the earlier winners they supersede
-    (order_id, file_name, row_idx). Both are read several times; the caller
-    keeps them cached.
-
-    New winners and the previous load's pending winners (unless superseded)
-    are matched to ``dims``; matches are appended to ``fact`` and the rest form
-    the new ``pending`` snapshot. ``aggregates`` (``RunningAggregate``) get the
-    load's partial sums. The load is logged last, with its stage counts.
-    """
-    lid = F.lit(load_id).cast("long")
-    new_winners = new_winners.select("order_id", *LINE_ORDER, *WINNER_VALUES)
-    superseded = superseded.select("order_id", *LINE_ORDER, lid.alias("load_id"))
-    waiting = _latest_pending(spark, warehouse, load_id).select(
-        F.col("id").alias("order_id"), *LINE_ORDER, *WINNER_VALUES)
-    waiting = waiting.join(new_winners.select("order_id"), "order_id", "left_anti")
-    to_match = new_winners.unionByName(waiting)
-    matched = match_dimensions(to_match, dims).persist(StorageLevel.MEMORY_AND_DISK)
-
-    cal = calendar_columns("order_date")
-    facts = (matched.where(F.col("missing").isNull()).select(
-        F.col("order_id").alias("id"), "customer_id", "product_id", "store_id", "supplier_id",
-        F.col("order_date").alias("date"), "quantity", "gender", "age", "occupation", "city_category",
-        "stay_in_current_city_years", "marital_status", "product_category", "price",
-        *[cal[c].alias(c) for c in ("day", "month", "quarter", "year", "is_weekend")],
-        "supp_name", "store_name", F.col("file_name").alias("src_file"), F.col("row_idx").alias("src_row"),
-        lid.alias("load_id")))
-    pending = matched.where(F.col("missing").isNotNull()).select(
-        F.col("order_id").alias("id"), *LINE_ORDER, "customer_id", "product_key", "quantity", "order_date",
-        "landed_at", "missing", lid.alias("load_id"))
+                          F.col("_prior.row_idx").alias("row_idx"), lid.alias("load_id")))
+
+    values = ["order_id", *LINE_ORDER, *WINNER_VALUES]
+    to_match = new_winners.select(*values, F.lit(None).cast("string").alias("_missed"))
+    retry = load.saw is None or load.tried is None or load.saw > load.tried
+    if retry:
+        waiting = _waiting(spark, warehouse, load_id).drop("load_id")
+        if load.saw is not None:
+            waiting = _releasable(spark, warehouse, waiting, load.tried, load.saw)
+        waiting = waiting.select(F.col("id").alias("order_id"), *LINE_ORDER, *WINNER_VALUES, F.col("missing").alias("_missed"))
+        to_match = to_match.unionByName(waiting.join(new_winners.select("order_id"), "order_id", "left_anti"))
+    matched = match_dimensions(to_match, dims).withColumn("load_id", lid)
+    # An order that still misses the same dimension goes on waiting where it is.
+    matched = matched.where(~F.col("missing").eqNullSafe(F.col("_missed")) | F.col("_missed").isNull())
+    matched = matched.persist(StorageLevel.MEMORY_AND_DISK)
+    facts, pending = _stored_facts(matched), _stored_pending(matched)
 
     # Stage counts are observed while the outputs are written: no extra jobs.
     seen = {name: Observation(name) for name in STAGE_COUNTS}
@@ -414,102 +540,112 @@ def commit_feed_load(spark: SparkSession, warehouse: str, dims: Dimensions, load
     # The fact write runs alone first: it materialises the cached winners and
     # matches; the remaining single-folder writes then run side by side.
     _write(observed(facts, "facts"), warehouse, "fact", ["year", "load_id"], load_id)
-    _write_all([
-        (observed(rejects, "rejected"), warehouse, "rejects", ["load_id"], load_id),
+    writes = [
+        (observed(reject_rows(lines, load_id), "rejected"), warehouse, "rejects", ["load_id"], load_id),
         (observed(new_winners.select("order_id", *LINE_ORDER, lid.alias("load_id")), "new_winners"),
          warehouse, "winners", ["load_id"], load_id),
         (observed(superseded, "superseded"), warehouse, "superseded", ["load_id"], load_id),
         (observed(pending, "pending"), warehouse, "pending", ["load_id"], load_id),
-    ], concurrent=True)
+    ]
+    if retry:
+        released = matched.where(F.col("_missed").isNotNull()).select("order_id", *LINE_ORDER, "load_id")
+        writes.append((released, warehouse, "released", ["load_id"], load_id))
+    _write_all(writes, concurrent=True)
     counts = {name: int(obs.get.get("rows", 0)) for name, obs in seen.items()}
     if aggregates:
         _write_partials(spark, warehouse, facts, superseded, load_id, aggregates, counts["superseded"] > 0)
-    _log_load(spark, warehouse, load_id, kind, counts)
+    _log_load(spark, warehouse, load, counts)
     matched.unpersist()
+    new_winners.unpersist()
     return counts
 
 
-def load_feed_batches(spark: SparkSession, warehouse: str, raw_lines: DataFrame, dims: Dimensions,
-                      batch_of, load_id: int, kind: str = "feed") -> None:
-    """Load a run of batches (for example daily landings) as one load, with the
-    outcome of loading them one after another in batch order.
+def _write_loads(df: DataFrame, warehouse: str, table: str, *below: str) -> None:
+    """Replace the partitions of every load in ``df``, in about one file each."""
+    (df.hint("rebalance", "load_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("load_id", *below).parquet(_path(warehouse, table)))
 
-    ``batch_of`` is a column giving each line its batch number. Per order id the
-    winner after batch b is the first valid line among batches up to b (plus
-    earlier loads), so a batch brings a new winner exactly when its first line
-    precedes every earlier one; the replaced winner is recorded as superseded.
-    Lines are reduced to one per (order, batch) before the per-order window, so
-    an order's window holds at most one row per batch.
 
-    The whole run commits under ``load_id`` (newer than every committed load):
-    thousands of small batches would otherwise mean thousands of tiny
-    partitions per table. Running the same call again rewrites exactly the
-    load's partitions with the same rows.
-    """
-    from pyspark.sql import Window
+def load_feed_batches(spark: SparkSession, warehouse: str, raw_lines: DataFrame, batch_of,
+                      kind: str = "feed") -> DataFrame:
+    """Load a run of batches (daily landings, say) in one pass, each as a load of
+    its own, with the outcome of loading them one after another in order.
 
-    create_warehouse(spark, warehouse)
-    lines = (feed_lines(raw_lines, distinct=False).withColumn("reason", feed_reject_reason())
-             .withColumn("batch", batch_of.cast("long")))
-    lid = F.lit(load_id).cast("long")
+    ``batch_of`` is a column that names each line's batch; batches are taken in
+    ascending order, and there are few enough to list. Each can be loaded again
+    alone by ``load_feed`` with the same ``kind`` and its name as ``source``. Batches
+    that have finished are loaded again as well, with the inputs they had, and
+    change nothing. Returns batch and load_id.
 
-    earlier_rejects = _committed(_read(spark, warehouse, "rejects", REJECT_STORAGE), spark, warehouse, load_id)
-    rejects = (lines.where(F.col("reason").isNotNull()).dropDuplicates(list(LINE_ORDER))
-               .join(earlier_rejects.select(*LINE_ORDER), list(LINE_ORDER), "left_anti")
+    Waiting orders are tried first, in a load of their own, if dimension rows
+    have arrived since the last load.
+    """
+    create_warehouse(spark, warehouse)
+    lines = feed_lines(raw_lines, distinct=False).withColumns({"reason": feed_reject_reason(), "batch": batch_of})
+    batches = lines.where(F.col("batch").isNotNull()).select("batch").distinct().orderBy("batch")
+    names = [(b, str(b)) for b, in batches.collect()]
+    known = {r["source"]: r for r in load_log(spark, warehouse).where(F.col("kind") == kind).collect()} if names else {}
+    new = [b for b, name in names if name not in known]
+    ids = [(b, known[name]["load_id"], known[name]["saw"]) for b, name in names if name in known]
+    log_rows = None
+    if new:
+        dims = read_dimensions(spark, warehouse)
+        last = load_log(spark, warehouse).where(F.col("kind") != "master").agg(F.max(F.struct("load_id", "saw"))).first()[0]
+        if last is not None and (last["saw"] or 0) < dims.as_of:
+            load_feed(spark, warehouse, spark.createDataFrame([], schemas.PURCHASE_FEED), dims, kind="retry")
+        state = load_log(spark, warehouse).agg(F.max("load_id"), F.count(F.lit(1))).first()
+        first, log_rows = _take_ids(spark, warehouse, (state[0] or 0) + 1, len(new), kind), state[1]
+        ids += [(b, load_id, dims.as_of) for load_id, b in enumerate(new, first)]
+    schema = StructType([StructField("batch", lines.schema["batch"].dataType), StructField("load_id", LongType()),
+                         StructField("saw", LongType())])
+    for saw in sorted({i[2] for i in ids}):   # one, unless dimension rows came between the batches' first loads
+        part = spark.createDataFrame([i for i in ids if i[2] == saw], schema)
+        of_new = [i for i in ids if i[2] == saw and i[0] in set(new)]
+        _load_pass(spark, warehouse, lines.join(F.broadcast(part.drop("saw")), "batch"), part, saw, kind,
+                   log_rows if of_new else None)
+    return spark.createDataFrame(ids, schema).drop("saw")
+
+
+def _load_pass(spark: SparkSession, warehouse: str, lines: DataFrame, batches: DataFrame, saw: int, kind: str,
+               log_rows: int | None) -> None:
+    """Load typed lines with their ``load_id`` against the dimensions as of load ``saw``.
+
+    An order's lines are reduced to one per load before the window over its
+    loads, which also holds the winners of loads outside this pass. A load brings
+    a new winner exactly when its first line precedes all those of earlier ones.
+    """
+    ids = [r["load_id"] for r in batches.collect()]
+    rejects = (lines.where(F.col("reason").isNotNull()).dropDuplicates(["load_id", *LINE_ORDER])
                .select("file_name", "row_idx", "order_id", F.col("product_raw").alias("product_id"),
                        F.col("quantity_raw").alias("quantity"), F.col("order_date_raw").alias("order_date"),
-                       "reason", lid.alias("load_id")))
-
-    candidates = first_per_key(lines.where(F.col("reason").isNull()), ["order_id", "batch"], LINE_ORDER,
-                               WINNER_VALUES)
-    prior = _committed(_read(spark, warehouse, "winners", WINNER_SCHEMA), spark, warehouse, load_id)
-    prior_best = first_per_key(prior, ["order_id"], LINE_ORDER, []).select(
-        "order_id", F.lit(None).cast("long").alias("batch"), *LINE_ORDER,
-        *[F.lit(None).cast(candidates.schema[c].dataType).alias(c) for c in WINNER_VALUES])
-    seq = candidates.unionByName(prior_best)
-    # Earlier loads sort first (NULL batch), then the run's batches in order.
-    by_batch = Window.partitionBy("order_id").orderBy(F.col("batch").asc_nulls_first())
-    earlier = by_batch.rowsBetween(Window.unboundedPreceding, -1)
-    later = by_batch.rowsBetween(1, Window.unboundedFollowing)
+                       "reason", "load_id"))
+    candidates = first_per_key(lines.where(F.col("reason").isNull()), ["order_id", "load_id"], LINE_ORDER, WINNER_VALUES)
+    others = _committed(_read(spark, warehouse, "winners", WINNER_SCHEMA), spark, warehouse, max(ids))
+    others = others.join(F.broadcast(batches.select("load_id")), "load_id", "left_anti")
+    seq = candidates.withColumn("_own", F.lit(True)).unionByName(others.withColumn("_own", F.lit(False)), allowMissingColumns=True)
     line = F.struct(*LINE_ORDER)
-    seq = seq.withColumn("_before", F.min(line).over(earlier)).withColumn("_after", F.min(line).over(later))
-    new_winners = seq.where(F.col("batch").isNotNull() &
-                            (F.col("_before").isNull() | (line < F.col("_before"))))
-    new_winners = new_winners.withColumn("_final", F.col("_after").isNull() | (F.col("_after") > line))
-    new_winners = new_winners.persist(StorageLevel.MEMORY_AND_DISK)
-    superseded = (new_winners.where(F.col("_before").isNotNull())
-                  .select("order_id", F.col("_before.file_name").alias("file_name"),
-                          F.col("_before.row_idx").alias("row_idx"), lid.alias("load_id")))
-
-    waiting = (_latest_pending(spark, warehouse, load_id)
-               .select(F.col("id").alias("order_id"), *LINE_ORDER, *WINNER_VALUES)
-               .join(new_winners.select("order_id").distinct(), "order_id", "left_anti"))
-    to_match = (new_winners.select("order_id", *LINE_ORDER, *WINNER_VALUES, "_final")
-                .unionByName(waiting.select("*", F.lit(True).alias("_final"))))
-    matched = match_dimensions(to_match, dims).persist(StorageLevel.MEMORY_AND_DISK)
-
-    cal = calendar_columns("order_date")
-    facts = matched.where(F.col("missing").isNull()).select(
-        F.col("order_id").alias("id"), "customer_id", "product_id", "store_id", "supplier_id",
-        F.col("order_date").alias("date"), "quantity", "gender", "age", "occupation", "city_category",
-        "stay_in_current_city_years", "marital_status", "product_category", "price",
-        *[cal[c].alias(c) for c in ("day", "month", "quarter", "year", "is_weekend")],
-        "supp_name", "store_name", F.col("file_name").alias("src_file"), F.col("row_idx").alias("src_row"),
-        lid.alias("load_id"))
-    pending = matched.where(F.col("missing").isNotNull() & F.col("_final")).select(
-        F.col("order_id").alias("id"), *LINE_ORDER, "customer_id", "product_key", "quantity", "order_date",
-        "landed_at", "missing", lid.alias("load_id"))
-
-    _write_all([
-        (rejects, warehouse, "rejects", ["load_id"], load_id),
-        (new_winners.select("order_id", *LINE_ORDER, lid.alias("load_id")), warehouse, "winners", ["load_id"], load_id),
-        (superseded, warehouse, "superseded", ["load_id"], load_id),
-        (facts, warehouse, "fact", ["year", "load_id"], load_id),
-        (pending, warehouse, "pending", ["load_id"], load_id),
-    ])
-    _log_load(spark, warehouse, load_id, kind)
-    for df in (new_winners, matched):
-        df.unpersist()
+    before = Window.partitionBy("order_id").orderBy("load_id").rowsBetween(Window.unboundedPreceding, -1)
+    new_winners = (seq.withColumn("_before", F.min(line).over(before))
+                   .where(F.col("_own") & (F.col("_before").isNull() | (line < F.col("_before")))).drop("_own")
+                   .persist(StorageLevel.MEMORY_AND_DISK))
+    superseded = new_winners.where(F.col("_before").isNotNull()).select("order_id", "_before.*", "load_id")
+    matched = match_dimensions(new_winners.drop("_before"), read_dimensions(spark, warehouse, as_of=saw)).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    tables = {"facts": _stored_facts(matched), "rejected": rejects, "superseded": superseded,
+              "new_winners": new_winners.select("order_id", *LINE_ORDER, "load_id"), "pending": _stored_pending(matched)}
+    _write_loads(tables["facts"], warehouse, "fact", "year")
+    for stage, table in (("rejected", "rejects"), ("new_winners", "winners"), ("superseded", "superseded"), ("pending", "pending")):
+        _write_loads(tables[stage], warehouse, table)
+
+    counts = [df.select("load_id", F.lit(stage).alias("_stage")) for stage, df in tables.items()]
+    counts = reduce(DataFrame.unionByName, counts).groupBy("load_id").pivot("_stage", list(STAGE_COUNTS)).count()
+    rows = batches.join(counts, "load_id", "left").select(
+        "load_id", F.lit(kind).alias("kind"), F.lit(_now()).alias("finished_at"),
+        *[F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in STAGE_COUNTS],
+        F.col("batch").cast("string").alias("source"), "saw", F.col("saw").alias("tried"))
+    _write_log(spark, warehouse, rows, f"{min(ids)}-{max(ids)}", log_rows)
+    matched.unpersist()
+    new_winners.unpersist()
 
 
 # --- running aggregates ----------------------------------------------------------------
@@ -601,7 +737,8 @@ def read_history(spark: SparkSession, warehouse: str, table: str, before: int |
 
 
 def merge_history(spark: SparkSession, warehouse: str, table: str, lines: DataFrame, key: str,
-                  attrs: list[str], load_id: int, id_type: str | None = None, source: str | None = None) -> int:
+                  attrs: list[str], load_id: int | None = None, id_type: str | None = None,
+                  source: str | None = None) -> int:
     """Merge one delivery's accepted lines into a stored type-2 history.
 
     ``lines`` holds ``key``, ``file_name``, ``row_idx``, ``received_at`` and
@@ -612,10 +749,9 @@ def merge_history(spark: SparkSession, warehouse: str, table: str, lines: DataFr
     nothing else is rewritten. ``id_type`` casts the key into the stored id
     (for example 'string' for product ids); ``source`` is noted in the load log. Returns the number of rows written.
     """
-    from pyspark.sql import Window
-
     key_type = lines.schema[key].dataType
-    create_warehouse(spark, warehouse)
+    load = begin_load(spark, warehouse, "master", source, load_id)
+    load_id = load.load_id
     current = read_history(spark, warehouse, table, before=load_id)
     per_file = (lines.groupBy(key, "file_name")
                 .agg(F.min(F.struct("row_idx", "received_at", *attrs)).alias("_l"))
@@ -648,7 +784,7 @@ def merge_history(spark: SparkSession, warehouse: str, table: str, lines: DataFr
         nxt.isNull().alias("is_current"))
     written = Observation(f"{table}_rows")
     _write(out.observe(written, F.count(F.lit(1)).alias("rows")), warehouse, table, ["load_id"], load_id)
-    _log_load(spark, warehouse, load_id, "master", source=source)
+    _log_load(spark, warehouse, load)
     return int(written.get.get("rows", 0))
 
 
@@ -666,10 +802,9 @@ def merge_deliveries(spark: SparkSession, warehouse: str, table: str, lines: Dat
     lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
     new = (lines.select("file_name").distinct().join(done, source == F.col("_source"), "left_anti")
            .orderBy("file_name").collect())   # one name per delivery file
-    last = load_log(spark, warehouse).agg(F.max("load_id")).first()[0] or 0
-    for load_id, (file_name,) in enumerate(new, last + 1):
-        merge_history(spark, warehouse, table, lines.where(F.col("file_name") == file_name), key, attrs, load_id,
-                      id_type, source=f"{table}:{file_name}")
+    for file_name, in new:
+        merge_history(spark, warehouse, table, lines.where(F.col("file_name") == file_name), key, attrs,
+                      id_type=id_type, source=f"{table}:{file_name}")
     lines.unpersist()
     return len(new)
 
@@ -686,14 +821,9 @@ def register_views(spark: SparkSession, warehouse: str, prefix: str = "") -> lis
     return sorted(prefix + n for n in views)
 
 
-def publish_sql(spark: SparkSession, warehouse: str, database: str) -> list[str]:
-    """Publish the warehouse in the session's catalog, for any later session that
-    shares it: the four dimensions, ``transaction_fact`` and the quarterly sales
-    of each store. Returns their names.
-
-    Each is a view over the stored files that hides unfinished loads, replaced
-    lines and storage columns, and lists the files anew for every query, so it
-    shows loads made after it was published. Publishing again changes nothing."""
+def _sql_views(warehouse: str, database: str = "") -> dict[str, str]:
+    """Queries over the stored files that hide unfinished loads, replaced lines and
+    storage columns. They list the files anew each time, so they show later loads."""
     def files(table: str) -> str:
         return f"parquet.`{_path(warehouse, table)}`"
 
@@ -708,8 +838,39 @@ def publish_sql(spark: SparkSession, warehouse: str, database: str) -> list[str]
         WHERE f.{finished}"""
     views["store_quarterly_sales"] = f"""
         SELECT store_id, concat('Q', quarter) AS q, CAST(sum(price * quantity) AS DECIMAL(31,2)) AS quarterly_sales
-        FROM {database}.transaction_fact GROUP BY store_id, quarter"""
+        FROM {database}transaction_fact GROUP BY store_id, quarter"""
+    return views
+
+
+def _fill_missing_tables(spark: SparkSession, warehouse: str) -> None:
+    """Give every table that SQL reads a file with its columns, if no load has written one."""
+    tables = {name: _dim_storage_schema(name) for name in DIMENSION_TABLES} | {"fact": FACT_STORAGE, "superseded": WINNER_SCHEMA}
+    for table, schema in tables.items():
+        try:
+            spark.read.parquet(_path(warehouse, table))
+        except AnalysisException:
+            _write(spark.createDataFrame([], schema), warehouse, table, ["load_id"], 0)
+
+
+def publish_sql(spark: SparkSession, warehouse: str, database: str) -> list[str]:
+    """Publish the warehouse in the session's catalog, for any later session that
+    shares it: the four dimensions, ``transaction_fact`` and the quarterly sales
+    of each store. Returns their names. Publishing again changes nothing."""
+    _fill_missing_tables(spark, warehouse)
+    views = _sql_views(warehouse, f"{database}.")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name, query in views.items():
         spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
     return list(views)
+
+
+def attach_sql(spark: SparkSession, location: str) -> list[str]:
+    """Make the tables of the warehouse at ``location`` known to this session by
+    name, as ``publish_sql`` does for a shared catalog. A new application needs
+    nothing but the location. Returns the names."""
+    warehouse = open_warehouse(spark, location)
+    _fill_missing_tables(spark, warehouse)
+    views = _sql_views(warehouse)
+    for name, query in views.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
+    return list(views)

@@ -2,6 +2,7 @@
 
 import contextlib
 import datetime as dt
+import glob
 import io
 import tempfile
 
@@ -94,7 +95,7 @@ def test_batch_run_equals_sequential_loads(spark):
     run = _fresh()
     wh.load_master_data(spark, run, c, p, 1)
     for _ in range(2):
-        wh.load_feed_batches(spark, run, f, wh.read_dimensions(spark, run), day, 2)
+        wh.load_feed_batches(spark, run, f, day, kind="daily")
     assert _rows(wh.read_fact(spark, run)) == _rows(wh.read_fact(spark, seq))
     assert _rows(wh.read_pending(spark, run).drop("missing")) == _rows(wh.read_pending(spark, seq).drop("missing"))
 
@@ -108,20 +109,22 @@ def test_batches_replay_without_losing_or_doubling(spark):
 
     def state(w):
         tables = ("fact", "winners", "superseded", "pending", "rejects")
-        return {t: _rows(spark.read.parquet(f"{w}/{t}")) for t in tables}
+        return {t: _rows(spark.read.parquet(f"{w}/{t}")) for t in tables if glob.glob(f"{w}/{t}/**/*.parquet", recursive=True)}
 
     try:
         for setting in ("static", "dynamic"):
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", setting)
             w = _fresh()
             wh.load_master_data(spark, w, c, p, 1)
-            dims = wh.read_dimensions(spark, w)
-            wh.load_feed_batches(spark, w, f, dims, day, 2)
+            wh.load_feed_batches(spark, w, f, day, kind="daily")
             before, facts = state(w), _rows(wh.read_fact(spark, w))
             assert facts
-            wh.load_feed_batches(spark, w, f, dims, day, 2)
+            wh.load_feed_batches(spark, w, f, day, kind="daily")
             assert state(w) == before
-            wh.load_feed_batches(spark, w, f, dims, day, 3)
+            one = f.where(day == f.select(day).first()[0])   # a single day again, alone
+            wh.load_feed(spark, w, one, kind="daily", source=str(one.select(day).first()[0]))
+            assert state(w) == before
+            wh.load_feed_batches(spark, w, f, day, kind="again")
             assert _rows(wh.read_fact(spark, w)) == facts
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
