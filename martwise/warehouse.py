@@ -12,6 +12,7 @@ Layout under one warehouse folder:
     superseded/  earlier winners replaced by a line that precedes them
     fact_compacted/  facts of all loads up to one, in few files; compactions/ lists the finished ones
     load_ids/    a marker for each load id that a job has taken
+    passes/      the same tables for loads that ran together, a folder for each pass
     load_log/    one row per finished load, written last, with the dimension state that it used
 
 Every load has an id of its own, greater than those of all loads that finished
@@ -55,7 +56,8 @@ LOAD_LOG_SCHEMA = StructType([
 ] + [StructField(name, LongType(), True) for name in STAGE_COUNTS] + [
     StructField("source", StringType(), True),
     StructField("saw", LongType(), True),      # newest load whose dimension rows it used
-    StructField("tried", LongType(), True)])   # the same of the load before it: what waiting orders had been tried with
+    StructField("tried", LongType(), True),   # the same of the load before it: what waiting orders had been tried with
+    StructField("pass_id", StringType(), True)])   # the pass over many batches that wrote it, if any
 WINNER_SCHEMA = StructType([
     StructField("order_id", LongType(), False),
     StructField("file_name", StringType(), False),
@@ -215,7 +217,7 @@ def _log_load(spark: SparkSession, warehouse: str, load: Load, counts: dict[str,
     """Record a finished load, with its stage counts when it loaded feed lines."""
     counts = counts or {}
     row = spark.createDataFrame([(load.load_id, load.kind, _now(), *[counts.get(name) for name in STAGE_COUNTS],
-                                  load.source, load.saw, load.tried)], LOAD_LOG_SCHEMA)
+                                  load.source, load.saw, load.tried, None)], LOAD_LOG_SCHEMA)
     _write_log(spark, warehouse, row, str(load.load_id), None if load.finished else load.log_rows)
 
 
@@ -233,13 +235,28 @@ def logged_loads(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def _committed(df: DataFrame, spark: SparkSession, warehouse: str, before: int | None = None) -> DataFrame:
-    logged = logged_loads(spark, warehouse)
+    logged = _read(spark, warehouse, "load_log", LOAD_LOG_SCHEMA).where("pass_id IS NULL").select("load_id")
     if before is not None:
         # On both sides: a load that runs again must not read the folders it replaces.
         logged, df = logged.where(F.col("load_id") < before), df.where(F.col("load_id") < before)
     return df.join(logged, "load_id", "left_semi")
 
 
+def _rows(spark: SparkSession, warehouse: str, table: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """What finished loads wrote to a feed table, each alone or in a pass over
+    many. A load of a pass that has run again alone is read from its own folder."""
+    alone = _committed(_read(spark, warehouse, table, schema), spark, warehouse, before)
+    try:
+        rows = spark.read.schema(StructType([*schema.fields, StructField("pass_id", StringType())])).parquet(
+            _path(warehouse, f"passes/{table}"))
+    except AnalysisException:   # no pass has run
+        return alone
+    log = _read(spark, warehouse, "load_log", LOAD_LOG_SCHEMA).select("load_id", "pass_id")
+    rows = (rows.join(log.where("pass_id IS NOT NULL"), ["load_id", "pass_id"], "left_semi")
+            .join(log.where("pass_id IS NULL"), "load_id", "left_anti").drop("pass_id"))
+    return alone.unionByName(rows if before is None else rows.where(F.col("load_id") < before))
+
+
 # --- dimensions ---------------------------------------------------------------------
 
 DIM_SCHEMAS = {"customer": schemas.DIM_CUSTOMER, "product": schemas.DIM_PRODUCT,
@@ -349,8 +366,8 @@ def read_fact(spark: SparkSession, warehouse: str, load_id: int | None = None, a
     ``load_id`` restricts it to the rows one load appended; ``as_of`` shows it as
     it stood once that load had finished."""
     before = None if as_of is None else as_of + 1
-    fact = _committed(_read(spark, warehouse, "fact", FACT_STORAGE), spark, warehouse, before)
-    gone = _committed(_read(spark, warehouse, "superseded", WINNER_SCHEMA), spark, warehouse, before)
+    fact = _rows(spark, warehouse, "fact", FACT_STORAGE, before)
+    gone = _rows(spark, warehouse, "superseded", WINNER_SCHEMA, before)
     up_to = compacted_up_to(spark, warehouse)
     if up_to is not None and (as_of is None or up_to <= as_of):   # compacted rows have already lost what loads up to there superseded
         fact = _read_compacted(spark, warehouse, up_to).unionByName(fact.where(F.col("load_id") > up_to))
@@ -388,8 +405,8 @@ def compact_facts(spark: SparkSession, warehouse: str, up_to: int) -> bool:
     before = compacted_up_to(spark, warehouse)
     if before is not None and before >= up_to:
         return False
-    fact = _committed(_read(spark, warehouse, "fact", FACT_STORAGE), spark, warehouse, up_to + 1)
-    gone = _committed(_read(spark, warehouse, "superseded", WINNER_SCHEMA), spark, warehouse, up_to + 1)
+    fact = _rows(spark, warehouse, "fact", FACT_STORAGE, up_to + 1)
+    gone = _rows(spark, warehouse, "superseded", WINNER_SCHEMA, up_to + 1)
     if before is not None:
         fact = _read_compacted(spark, warehouse, before).unionByName(fact.where(F.col("load_id") > before))
         gone = gone.where(F.col("load_id") > before)
@@ -404,7 +421,7 @@ def compact_facts(spark: SparkSession, warehouse: str, up_to: int) -> bool:
 
 def read_winners(spark: SparkSession, warehouse: str) -> DataFrame:
     """Winning lines chosen by every logged load (order_id, file_name, row_idx, load_id)."""
-    return _committed(_read(spark, warehouse, "winners", WINNER_SCHEMA), spark, warehouse)
+    return _rows(spark, warehouse, "winners", WINNER_SCHEMA)
 
 
 def read_pending(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -415,7 +432,7 @@ def read_pending(spark: SparkSession, warehouse: str) -> DataFrame:
 def read_rejects(spark: SparkSession, warehouse: str) -> DataFrame:
     """Rejected feed lines of logged loads, one row per line (a line landed
     again in a later load is reported once, from its first load)."""
-    rejects = _committed(_read(spark, warehouse, "rejects", REJECT_STORAGE), spark, warehouse)
+    rejects = _rows(spark, warehouse, "rejects", REJECT_STORAGE)
     cols = [c for c in REJECT_STORAGE.fieldNames() if c not in LINE_ORDER and c != "load_id"]
     return first_per_key(rejects, list(LINE_ORDER), ["load_id"], cols).drop("load_id")
 
@@ -434,7 +451,7 @@ RELEASED_STORAGE = WINNER_SCHEMA   # an order's line, and the load that ended it
 def _waiting(spark: SparkSession, warehouse: str, before: int | None = None) -> DataFrame:
     """Orders that wait for dimension data, as the loads before ``before`` leave them."""
     def rows(table: str, schema: StructType) -> DataFrame:
-        return _committed(_read(spark, warehouse, table, schema), spark, warehouse, before)
+        return _rows(spark, warehouse, table, schema, before)
 
     over = rows("superseded", WINNER_SCHEMA).unionByName(rows("released", RELEASED_STORAGE)).select(
         F.col("order_id").alias("_id"), F.col("file_name").alias("_file"), F.col("row_idx").alias("_row"),
@@ -503,7 +520,7 @@ def load_feed(spark: SparkSession, warehouse: str, raw_lines: DataFrame, dims: D
     # not de-duplicated as a whole; only the (few) rejected lines are.
     lines = feed_lines(raw_lines, distinct=False).withColumn("reason", feed_reject_reason())
     candidates = first_per_key(lines.where(F.col("reason").isNull()), ["order_id"], LINE_ORDER, WINNER_VALUES)
-    prior = _committed(_read(spark, warehouse, "winners", WINNER_SCHEMA), spark, warehouse, load_id)
+    prior = _rows(spark, warehouse, "winners", WINNER_SCHEMA, load_id)
     # Only the batch's own orders matter: filter the history by them before
     # reducing it, so the shuffle carries the batch's orders, not all orders.
     prior = prior.join(candidates.select("order_id"), "order_id", "left_semi")
@@ -560,12 +577,6 @@ def load_feed(spark: SparkSession, warehouse: str, raw_lines: DataFrame, dims: D
     return counts
 
 
-def _write_loads(df: DataFrame, warehouse: str, table: str, *below: str) -> None:
-    """Replace the partitions of every load in ``df``, in about one file each."""
-    (df.hint("rebalance", "load_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load_id", *below).parquet(_path(warehouse, table)))
-
-
 def load_feed_batches(spark: SparkSession, warehouse: str, raw_lines: DataFrame, batch_of,
                       kind: str = "feed") -> DataFrame:
     """Load a run of batches (daily landings, say) in one pass, each as a load of
@@ -620,7 +631,7 @@ def _load_pass(spark: SparkSession, warehouse: str, lines: DataFrame, batches: D
                        F.col("quantity_raw").alias("quantity"), F.col("order_date_raw").alias("order_date"),
                        "reason", "load_id"))
     candidates = first_per_key(lines.where(F.col("reason").isNull()), ["order_id", "load_id"], LINE_ORDER, WINNER_VALUES)
-    others = _committed(_read(spark, warehouse, "winners", WINNER_SCHEMA), spark, warehouse, max(ids))
+    others = _rows(spark, warehouse, "winners", WINNER_SCHEMA, max(ids))
     others = others.join(F.broadcast(batches.select("load_id")), "load_id", "left_anti")
     seq = candidates.withColumn("_own", F.lit(True)).unionByName(others.withColumn("_own", F.lit(False)), allowMissingColumns=True)
     line = F.struct(*LINE_ORDER)
@@ -633,17 +644,25 @@ def _load_pass(spark: SparkSession, warehouse: str, lines: DataFrame, batches: D
         StorageLevel.MEMORY_AND_DISK)
     tables = {"facts": _stored_facts(matched), "rejected": rejects, "superseded": superseded,
               "new_winners": new_winners.select("order_id", *LINE_ORDER, "load_id"), "pending": _stored_pending(matched)}
-    _write_loads(tables["facts"], warehouse, "fact", "year")
+    pass_id = f"{min(ids)}-{max(ids)}"
+
+    def write(stage: str, table: str, *partition_by: str) -> None:
+        writer = tables[stage].write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*partition_by).parquet(f"{_path(warehouse, f'passes/{table}')}/pass_id={pass_id}")
+
+    tables["facts"] = tables["facts"].hint("rebalance", "year")
+    write("facts", "fact", "year")
     for stage, table in (("rejected", "rejects"), ("new_winners", "winners"), ("superseded", "superseded"), ("pending", "pending")):
-        _write_loads(tables[stage], warehouse, table)
+        write(stage, table)
 
     counts = [df.select("load_id", F.lit(stage).alias("_stage")) for stage, df in tables.items()]
     counts = reduce(DataFrame.unionByName, counts).groupBy("load_id").pivot("_stage", list(STAGE_COUNTS)).count()
     rows = batches.join(counts, "load_id", "left").select(
         "load_id", F.lit(kind).alias("kind"), F.lit(_now()).alias("finished_at"),
         *[F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in STAGE_COUNTS],
-        F.col("batch").cast("string").alias("source"), "saw", F.col("saw").alias("tried"))
-    _write_log(spark, warehouse, rows, f"{min(ids)}-{max(ids)}", log_rows)
+        F.col("batch").cast("string").alias("source"), "saw", F.col("saw").alias("tried"),
+        F.lit(pass_id).alias("pass_id"))
+    _write_log(spark, warehouse, rows, pass_id, log_rows)
     matched.unpersist()
     new_winners.unpersist()
 
@@ -676,7 +695,7 @@ class RunningAggregate:
         path = _path(warehouse, f"agg_{self.name}")
         if not _exists(spark, path):
             raise FileNotFoundError(path)
-        partials = _committed(spark.read.parquet(path), spark, warehouse)
+        partials = spark.read.parquet(path).join(logged_loads(spark, warehouse), "load_id", "left_semi")
         total = partials.groupBy(*self.keys).agg(
             *[F.sum(c).alias(c) for c in self.sums], F.sum("_rows").alias("_rows"),
             F.sum("_priced").alias("_priced"))
@@ -688,7 +707,7 @@ def _write_partials(spark: SparkSession, warehouse: str, facts: DataFrame, super
     gone = superseded.select(F.col("order_id").alias("id"), F.col("file_name").alias("src_file"),
                              F.col("row_idx").alias("src_row"))
     if has_gone:
-        stored = _committed(_read(spark, warehouse, "fact", FACT_STORAGE), spark, warehouse, load_id)
+        stored = _rows(spark, warehouse, "fact", FACT_STORAGE, load_id)
         removed = stored.join(gone, ["id", "src_file", "src_row"], "left_semi")
     writes = []
     for agg in aggregates:
@@ -711,8 +730,8 @@ def catch_up_aggregates(spark: SparkSession, warehouse: str, aggregates: tuple)
         lacking = feed_loads.join(have.distinct(), "load_id", "left_anti")
         if lacking.isEmpty():
             continue
-        stored = _committed(_read(spark, warehouse, "fact", FACT_STORAGE), spark, warehouse)
-        gone = _read(spark, warehouse, "superseded", WINNER_SCHEMA).join(lacking, "load_id", "left_semi").select(
+        stored = _rows(spark, warehouse, "fact", FACT_STORAGE)
+        gone = _rows(spark, warehouse, "superseded", WINNER_SCHEMA).join(lacking, "load_id", "left_semi").select(
             F.col("order_id").alias("id"), F.col("file_name").alias("src_file"), F.col("row_idx").alias("src_row"),
             "load_id")
         added = agg.partial(stored.join(lacking, "load_id", "left_semi"), 1, ("load_id",))
@@ -827,15 +846,22 @@ def _sql_views(warehouse: str, database: str = "") -> dict[str, str]:
     def files(table: str) -> str:
         return f"parquet.`{_path(warehouse, table)}`"
 
-    finished = f"load_id IN (SELECT load_id FROM {files('load_log')})"
+    log = files("load_log")
+    finished = f"load_id IN (SELECT load_id FROM {log} WHERE pass_id IS NULL)"
+
+    def rows(table: str, columns: str) -> str:
+        return f"""(SELECT {columns} FROM {files(table)} WHERE {finished} UNION ALL
+            SELECT {columns} FROM {files('passes/' + table)} p
+            WHERE EXISTS (SELECT 1 FROM {log} l WHERE l.load_id = p.load_id AND l.pass_id = p.pass_id)
+            AND NOT EXISTS (SELECT 1 FROM {log} l WHERE l.load_id = p.load_id AND l.pass_id IS NULL))"""
+
     validity = [name for name, _, _ in schemas.VALIDITY]
     views = {name: f"SELECT {', '.join([*DIM_SCHEMAS[name].fieldNames(), *validity])} FROM {files(name)} "
                    f"WHERE {finished}" for name in DIMENSION_TABLES}
     views["transaction_fact"] = f"""
-        SELECT {', '.join('f.' + c for c in schemas.FACT_COLUMNS)} FROM {files('fact')} f
-        LEFT ANTI JOIN (SELECT * FROM {files('superseded')} WHERE {finished}) s
-        ON s.order_id = f.id AND s.file_name = f.src_file AND s.row_idx = f.src_row
-        WHERE f.{finished}"""
+        SELECT {', '.join(schemas.FACT_COLUMNS)} FROM {rows('fact', ', '.join([*schemas.FACT_COLUMNS, 'src_file', 'src_row']))} f
+        LEFT ANTI JOIN {rows('superseded', 'order_id, file_name, row_idx')} s
+        ON s.order_id = f.id AND s.file_name = f.src_file AND s.row_idx = f.src_row"""
     views["store_quarterly_sales"] = f"""
         SELECT store_id, concat('Q', quarter) AS q, CAST(sum(price * quantity) AS DECIMAL(31,2)) AS quarterly_sales
         FROM {database}transaction_fact GROUP BY store_id, quarter"""
@@ -850,6 +876,10 @@ def _fill_missing_tables(spark: SparkSession, warehouse: str) -> None:
             spark.read.parquet(_path(warehouse, table))
         except AnalysisException:
             _write(spark.createDataFrame([], schema), warehouse, table, ["load_id"], 0)
+    for table in ("fact", "superseded"):
+        path = _path(warehouse, f"passes/{table}")
+        if not _exists(spark, path):
+            spark.createDataFrame([], tables[table]).write.parquet(f"{path}/pass_id=none")
 
 
 def publish_sql(spark: SparkSession, warehouse: str, database: str) -> list[str]:

@@ -2,7 +2,6 @@
 
 import contextlib
 import datetime as dt
-import glob
 import io
 import tempfile
 
@@ -108,8 +107,7 @@ def test_batches_replay_without_losing_or_doubling(spark):
     mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
 
     def state(w):
-        tables = ("fact", "winners", "superseded", "pending", "rejects")
-        return {t: _rows(spark.read.parquet(f"{w}/{t}")) for t in tables if glob.glob(f"{w}/{t}/**/*.parquet", recursive=True)}
+        return [_rows(read(spark, w)) for read in (wh.read_fact, wh.read_winners, wh.read_pending, wh.read_rejects)]
 
     try:
         for setting in ("static", "dynamic"):
