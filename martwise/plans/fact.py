@@ -377,3 +377,10 @@ JOIN dim_product p ON p.id = CAST(w.product_key AS VARCHAR)
 JOIN dim_store s ON s.id = p.store_id
 JOIN dim_supplier su ON su.id = p.supplier_id
 WHERE w.missing IS NOT NULL""")
+
+FACT_AS_PUBLISHED_SQL = f"""
+WITH customer_master AS (SELECT * FROM main.customer_master WHERE received_at < TIMESTAMP '2020-01-01'),
+     product_master AS (SELECT * FROM main.product_master WHERE received_at < TIMESTAMP '2020-01-01'),
+     purchase_feed AS (SELECT * FROM main.purchase_feed WHERE landed_at < TIMESTAMP '2020-01-01')
+SELECT * FROM ({TRANSACTION_FACT_SQL.strip().rstrip(';')})
+"""

@@ -57,7 +57,8 @@ LOAD_LOG_SCHEMA = StructType([
     StructField("source", StringType(), True),
     StructField("saw", LongType(), True),      # newest load whose dimension rows it used
     StructField("tried", LongType(), True),   # the same of the load before it: what waiting orders had been tried with
-    StructField("pass_id", StringType(), True)])   # the pass over many batches that wrote it, if any
+    StructField("pass_id", StringType(), True),    # the pass over many batches that wrote it, if any
+    StructField("landed_first", TimestampType(), True), StructField("landed_last", TimestampType(), True)])
 WINNER_SCHEMA = StructType([
     StructField("order_id", LongType(), False),
     StructField("file_name", StringType(), False),
@@ -161,6 +162,7 @@ class Load:
     saw: int | None
     tried: int | None
     log_rows: int           # finished loads when it began
+    landed: tuple = (None, None)   # when the first and the last of its lines' files landed, if known
 
 
 def _take_ids(spark: SparkSession, warehouse: str, first: int, count: int, owner: str) -> int:
@@ -210,14 +212,14 @@ def _write_log(spark: SparkSession, warehouse: str, rows: DataFrame, name: str,
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def _log_load(spark: SparkSession, warehouse: str, load: Load, counts: dict[str, int] | None = None) -> None:
     """Record a finished load, with its stage counts when it loaded feed lines."""
     counts = counts or {}
     row = spark.createDataFrame([(load.load_id, load.kind, _now(), *[counts.get(name) for name in STAGE_COUNTS],
-                                  load.source, load.saw, load.tried, None)], LOAD_LOG_SCHEMA)
+                                  load.source, load.saw, load.tried, None, *load.landed)], LOAD_LOG_SCHEMA)
     _write_log(spark, warehouse, row, str(load.load_id), None if load.finished else load.log_rows)
 
 
@@ -493,7 +495,7 @@ def _stored_pending(matched: DataFrame) -> DataFrame:
 
 def load_feed(spark: SparkSession, warehouse: str, raw_lines: DataFrame, dims: Dimensions | None = None,
               load_id: int | None = None, kind: str = "feed", aggregates: tuple = (),
-              source: str | None = None) -> dict[str, int]:
+              source: str | None = None, landed: tuple = (None, None)) -> dict[str, int]:
     """Load one batch of raw feed lines; returns per-stage counts.
 
     The lines are typed and checked; invalid ones go to ``rejects``. Per order id
@@ -507,8 +509,10 @@ def load_feed(spark: SparkSession, warehouse: str, raw_lines: DataFrame, dims: D
 
     ``kind`` and ``source`` name the batch. A batch that has finished is loaded
     again with the inputs it had, dimensions included, and changes nothing.
+    ``landed`` says when its first and last file landed, for the load log.
     """
     load = begin_load(spark, warehouse, kind, source, load_id, dims.as_of if dims else None)
+    load.landed = landed
     if load.saw is None and not load.finished and dims is None:
         dims = read_dimensions(spark, warehouse)
         load.saw = dims.as_of
@@ -661,7 +665,7 @@ def _load_pass(spark: SparkSession, warehouse: str, lines: DataFrame, batches: D
         "load_id", F.lit(kind).alias("kind"), F.lit(_now()).alias("finished_at"),
         *[F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in STAGE_COUNTS],
         F.col("batch").cast("string").alias("source"), "saw", F.col("saw").alias("tried"),
-        F.lit(pass_id).alias("pass_id"))
+        F.lit(pass_id).alias("pass_id"), *[F.lit(None).cast("timestamp").alias(c) for c in ("landed_first", "landed_last")])
     _write_log(spark, warehouse, rows, pass_id, log_rows)
     matched.unpersist()
     new_winners.unpersist()

@@ -38,6 +38,8 @@ def test_batch_load_between_two_stream_batches_loses_nothing(spark):
     ingest.stream_ingest(spark, landing, w, checkpoint, aggregates=()).awaitTermination()
     assert _rows(wh.read_fact(spark, w)) == _rows(fact_plans.transaction_fact(f, Dimensions.from_masters(c, p)))
     assert _rows(wh.load_log(spark, w).select("load_id", "kind")) == [(1, "master"), (2, "stream"), (3, "late"), (4, "stream")]
+    latency = ingest.ingest_latency(spark, w).collect()
+    assert [r["load_id"] for r in latency] == [2, 4] and all(r["oldest_seconds"] >= r["newest_seconds"] for r in latency)
 
 
 def test_replay_sees_the_dimensions_of_its_first_run(spark):
