@@ -18,6 +18,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -44,6 +45,12 @@ def store(path: str):
     return fs.FileSystem.from_uri(path) if ":/" in path else (fs.LocalFileSystem(), path)
 
 
+@cache
+def worker_encoder(tokenizer: str) -> PieceEncoder:
+    """One encoder for each Python worker, which keeps its known pieces from task to task."""
+    return PieceEncoder(tokenizer)
+
+
 def write_file(path: str, doc_ids: list, ids: list[np.ndarray], id_bytes: int) -> None:
     ends = np.cumsum([len(x) for x in ids])
     boundaries = encode(ends)
@@ -84,7 +91,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
     """
 
     def write(batches):
-        encoder = PieceEncoder(tokenizer)
+        encoder = worker_encoder(tokenizer)
         id_bytes = 2 if encoder.tokenizer.get_vocab_size() <= 1 << 16 else 4
         end = np.array([end_id], f"<u{id_bytes}")
         part, number, doc_ids, ids, size = TaskContext.get().partitionId(), 0, [], [], 0
