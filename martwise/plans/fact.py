@@ -379,8 +379,8 @@ JOIN dim_supplier su ON su.id = p.supplier_id
 WHERE w.missing IS NOT NULL""")
 
 FACT_AS_PUBLISHED_SQL = f"""
-WITH customer_master AS (SELECT * FROM main.customer_master WHERE received_at < TIMESTAMP '2020-01-01'),
-     product_master AS (SELECT * FROM main.product_master WHERE received_at < TIMESTAMP '2020-01-01'),
-     purchase_feed AS (SELECT * FROM main.purchase_feed WHERE landed_at < TIMESTAMP '2020-01-01')
+WITH customer_master AS (SELECT * FROM main.customer_master WHERE received_at < TIMESTAMPTZ '2020-01-01 00:00:00+00'),
+     product_master AS (SELECT * FROM main.product_master WHERE received_at < TIMESTAMPTZ '2020-01-01 00:00:00+00'),
+     purchase_feed AS (SELECT * FROM main.purchase_feed WHERE landed_at < TIMESTAMPTZ '2020-01-01 00:00:00+00')
 SELECT * FROM ({TRANSACTION_FACT_SQL.strip().rstrip(';')})
 """

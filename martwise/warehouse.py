@@ -184,7 +184,7 @@ def begin_load(spark: SparkSession, warehouse: str, kind: str, source: str | Non
     owner = f"{kind} {source or ''}"
     named = F.col("load_id") == load_id if load_id is not None else (F.col("kind") == kind) & (F.col("source") == source)
     log = _read(spark, warehouse, "load_log", LOAD_LOG_SCHEMA).agg(
-        F.max("load_id").alias("newest"), F.count(F.lit(1)).alias("rows"),
+        F.max("load_id").alias("newest"), F.count_distinct("load_id").alias("rows"),
         F.max(F.when(named, F.struct("load_id", "finished_at", "kind", "source", "saw", "tried"))).alias("own"),
         F.max(F.when(F.col("kind") != "master", F.struct("load_id", "saw"))).alias("feed")).first()
     own, newest = log["own"], log["newest"] or 0
@@ -206,7 +206,7 @@ def begin_load(spark: SparkSession, warehouse: str, kind: str, source: str | Non
 def _write_log(spark: SparkSession, warehouse: str, rows: DataFrame, name: str, log_rows: int | None) -> None:
     """Record finished loads as the log's part ``name``. ``log_rows`` is how many
     there were when they began, unless they had finished before."""
-    if log_rows is not None and _read(spark, warehouse, "load_log", LOAD_LOG_SCHEMA).count() != log_rows:
+    if log_rows is not None and logged_loads(spark, warehouse).count() != log_rows:
         raise RuntimeError("another load has finished meanwhile; run this one again")
     rows.coalesce(1).write.mode("overwrite").parquet(f"{_path(warehouse, 'load_log')}/commit={name}")
 
