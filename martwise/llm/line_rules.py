@@ -24,6 +24,7 @@ LEAST_WORDS = 10
 LOST_SHARE = 0.5        # a document that loses more of its words is depleted
 REPEATED_PERCENT = 20   # most words in repeated windows
 WINDOW = 5
+SENT_LINES = 200_000    # shared lines that every task may hold; more are joined to the texts
 
 SPACE = b" \t\n\r\x0b\x0c"
 SYMBOLS = b"#*$%&|<>"
@@ -81,8 +82,8 @@ def measure(text: str | None) -> tuple[int, ...]:
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-def shared_lines(texts: DataFrame, line_texts: int = LINE_TEXTS, line_share: float = LINE_SHARE) -> DataFrame:
-    """host, content and the keys of the lines to take out, for each different text that has any.
+def shared_lines(texts: DataFrame, line_texts: int = LINE_TEXTS, line_share: float = LINE_SHARE) -> tuple[DataFrame, DataFrame]:
+    """host and key of the lines to take out, and host, content and line of all different texts.
 
     ``texts`` has the columns host, content (a hash of the text) and text.
     """
@@ -98,32 +99,47 @@ def shared_lines(texts: DataFrame, line_texts: int = LINE_TEXTS, line_share: flo
     lines = texts.select("host", "content", F.explode("lines").alias("line"))
     shared = (lines.groupBy("host", "line").count().where(F.col("count") > line_texts)
               .join(limits, "host").where("count > limit").select("host", "line"))
-    return stored(lines.join(shared, ["host", "line"]).groupBy("host", "content").agg(F.collect_list("line").alias("gone")), "shared")
+    return stored(shared, "shared"), lines
 
 
-def judged(documents: DataFrame, host: str = "source", line_texts: int = LINE_TEXTS, line_share: float = LINE_SHARE) -> DataFrame:
+def judged(documents: DataFrame, host: str = "source", line_texts: int = LINE_TEXTS, line_share: float = LINE_SHARE,
+           sent_lines: int = SENT_LINES) -> DataFrame:
     """Every row's text without its shared lines, with measures and verdict.
 
     Returned: doc_id, text, the five measures of the text as it was, base_failed,
     n_shared_words (words taken out), kept. ``host`` names the column of the site
     a document comes from; null is a host of its own. A null or empty text has no
     words and fails. Copies of a text count once for its lines, and each row is
-    judged by itself, whatever its doc_id.
+    judged by itself, whatever its doc_id. Up to ``sent_lines`` shared lines go to
+    every task, so that no text is shuffled; more are joined to their texts.
     """
 
     def cleaned(batches):
         for frame in batches:
+            if known is None:
+                gone = [set() if g is None else set(g.tolist()) for g in frame["gone"]]
+            else:
+                gone = [known.value.get(h, set()) for h in frame["host"]]
             out = pd.DataFrame([measure(t) for t in frame["text"]], columns=MEASURES)
-            texts = [t if gone is None else without_lines(t, set(gone.tolist())) for t, gone in zip(frame["text"], frame["gone"])]
-            left = [n if gone is None else len(t.encode().split()) for n, t, gone in zip(out["n_words"], texts, frame["gone"])]
+            texts = [without_lines(t, g) if t and g else t for t, g in zip(frame["text"], gone)]
+            left = [len(t.encode().split()) if t and g else n for n, t, g in zip(out["n_words"], texts, gone)]
             yield out.assign(doc_id=frame["doc_id"], text=texts, n_shared_words=out["n_words"] - left)
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     texts = documents.select("doc_id", "text", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
                              F.xxhash64("text").alias("content"))
-    gone = shared_lines(texts.select("host", "content", "text"), line_texts, line_share)
-    rows = map_frames(texts.join(gone, ["host", "content"], "left").select("doc_id", "text", "gone"), cleaned,
-                      f"doc_id {kind}, text string, n_shared_words long, " + ", ".join(f"{m} long" for m in MEASURES))
+    shared, lines = shared_lines(texts.select("host", "content", "text"), line_texts, line_share)
+    known = None
+    if shared.count() <= sent_lines:
+        by_host = {}
+        for name, line in shared.collect():
+            by_host.setdefault(name, set()).add(line)
+        known = documents.sparkSession.sparkContext.broadcast(by_host)
+        texts = texts.select("doc_id", "text", "host")
+    else:
+        gone = stored(lines.join(shared, ["host", "line"]).groupBy("host", "content").agg(F.collect_list("line").alias("gone")), "gone")
+        texts = texts.join(gone, ["host", "content"], "left").select("doc_id", "text", "gone")
+    rows = map_frames(texts, cleaned, f"doc_id {kind}, text string, n_shared_words long, " + ", ".join(f"{m} long" for m in MEASURES))
 
     n, lost = F.col("n_words"), F.col("n_shared_words")
     failed = (n < LEAST_WORDS) | (100 * F.col("n_repeat_words") > REPEATED_PERCENT * n)
