@@ -27,7 +27,7 @@ LEAST = 30           # occurrences of a phrase
 CONTAINED = 80       # percent of a phrase's occurrences that lie in one longer phrase
 TOP = 2000
 SHARES = 64          # parts of a lang that are ranked apart at first
-SLICE_CHARS = 8_000_000
+SLICE_CHARS = 5_000_000
 
 # Capital letters become small ones, tabs spaces, and what ends a piece a line break.
 BYTES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + b"\n" * 9)
