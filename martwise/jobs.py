@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martwise import warehouse as wh
 from martwise.functions.calendar import utc_date
@@ -83,28 +84,43 @@ def product_key_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- dimensions and master-data quality ---------------------------------------------
 
+def _written_dimension(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Write one dimension into a fresh warehouse, stamped with validity; read it back."""
+    warehouse = scratch_dir(spark, "warehouse")
+    wh.load_dimensions(spark, warehouse, {name: rows}, source="all deliveries")
+    return wh.read_dimension(spark, warehouse, name).select(*rows.columns)
+
+
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dimensions.dim_customer(read_raw(spark, source_dir, "customer_master"))
+    """The stored customer dimension."""
+    return _written_dimension(spark, "customer", dimensions.dim_customer(read_raw(spark, source_dir, "customer_master")))
 
 
 def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dimensions.dim_product(read_raw(spark, source_dir, "product_master"))
+    """The stored product dimension."""
+    return _written_dimension(spark, "product", dimensions.dim_product(read_raw(spark, source_dir, "product_master")))
 
 
 def dim_store(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dimensions.dim_store(read_raw(spark, source_dir, "product_master"))
+    """The stored store dimension."""
+    return _written_dimension(spark, "store", dimensions.dim_store(read_raw(spark, source_dir, "product_master")))
 
 
 def dim_supplier(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dimensions.dim_supplier(read_raw(spark, source_dir, "product_master"))
+    """The stored supplier dimension."""
+    return _written_dimension(spark, "supplier", dimensions.dim_supplier(read_raw(spark, source_dir, "product_master")))
 
 
 def validate_customer_master(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dimensions.validate_customer_master(read_raw(spark, source_dir, "customer_master"))
+    """Check the customer master lines; the rejects table that keeps the bad ones."""
+    bad = dimensions.validate_customer_master(read_raw(spark, source_dir, "customer_master"))
+    return wh.store_rejects(spark, scratch_dir(spark, "warehouse"), "customer_line_rejects", bad, "master", "customer check")
 
 
 def validate_product_master(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dimensions.validate_product_master(read_raw(spark, source_dir, "product_master"))
+    """Check the product master lines; the rejects table that keeps the bad ones."""
+    bad = dimensions.validate_product_master(read_raw(spark, source_dir, "product_master"))
+    return wh.store_rejects(spark, scratch_dir(spark, "warehouse"), "product_line_rejects", bad, "master", "product check")
 
 
 def store_name_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -123,29 +139,58 @@ def dimension_load_status(spark: SparkSession, source_dir: str,
                           cutoff: dt.datetime = dt.datetime(2016, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
     """Compares a warehouse loaded from the deliveries received before ``cutoff``
     (UTC) with what all deliveries would load."""
-    from pyspark.sql import functions as F
     customers = read_raw(spark, source_dir, "customer_master")
     products = read_raw(spark, source_dir, "product_master")
     before = F.col("received_at") < F.lit(cutoff).cast("timestamp")
     return dimensions.dimension_load_status(customers, products, customers.where(before), products.where(before))
 
 
+def _delivery_rows(spark: SparkSession, source_dir: str, names: tuple[str, ...], day: dt.date) -> DataFrame:
+    """Load dimensions from what arrived before ``day``, then the delivery of
+    ``day``; the rows that the delivery appended to the first of ``names``."""
+    warehouse = scratch_dir(spark, "warehouse")
+    masters = read_raw(spark, source_dir, "customer_master"), read_raw(spark, source_dir, "product_master")
+    received = utc_date("received_at")
+    for source, when in (("earlier", received < day), (str(day), received == day)):
+        rows = dict(dimensions.arrived(*masters, when).items())
+        load = wh.load_dimensions(spark, warehouse, {n: rows[n] for n in names}, source)
+    return wh.read_dimension(spark, warehouse, names[0], load).select(*rows[names[0]].columns)
+
+
 def incremental_customer_load(spark: SparkSession, source_dir: str,
                               day: dt.date = DEFAULT_DELIVERY_DAY) -> DataFrame:
-    return dimensions.incremental_customers(read_raw(spark, source_dir, "customer_master"), day)
+    """Customers that the delivery of ``day`` appends to the loaded dimension."""
+    return _delivery_rows(spark, source_dir, ("customer",), day)
 
 
 def incremental_product_load(spark: SparkSession, source_dir: str,
                              day: dt.date = DEFAULT_DELIVERY_DAY) -> DataFrame:
-    return dimensions.incremental_products(read_raw(spark, source_dir, "product_master"), day)
+    """Products that the delivery of ``day`` appends; its new stores and suppliers are loaded too."""
+    return _delivery_rows(spark, source_dir, ("product", "store", "supplier"), day)
+
+
+def _merged_history(spark: SparkSession, table: str, lines: DataFrame, key: str, attrs: list[str],
+                    id_type: str | None = None) -> DataFrame:
+    """Merge all deliveries but the newest into a stored history, then the newest,
+    which closes the versions that it replaces; read the table back."""
+    warehouse = scratch_dir(spark, "warehouse")
+    newest = lines.agg(F.max("file_name")).first()[0]
+    for source, part in (("earlier", F.col("file_name") < newest), ("newest", F.col("file_name") == newest)):
+        wh.merge_history(spark, warehouse, table, lines.where(part), key, attrs, id_type=id_type, source=source)
+    return wh.read_history(spark, warehouse, table).select(
+        "id", "version", *attrs, "valid_from", "valid_to", "is_current")
 
 
 def customer_scd2_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    return history.customer_scd2_history(read_raw(spark, source_dir, "customer_master"))
+    """The stored type-2 history of customers."""
+    lines = dimensions.accepted_customer_lines(read_raw(spark, source_dir, "customer_master"))
+    return _merged_history(spark, "customer_history", lines, "customer_id", dimensions.CUSTOMER_ATTRS)
 
 
 def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    return history.product_price_history(read_raw(spark, source_dir, "product_master"))
+    """The stored type-2 history of products: category, price, store and supplier."""
+    lines = dimensions.accepted_product_lines(read_raw(spark, source_dir, "product_master"))
+    return _merged_history(spark, "product_history", lines, "product_key", dimensions.PRODUCT_ATTRS, "string")
 
 
 def fact_asof_customer_version(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -177,7 +222,9 @@ def build_type2_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- feed quality and accounting ---------------------------------------------------------
 
 def feed_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    return fact.feed_rejects(read_raw(spark, source_dir, "purchase_feed"))
+    """Check the feed lines; the rejects table that keeps those that cannot become facts."""
+    bad = fact.feed_rejects(read_raw(spark, source_dir, "purchase_feed"))
+    return wh.store_rejects(spark, scratch_dir(spark, "warehouse"), "rejects", bad, "feed", "feed check")
 
 
 def duplicate_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -189,7 +236,9 @@ def feed_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def pending_facts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return fact.pending_facts(read_raw(spark, source_dir, "purchase_feed"), _dims(spark, source_dir))
+    """Load the warehouse; its stored orders that wait for dimension data."""
+    return wh.read_pending(spark, built_warehouse(spark, source_dir)).select(
+        "id", "file_name", "row_idx", "customer_id", F.col("product_key").cast("string").alias("product_id"), "missing")
 
 
 def orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -377,7 +426,6 @@ def retry_pending_facts(spark: SparkSession, source_dir: str,
     """Warehouse loaded with everything received before ``cutoff``; then the
     later master deliveries arrive and a retry load (no new feed lines)
     releases the waiting transactions they complete. Returns the released facts."""
-    from pyspark.sql import functions as F
     warehouse = scratch_dir(spark, "warehouse")
     customers, products, feed = _raw(spark, source_dir)
     c = F.lit(cutoff).cast("timestamp")
@@ -409,7 +457,6 @@ def fact_compaction(spark: SparkSession, source_dir: str,
                     cutoff: dt.datetime = dt.datetime(2021, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
     """Load the feed month by month (UTC month of landing), compact the facts of
     the months before ``cutoff`` and return the fact table."""
-    from pyspark.sql import functions as F
     warehouse = scratch_dir(spark, "warehouse")
     customers, products, feed = _raw(spark, source_dir)
     wh.load_master_data(spark, warehouse, customers, products, MASTER_LOAD)
@@ -425,7 +472,6 @@ def fact_as_published(spark: SparkSession, source_dir: str,
                       moment: dt.datetime = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
     """Load what had arrived by ``moment``, then everything since, and read the
     fact table as it stood in between, to reproduce a report of that day."""
-    from pyspark.sql import functions as F
     warehouse = scratch_dir(spark, "warehouse")
     customers, products, feed = _raw(spark, source_dir)
     arrived = F.lit(moment).cast("timestamp")
@@ -442,7 +488,6 @@ def warehouse_rebuild(spark: SparkSession, source_dir: str,
                       cutoff: dt.datetime = dt.datetime(2018, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
     """Reset a warehouse that holds only what arrived from ``cutoff`` on, load it
     anew from everything, and return the fact table that its location now shows."""
-    from pyspark.sql import functions as F
     location = scratch_dir(spark, "warehouse")
     customers, products, feed = _raw(spark, source_dir)
     since = F.lit(cutoff).cast("timestamp")

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwise.functions.calendar import utc_date
 from martwise.operators.dedup import LINE_ORDER, distinct_lines, first_per_key
 from martwise.sources.tables import customer_lines, product_lines
 
@@ -67,7 +66,11 @@ def customer_winners(raw: DataFrame) -> DataFrame:
 
 def dim_customer(raw: DataFrame) -> DataFrame:
     """One row per customer from its first accepted line, attributes as typed."""
-    return customer_winners(raw).select(F.col("customer_id").alias("id"), *CUSTOMER_ATTRS)
+    return _as_customers(customer_winners(raw))
+
+
+def _as_customers(winners: DataFrame) -> DataFrame:
+    return winners.select(F.col("customer_id").alias("id"), *CUSTOMER_ATTRS)
 
 
 # --- products, stores, suppliers ----------------------------------------------
@@ -113,18 +116,25 @@ def _product_accepted() -> Column:
         F.col("product_category").isNull() | (F.length("product_category") <= MAX_CATEGORY_LEN))
 
 
+def accepted_product_lines(raw: DataFrame) -> DataFrame:
+    """Typed product lines that the dimension accepts; exact copies stay."""
+    return product_lines(raw, distinct=False).where(_product_accepted())
+
+
 def product_winners(raw: DataFrame) -> DataFrame:
     """Per product key, its first accepted line (several raw codes may share a key)."""
-    lines = product_lines(raw, distinct=False).where(_product_accepted())
-    return first_per_key(lines, ["product_key"], LINE_ORDER,
+    return first_per_key(accepted_product_lines(raw), ["product_key"], LINE_ORDER,
                          ["product_id"] + PRODUCT_ATTRS + ["received_at"])
 
 
 def dim_product(raw: DataFrame) -> DataFrame:
     """One row per product key; id is the key as decimal text."""
-    return product_winners(raw).select(
-        F.col("product_key").cast("string").alias("id"),
-        "product_category", "price", "supplier_id", "store_id")
+    return _as_products(product_winners(raw))
+
+
+def _as_products(winners: DataFrame) -> DataFrame:
+    return winners.select(F.col("product_key").cast("string").alias("id"),
+                          "product_category", "price", "supplier_id", "store_id")
 
 
 def _named_winners(raw: DataFrame, key: str, name: str) -> DataFrame:
@@ -135,14 +145,20 @@ def _named_winners(raw: DataFrame, key: str, name: str) -> DataFrame:
 
 def dim_store(raw: DataFrame) -> DataFrame:
     """One row per store id with the first name seen, spelled as written."""
-    return _named_winners(raw, "store_id", "store_name").select(
-        F.col("store_id").alias("id"), "store_name")
+    return _as_stores(_named_winners(raw, "store_id", "store_name"))
+
+
+def _as_stores(winners: DataFrame) -> DataFrame:
+    return winners.select(F.col("store_id").alias("id"), "store_name")
 
 
 def dim_supplier(raw: DataFrame) -> DataFrame:
     """One row per supplier id with the first name seen, spelled as written."""
-    return _named_winners(raw, "supplier_id", "supplier_name").select(
-        F.col("supplier_id").alias("id"), F.col("supplier_name").alias("supp_name"))
+    return _as_suppliers(_named_winners(raw, "supplier_id", "supplier_name"))
+
+
+def _as_suppliers(winners: DataFrame) -> DataFrame:
+    return winners.select(F.col("supplier_id").alias("id"), F.col("supplier_name").alias("supp_name"))
 
 
 @dataclass
@@ -238,34 +254,13 @@ def dimension_load_status(customers: DataFrame, products: DataFrame,
                           (F.col("source_rows") == F.col("loaded_rows")) & (F.col("loaded_rows") > 0))
 
 
-def delivered_on(ts: str, day: dt.date) -> Column:
-    return utc_date(ts) == F.lit(day)
-
-
-def incremental_customers(raw: DataFrame, day: dt.date) -> DataFrame:
-    """Customers whose first accepted line arrives in the delivery of ``day``:
-    exactly what that delivery adds to the dimension."""
-    return (customer_winners(raw).where(delivered_on("received_at", day))
-            .select(F.col("customer_id").alias("id"), *CUSTOMER_ATTRS))
-
-
-def incremental_products(raw: DataFrame, day: dt.date) -> DataFrame:
-    """Products whose first accepted line arrives in the delivery of ``day``."""
-    return (product_winners(raw).where(delivered_on("received_at", day))
-            .select(F.col("product_key").cast("string").alias("id"),
-                    "product_category", "price", "supplier_id", "store_id"))
-
-
-def incremental_stores(raw: DataFrame, day: dt.date) -> DataFrame:
-    """Stores first seen in the delivery of ``day``."""
-    return (_named_winners(raw, "store_id", "store_name").where(delivered_on("received_at", day))
-            .select(F.col("store_id").alias("id"), "store_name"))
-
-
-def incremental_suppliers(raw: DataFrame, day: dt.date) -> DataFrame:
-    """Suppliers first seen in the delivery of ``day``."""
-    return (_named_winners(raw, "supplier_id", "supplier_name").where(delivered_on("received_at", day))
-            .select(F.col("supplier_id").alias("id"), F.col("supplier_name").alias("supp_name")))
+def arrived(customers: DataFrame, products: DataFrame, when: Column) -> Dimensions:
+    """The dimension rows whose winning line arrived ``when`` (a condition on
+    ``received_at``) says: for one delivery day, what its files add."""
+    return Dimensions(_as_customers(customer_winners(customers).where(when)),
+                      _as_products(product_winners(products).where(when)),
+                      _as_stores(_named_winners(products, "store_id", "store_name").where(when)),
+                      _as_suppliers(_named_winners(products, "supplier_id", "supplier_name").where(when)))
 
 
 def customer_key_page(customers_dim: DataFrame, start: int = 1000001, n: int = 500) -> DataFrame:

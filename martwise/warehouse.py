@@ -270,9 +270,12 @@ def _dim_storage_schema(name: str) -> StructType:
     return StructType(fields + [StructField("load_id", LongType(), False)])
 
 
-def read_dimension(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    """A dimension as loaded (logged loads only), with its validity columns."""
+def read_dimension(spark: SparkSession, warehouse: str, name: str, load_id: int | None = None) -> DataFrame:
+    """A dimension as loaded (logged loads only), with its validity columns;
+    with ``load_id`` only the rows that this load appended."""
     df = _read(spark, warehouse, name, _dim_storage_schema(name))
+    if load_id is not None:
+        df = df.where(F.col("load_id") == load_id)
     return _committed(df, spark, warehouse).drop("load_id")
 
 
@@ -307,6 +310,33 @@ def append_new_keys(spark: SparkSession, warehouse: str, name: str, rows: DataFr
     return int(written.get.get("rows", 0))
 
 
+def load_dimensions(spark: SparkSession, warehouse: str, rows: dict[str, DataFrame], source: str,
+                    loaded_at: dt.datetime | None = None) -> int:
+    """Append the rows of some dimensions (by name) whose keys are not loaded yet,
+    stamped with validity, as the load of the delivery ``source``; returns its id.
+    A delivery that has been loaded appends nothing when it comes again."""
+    load = begin_load(spark, warehouse, "master", source)
+    if not load.finished:
+        for name, df in rows.items():
+            append_new_keys(spark, warehouse, name, df, load.load_id, loaded_at)
+        _log_load(spark, warehouse, load)
+    return load.load_id
+
+
+def store_rejects(spark: SparkSession, warehouse: str, table: str, rows: DataFrame, kind: str, source: str) -> DataFrame:
+    """Append rejected lines to the rejects table ``table`` and return the table.
+
+    A line (file name and line index) that the table holds already is not stored
+    again. ``kind`` and ``source`` name the load, as for ``begin_load``."""
+    schema = StructType([*rows.schema.fields, StructField("load_id", LongType(), False)])
+    load = begin_load(spark, warehouse, kind, source)
+    if not load.finished:
+        known = _committed(_read(spark, warehouse, table, schema), spark, warehouse, load.load_id).select(*LINE_ORDER)
+        _write(rows.join(known, list(LINE_ORDER), "left_anti"), warehouse, table, ["load_id"], load.load_id)
+        _log_load(spark, warehouse, load)
+    return _committed(_read(spark, warehouse, table, schema), spark, warehouse).select(*rows.columns)
+
+
 def load_master_data(spark: SparkSession, warehouse: str, customers: DataFrame, products: DataFrame,
                      load_id: int | None = None, loaded_at: dt.datetime | None = None) -> DataFrame:
     """Load the four dimensions from raw master rows, appending only keys not

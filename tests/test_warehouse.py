@@ -253,3 +253,30 @@ def test_compaction_and_replays_change_no_fact(spark):
         assert sorted(wh.read_fact(spark, w).collect(), key=str) == expected
         load(up_to - 2)
         assert sorted(wh.read_fact(spark, w).collect(), key=str) == expected
+
+
+def test_delivery_appends_new_keys_once(spark):
+    w = _fresh()
+    early = Dimensions.from_masters(fixtures.customers(spark, late=False), fixtures.products(spark))
+    wh.load_dimensions(spark, w, dict(early.items()), "first", dt.datetime(2020, 1, 1))
+    loaded = _rows(wh.read_dimension(spark, w, "customer"))
+    changed = fixtures.customers(spark).withColumn("age", F.lit("55+"))   # sends known customers with another age
+    later = Dimensions.from_masters(changed, fixtures.products(spark))
+    for _ in range(2):
+        load = wh.load_dimensions(spark, w, dict(later.items()), "second", dt.datetime(2020, 2, 1))
+        assert [r["id"] for r in wh.read_dimension(spark, w, "customer", load).collect()] == [103]
+        assert wh.read_dimension(spark, w, "store", load).isEmpty()
+        stored = wh.read_dimension(spark, w, "customer").collect()
+        assert sorted((tuple(r) for r in stored if r["id"] != 103), key=repr) == loaded
+        assert all(r["is_current"] and r["valid_to"] is None and r["valid_from"] for r in stored)
+    assert wh.logged_loads(spark, w).count() == 2
+
+
+def test_rejected_lines_are_stored_once(spark):
+    w = _fresh()
+    bad = fact_plans.feed_rejects(fixtures.feed(spark))
+    wanted = _rows(bad)
+    assert _rows(wh.store_rejects(spark, w, "rejects", bad.limit(1), "feed", "part")) != wanted
+    for source in ("whole", "whole", "again"):
+        assert _rows(wh.store_rejects(spark, w, "rejects", bad, "feed", source)) == wanted
+    assert _rows(wh.read_rejects(spark, w)) == wanted
