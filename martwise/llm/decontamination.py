@@ -2,11 +2,15 @@
 
 A short item in a long document has a Jaccard similarity near zero, so the
 search asks for containment: which share of the item's word shingles does the
-document hold? Items are partitioned by size. From an item of n distinct
-shingles at most ``missing = n - ceil(containment * n)`` may be absent, so of its
-``missing + 1`` smallest shingle hashes, its MinHash sketch, at least one is in
-every document that contains the item. Documents that meet a sketch are then
-compared with the item's whole shingle set.
+document hold? Items are partitioned by size, a partition holding those of up
+to twice the shingles of the one before. Its largest item can lack
+``missing = floor((1 - containment) * size)`` shingles and still match, so of the
+``missing + 1`` smallest shingle hashes of any item in it, the item's MinHash
+sketch, at least one is in every document that contains the item. Documents that
+meet a sketch are then compared with the item's whole shingle set.
+
+Items of fewer words than a shingle are one shingle of their own length, and
+documents are searched for runs of that length too.
 
 All steps are DataFrame functions.
 """
@@ -22,27 +26,36 @@ SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 
 
-def shingles(text: Column, words: int = SHINGLE_WORDS) -> Column:
-    """Hashes of a text's runs of ``words`` words; letters and digits count, case doesn't.
+def tokens(text: Column) -> Column:
+    """A text's words: letters and digits count, case doesn't."""
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+"), "")
+
+
+def shingles(text: Column, widths: list[int]) -> Column:
+    """Hashes of a text's runs of as many words as ``widths`` say."""
+    def runs(w: Column, width: int) -> Column:
+        return F.when(F.size(w) < width, F.array().cast("array<bigint>")).otherwise(
+            F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(w) - (width - 1))),
+                        lambda i: F.xxhash64(*[F.try_element_at(w, i + k) for k in range(width)])))
 
-    A text of fewer words is one shingle; a null or wordless text has none.
-    """
-    tokens = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+"), "")
     # A one-element array carries the words through the next step, so that they are split once.
-    per_text = F.transform(F.array(tokens), lambda w: F.when(F.size(w) == 0, F.array().cast("array<bigint>")).otherwise(
-        F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(w) - (words - 1))),
-                    lambda i: F.xxhash64(*[F.try_element_at(w, i + k) for k in range(words)]))))
-    return F.element_at(per_text, 1)
+    return F.element_at(F.transform(F.array(tokens(text)), lambda w: F.concat(*[runs(w, n) for n in widths])), 1)
+
 
+def item_shingles(items: DataFrame, widths: list[int], containment: float = CONTAINMENT) -> DataFrame:
+    """item_id, shingle, wanted (shingles that make a match), n_shingles and whether the sketch holds it.
 
-def item_shingles(items: DataFrame, containment: float = CONTAINMENT, words: int = SHINGLE_WORDS) -> DataFrame:
-    """item_id, shingle, wanted (shingles that make a match) and whether the sketch holds it."""
-    sets = (items.select("item_id", F.explode(F.array_distinct(shingles(F.col("text"), words))).alias("shingle"))
+    An item's shingles have the largest of ``widths`` that its words fill."""
+    hashes = F.coalesce(*[F.when(F.size(tokens(F.col("text"))) >= n, shingles(F.col("text"), [n]))
+                          for n in sorted(widths, reverse=True)])
+    sets = (items.select("item_id", F.explode(F.array_distinct(hashes)).alias("shingle"))
             .groupBy("item_id").agg(F.sort_array(F.collect_set("shingle")).alias("all")))
-    wanted = F.ceil(F.size("all") * F.lit(containment) - F.lit(1e-9)).cast("int")
-    return (sets.withColumn("wanted", wanted)
-            .select("item_id", "wanted", F.size("all").alias("n_shingles"), F.posexplode("all").alias("rank", "shingle"))
-            .withColumn("in_sketch", F.col("rank") <= F.col("n_shingles") - F.col("wanted")).drop("rank"))
+    n = F.size("all")
+    largest = F.pow(F.lit(2), F.ceil(F.log2(n)))   # size of the partition's largest items
+    return (sets.select("item_id", F.ceil(n * F.lit(containment) - F.lit(1e-9)).cast("int").alias("wanted"),
+                        n.alias("n_shingles"), F.floor(largest * F.lit(1 - containment) + F.lit(1e-9)).alias("missing"),
+                        F.posexplode("all").alias("rank", "shingle"))
+            .withColumn("in_sketch", F.col("rank") <= F.col("missing")).drop("rank", "missing"))
 
 
 def contaminated(documents: DataFrame, items: DataFrame, containment: float = CONTAINMENT,
@@ -52,17 +65,19 @@ def contaminated(documents: DataFrame, items: DataFrame, containment: float = CO
     Also returned: n_shingles of the item and n_found of them. Items without
     words match nothing; rows with a null doc_id or item_id are left out; rows
     that share an item_id are one item, rows that share a doc_id one document.
-    An item of fewer than ``words`` words is found only in documents that consist
-    of exactly these words, not inside longer ones.
+    An item of fewer than ``words`` words is found wherever these words follow one another.
     """
-    known = item_shingles(items.where("item_id IS NOT NULL"), containment, words)
+    items = items.where("item_id IS NOT NULL")
+    lengths = items.select(F.least(F.size(tokens(F.col("text"))), F.lit(words)).alias("n")).where("n > 0").distinct()
+    widths = sorted({words, *[r["n"] for r in lengths.collect()]})   # 1 to ``words`` at most
+    known = item_shingles(items, widths, containment)
     texts = documents.select(F.col("doc_id"), F.col("text")).where("doc_id IS NOT NULL")
     sketch = known.where("in_sketch").select("item_id", "shingle")
-    candidates = stored(texts.select("doc_id", F.explode(shingles(F.col("text"), words)).alias("shingle"))
+    candidates = stored(texts.select("doc_id", F.explode(shingles(F.col("text"), widths)).alias("shingle"))
                         .join(sketch, "shingle").select("doc_id", "item_id").distinct(), "candidates")
     doubtful = candidates.select("doc_id").distinct()
     found = (texts.join(doubtful, "doc_id", "left_semi")
-             .select("doc_id", F.explode(shingles(F.col("text"), words)).alias("shingle"))
+             .select("doc_id", F.explode(shingles(F.col("text"), widths)).alias("shingle"))
              .join(known.select("item_id", "shingle", "wanted", "n_shingles"), "shingle").distinct()
              .groupBy("doc_id", "item_id", "wanted", "n_shingles").agg(F.count("*").alias("n_found")))
     return (found.where("n_found >= wanted").join(candidates, ["doc_id", "item_id"], "left_semi")
