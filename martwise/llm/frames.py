@@ -21,3 +21,14 @@ def map_frames(df: DataFrame, function: Callable[[Iterator[pd.DataFrame]], Itera
             yield pa.RecordBatch.from_pandas(frame, schema=target, preserve_index=False)
 
     return df.mapInArrow(run, schema)
+
+
+def unused(columns: list[str], *names: str) -> list[str]:
+    """``names``, each lengthened until no column of ``columns`` is called that, in any case."""
+    taken = {c.lower() for c in columns}
+    out = []
+    for name in names:
+        while name in taken:
+            name += "_"
+        out.append(name)
+    return out

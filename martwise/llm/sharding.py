@@ -10,14 +10,15 @@ again. Any arrangement of the rows is equally likely.
 from __future__ import annotations
 
 import numpy as np
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from martwise.llm.frames import unused
 from martwise.llm.storage import stored
 
 BLOCK_ROWS = 200_000  # rows of a shard that are put in order together, about
+PLACE_BITS = 33  # of a row's id from monotonically_increasing_id; the partition stands above them
 
 
 def communication_matrix(rows: list[int], shards: int, seed: int) -> np.ndarray:
@@ -37,43 +38,47 @@ def shuffled_shards(table: DataFrame, shards: int = 16, seed: int = 0, block_row
 
     Any columns, nulls and repeated rows are allowed; columns that are called
     shard or slot are replaced. The table is stored first, so that counting and
-    dealing see the same partitions, also after executors are lost.
+    dealing see the same partitions, also after executors are lost or with another
+    number of cores.
     """
     if shards < 1:
         raise ValueError("at least one shard is needed")
-    table = stored(table.drop("shard", "slot"), "unsharded")
-    counted = table.groupBy(F.spark_partition_id().alias("part")).count().collect()  # a row per partition
-    counts = {r["part"]: r["count"] for r in counted}
-    parts = sorted(counts)
-    matrix = communication_matrix([counts[p] for p in parts], shards, seed)
-    plan = dict(zip(parts, matrix))
+    columns = table.drop("shard", "slot").columns
+    place, draw, block, nth, first = unused([*columns, "shard", "slot"], "place", "draw", "block", "nth", "first")
+    # A row's partition and its number there are stored with it. However the files are
+    # read later, by more or fewer cores, each row keeps its place in the deal.
+    table = stored(table.drop("shard", "slot").withColumn(place, F.monotonically_increasing_id()), "unsharded")
+    counted = table.groupBy(F.shiftright(place, PLACE_BITS).alias(block)).count().collect()  # a row per partition
+    counts = dict(sorted((r[0], r[1]) for r in counted))
+    plan = dict(zip(counts, communication_matrix(list(counts.values()), shards, seed)))
 
     def deal(batches):
         import pyarrow as pa
 
-        part = TaskContext.get().partitionId()
-        rng = np.random.default_rng([seed, part])
-        to = rng.permutation(np.repeat(np.arange(shards, dtype=np.int32), plan.get(part, np.zeros(shards, int))))
-        at = 0
+        dealt, to = None, None
         for batch in batches:
-            n = batch.num_rows
-            if at + n > len(to):
-                raise RuntimeError("the partitions changed after they were counted")
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(to[at:at + n]), pa.array(rng.integers(0, 1 << 62, n))],
-                names=[*batch.schema.names, "shard", "_draw"])
-            at += n
+            places = batch.column(place).to_numpy()
+            parts = places >> PLACE_BITS
+            target = np.empty(len(places), np.int32)
+            for part in np.unique(parts).tolist():
+                if part != dealt:
+                    rng = np.random.default_rng([seed, part])
+                    dealt, to = part, rng.permutation(np.repeat(np.arange(shards, dtype=np.int32), plan[part]))
+                here = parts == part
+                target[here] = to[places[here] & ((1 << PLACE_BITS) - 1)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(target)], names=[*batch.schema.names, "shard"])
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in table.schema)
-    dealt = table.mapInArrow(deal, f"{kinds}, shard int, _draw long")
+    dealt = table.mapInArrow(deal, f"{kinds}, shard int").withColumn(
+        draw, F.shiftrightunsigned(F.xxhash64(F.lit(seed), place), 2))
     blocks = max(1, -(-sum(counts.values()) // (shards * block_rows)))
-    dealt = dealt.withColumn("_block", F.floor(F.col("_draw") / F.lit((1 << 62) / blocks)).cast("int"))
-    sizes = dealt.groupBy("shard", "_block").count()
-    before = Window.partitionBy("shard").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = sizes.select("shard", "_block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_first"))
-    order = Window.partitionBy("shard", "_block").orderBy("_draw")
-    return (dealt.withColumn("_nth", F.row_number().over(order)).join(firsts, ["shard", "_block"])
-            .select(*table.columns, "shard", (F.col("_first") + F.col("_nth") - 1).alias("slot")))
+    dealt = dealt.withColumn(block, F.floor(F.col(draw) / F.lit((1 << 62) / blocks)).cast("int"))
+    sizes = dealt.groupBy("shard", block).count()
+    before = Window.partitionBy("shard").orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    firsts = sizes.select("shard", block, F.coalesce(F.sum("count").over(before), F.lit(0)).alias(first))
+    order = Window.partitionBy("shard", block).orderBy(draw, place)
+    return (dealt.withColumn(nth, F.row_number().over(order)).join(firsts, ["shard", block])
+            .select(*columns, "shard", (F.col(first) + F.col(nth) - 1).alias("slot")))
 
 
 def document_shards(spark, folder: str) -> DataFrame:
