@@ -34,7 +34,8 @@ def basket_affinity(fact: DataFrame, size: int, n: int = 5) -> DataFrame:
                   .orderBy(F.col("n").desc()).limit(n).collect())
     threshold = best_items[-1]["n"] if len(best_items) == n else 1
     while True:
-        sets = frequent_itemset_counts(items, BASKET, "product_id", size, threshold)
+        # Stored, so that counting the sets and ranking them form the pairs once.
+        sets = frequent_itemset_counts(items, BASKET, "product_id", size, threshold).checkpoint(eager=True)
         if threshold <= 1 or sets.count() >= n:
             break
         threshold = max(1, threshold // 4)

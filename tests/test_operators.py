@@ -77,17 +77,19 @@ def test_itemsets_match_brute_force(spark):
     for size in (2, 3):
         brute = Counter(s for b in baskets.values() for s in itertools.combinations(sorted(b), size))
         for t in (1, 3):
-            got = {tuple(r[:size]): r["baskets"] for r in frequent_itemset_counts(items, ["c", "d"], "p", size, t).collect()}
-            assert got == {k: v for k, v in brute.items() if v >= t}
+            for cell_items in (2, 1000):   # baskets spread over several cells, and in one
+                found = frequent_itemset_counts(items, ["c", "d"], "p", size, t, cell_items)
+                assert {tuple(r[:size]): r["baskets"] for r in found.collect()} == {k: v for k, v in brute.items() if v >= t}
 
 
 def test_ordered_pair_counts_match_brute_force(spark):
     from martwise.operators.affinity import ordered_pair_counts
     rows = [(1, "a"), (1, "b"), (1, "a"), (2, "b"), (3, "c"), (3, "c"), (None, "d")]
     df = spark.createDataFrame(rows, "basket int, item string")
-    got = {(r["item_1"], r["item_2"]): r["together"] for r in ordered_pair_counts(df, "basket", "item").collect()}
     want = Counter((a, b) for k1, a in rows for k2, b in rows if k1 is not None and k1 == k2)
-    assert got == dict(want)
+    for cell_items in (1, 1000):
+        found = ordered_pair_counts(df, "basket", "item", cell_items).collect()
+        assert {(r["item_1"], r["item_2"]): r["together"] for r in found} == dict(want)
 
 
 def test_spikes_are_decided_exactly(spark):
