@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from martwise.functions.calendar import calendar_columns, utc_month
 from martwise.operators.dedup import LINE_ORDER, first_per_key
-from martwise.operators.joins import join_dimension
+from martwise.operators.joins import HotKeys, join_dimension
 from martwise.plans.dimensions import DIMENSION_CTES_SQL, Dimensions, dimension_ctes_sql
 from martwise.schemas import FACT_COLUMNS
 from martwise.sources.tables import feed_lines
@@ -83,10 +83,11 @@ def match_dimensions(winners: DataFrame, dims: Dimensions) -> DataFrame:
     keyed = winners.withColumn("product_id", F.col("product_key").cast("string"))
     spread = ["order_id"]
     rows = dims.rows or {}
+    hot = HotKeys(keyed, "customer_id", "product_id")
     matched = join_dimension(keyed, customer, "customer_id", "left", salt_by=spread,
-                             dim_rows=rows.get("customer"))
+                             dim_rows=rows.get("customer"), hot_keys=hot)
     matched = join_dimension(matched, product_outlets(dims), "product_id", "left", salt_by=spread,
-                             dim_rows=rows.get("product"))
+                             dim_rows=rows.get("product"), hot_keys=hot)
     missing = (F.when(F.col("_has_customer").isNull(), F.lit("customer"))
                .when(F.col("_has_product").isNull(), F.lit("product"))
                .when(F.col("_has_store").isNull(), F.lit("store"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from martwise.operators.affinity import basket_items, frequent_itemset_counts
 from martwise.operators.dedup import first_per_key
-from martwise.operators.joins import join_dimension
+from martwise.operators.joins import HotKeys, join_dimension
 from martwise.operators.ranking import flag_spikes, top_n_with_ties, with_previous_period
 
 
@@ -57,10 +57,15 @@ def test_salted_join_equals_plain_join(spark):
     dims = [(1, "one"), (2, "two"), (3, "three"), (4, "four")]
     f = spark.createDataFrame(facts, "id int, k int")
     d = spark.createDataFrame(dims, "k int, name string")
+    hot = HotKeys(f, "id", "k")
     for how in ("left", "inner"):
         salted = join_dimension(f, d, "k", how, hot_rows=20, broadcast_rows=0, salt_by=["id"]).collect()
         plain = f.join(d, "k", how).collect()
         assert sorted(map(tuple, salted), key=repr) == sorted(map(tuple, plain), key=repr)
+        shared = join_dimension(f, d, "k", how, hot_rows=20, broadcast_rows=0, salt_by=["id"], hot_keys=hot).collect()
+        assert sorted(map(tuple, shared), key=repr) == sorted(map(tuple, plain), key=repr)
+    assert {r["k"]: r["count"] for r in hot.counts("k").collect()} == Counter(k for _, k in facts if k is not None)
+    assert HotKeys(f.limit(0), "k").counts("k").isEmpty()
 
 
 def test_itemsets_match_brute_force(spark):

@@ -280,3 +280,16 @@ def test_rejected_lines_are_stored_once(spark):
     for source in ("whole", "whole", "again"):
         assert _rows(wh.store_rejects(spark, w, "rejects", bad, "feed", source)) == wanted
     assert _rows(wh.read_rejects(spark, w)) == wanted
+
+
+def test_facts_do_not_depend_on_how_dimensions_are_joined(spark):
+    c, p, f = fixtures.customers(spark), fixtures.products(spark), fixtures.feed(spark)
+    expected = _rows(fact_plans.transaction_fact(f, Dimensions.from_masters(c, p)))
+    settings = {"martwise.join.broadcastRows": "0", "martwise.join.hotKeyRows": "2"}
+    try:   # as with dimensions too large to broadcast
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        assert _rows(fact_plans.transaction_fact(f, Dimensions.from_masters(c, p))) == expected
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
