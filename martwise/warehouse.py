@@ -9,6 +9,7 @@ Layout under one warehouse folder:
     released/    orders that a later load turned into facts, or found to wait for something else
     rejects/     feed lines that cannot become facts, with a reason, per load_id
     winners/     (order_id, file_name, row_idx) chosen as winner by each load
+    winner_index/  winners of earlier loads by blocks of order ids
     superseded/  earlier winners replaced by a line that precedes them
     fact_compacted/  facts of all loads up to one, in few files; compactions/ lists the finished ones
     load_ids/    a marker for each load id that a job has taken
@@ -40,7 +41,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from martwise import markers, schemas
+from martwise import markers, order_index, schemas
 from martwise.functions.calendar import calendar_columns
 from martwise.operators.dedup import LINE_ORDER, first_per_key
 from martwise.plans.dimensions import Dimensions, stamp_validity
@@ -456,6 +457,33 @@ def read_winners(spark: SparkSession, warehouse: str) -> DataFrame:
     return _rows(spark, warehouse, "winners", WINNER_SCHEMA)
 
 
+def index_winners(spark: SparkSession, warehouse: str) -> bool:
+    """Index the winners of the loads finished since the last call, so that later
+    loads find their orders among them without reading them all. Returns whether
+    there were any. To be called now and then; a load reads winners that are not
+    indexed yet as a whole. The outcome of loads doesn't depend on it."""
+    folder = _path(warehouse, "winner_index")
+    chain = order_index.parts(spark, folder)
+    done = chain[0].up_to if chain else 0
+    since = load_log(spark, warehouse).where(F.col("load_id") > done).agg(F.max("load_id"), F.sum("new_winners")).first()
+    if not since[1]:
+        return False
+    rows = _rows(spark, warehouse, "winners", WINNER_SCHEMA, since[0] + 1).where(F.col("load_id") > done)
+    order_index.add(spark, folder, rows, since[0], since[1])
+    return True
+
+
+def _earlier_winners(spark: SparkSession, warehouse: str, orders: DataFrame, before: int) -> DataFrame:
+    """Winners of the loads before ``before``, at least all those of ``orders`` (order_id)."""
+    folder = _path(warehouse, "winner_index")
+    chain = order_index.parts(spark, folder, before)
+    rows = _rows(spark, warehouse, "winners", WINNER_SCHEMA, before)
+    if not chain:
+        return rows.drop("load_id")
+    rows = rows.where(F.col("load_id") > chain[0].up_to).drop("load_id")
+    return rows.unionByName(order_index.near(spark, folder, chain, orders))
+
+
 def read_pending(spark: SparkSession, warehouse: str) -> DataFrame:
     """Winners waiting for dimension data, as of the last logged load."""
     return _waiting(spark, warehouse).drop("load_id")
@@ -554,7 +582,7 @@ def load_feed(spark: SparkSession, warehouse: str, raw_lines: DataFrame, dims: D
     # not de-duplicated as a whole; only the (few) rejected lines are.
     lines = feed_lines(raw_lines, distinct=False).withColumn("reason", feed_reject_reason())
     candidates = first_per_key(lines.where(F.col("reason").isNull()), ["order_id"], LINE_ORDER, WINNER_VALUES)
-    prior = _rows(spark, warehouse, "winners", WINNER_SCHEMA, load_id)
+    prior = _earlier_winners(spark, warehouse, lines.where(F.col("reason").isNull()).select("order_id"), load_id)
     # Only the batch's own orders matter: filter the history by them before
     # reducing it, so the shuffle carries the batch's orders, not all orders.
     prior = prior.join(candidates.select("order_id"), "order_id", "left_semi")
