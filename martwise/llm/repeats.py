@@ -98,22 +98,31 @@ class Batch:
         self.ids, self.texts = [ids[i] for i in order], [texts[i] for i in order]
         self.ranks = np.array([np.iinfo(np.int64).max if i is None else i for i in self.ids], np.int64)
 
-    def slices(self, size: int = SLICE_BYTES):
-        """Number of the first text, the texts' bytes end to end, and their ends."""
+    def slices(self, length: int, size: int = SLICE_BYTES):
+        """Number of the first text, its bytes before the slice, the texts' bytes end to end, and their ends.
+
+        A longer text is cut so that each of its windows lies in one slice.
+        """
         first = 0
         while first < len(self.texts):
+            if len(self.texts[first]) > size + length:
+                for before in range(0, len(self.texts[first]) - length + 1, size):
+                    part = self.texts[first][before:before + size + length - 1]
+                    yield first, before, np.frombuffer(part, np.uint8), np.array([len(part)])
+                first += 1
+                continue
             last, held = first, 0
             while last < len(self.texts) and (not held or held + len(self.texts[last]) <= size):
                 held += len(self.texts[last])
                 last += 1
             part = self.texts[first:last]
-            yield first, np.frombuffer(b"".join(part), np.uint8), np.cumsum([len(t) for t in part])
+            yield first, 0, np.frombuffer(b"".join(part), np.uint8), np.cumsum([len(t) for t in part])
             first = last
 
     def anchors(self, length: int) -> list[tuple]:
         """Each slice with its anchors, if it has any."""
-        found = [(*part, anchors(*part[1:], length)) for part in self.slices()]
-        return [f for f in found if len(f[3][0])]
+        found = [(*part, anchors(*part[2:], length)) for part in self.slices(length)]
+        return [f for f in found if len(f[-1][0])]
 
 
 def ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -251,7 +260,7 @@ def without_repeats(documents: DataFrame, length: int = LENGTH, batch_bytes: int
         shared |= counts > 1  # an anchor that this batch has more than once
         wanted = hashes[shared]
         parts = []
-        for first, data, ends, (h, at, low, high) in found:
+        for first, before, data, ends, (h, at, low, high) in found:
             h = h >> drop << drop
             use = np.isin(h, wanted)
             h, at, low, high = h[use], at[use], low[use], high[use]
@@ -262,7 +271,7 @@ def without_repeats(documents: DataFrame, length: int = LENGTH, batch_bytes: int
             rows[:, :-2] = np.lib.stride_tricks.sliding_window_view(padded, width - 2)[at]
             rows[:, -2], rows[:, -1] = low - at + reach, high - at + reach
             rows[:, :-2][(column < rows[:, -2:-1]) | (column >= rows[:, -1:].astype(int) + length)] = 0
-            start = at - reach - np.append(0, ends)[text]  # of the row, in its text
+            start = before + at - reach - np.append(0, ends)[text]  # of the row, in its text
             parts.append((h, rows, first + text, start))
         if not parts:
             return pa.table([pa.array([], t) for t in SENT.values()], names=list(SENT))
@@ -314,12 +323,11 @@ def without_repeats(documents: DataFrame, length: int = LENGTH, batch_bytes: int
         for i, raw in enumerate(held.texts):
             own, kept, runs = spans[edges[i]:edges[i + 1]], raw, 0
             if len(own):
-                cover = np.zeros(len(raw) + 1, np.int32)
-                np.add.at(cover, own["first"], 1)
-                np.add.at(cover, own["last"] + length, -1)
-                gone = np.cumsum(cover[:-1]) > 0
-                runs = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
-                kept = np.frombuffer(raw, np.uint8)[~gone].tobytes()
+                own = own[np.argsort(own["first"], kind="stable")]
+                end = np.maximum.accumulate(own["last"] + length)
+                new = np.flatnonzero(own["first"][1:] > end[:-1]) + 1   # spans that touch no earlier one
+                gaps = zip([0, *end[new - 1].tolist(), int(end[-1])], [int(own["first"][0]), *own["first"][new].tolist(), len(raw)])
+                runs, kept = len(new) + 1, b"".join(raw[a:b] for a, b in gaps)
             out.append((held.ids[i], kept, len(raw), len(raw) - len(kept), runs))
         kinds = (pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
         return pa.table([pa.array(c, t) for c, t in zip(zip(*out) if out else ([],) * 5, kinds)],

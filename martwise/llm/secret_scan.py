@@ -15,6 +15,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwise.llm.frames import unused
 from martwise.session import scratch_dir
 
 # kind: (pattern, group that holds the value, least length of that group). Kinds are
@@ -64,7 +65,8 @@ def scan(versions: DataFrame, ledger: str, rule_version: str = RULE_VERSION) ->
 
     ``versions`` has a column text; ``ledger`` is the folder of the ledger,
     made if it is absent. Returned: blob, findings. A scan that stopped before
-    its table was complete is repeated by the next one.
+    its table was complete is repeated by the next one. Scans that run at the same
+    time may each add a blob, with the same findings.
     """
     spark = versions.sparkSession
     schema = f"blob string, findings {FINDINGS}"
@@ -72,7 +74,9 @@ def scan(versions: DataFrame, ledger: str, rule_version: str = RULE_VERSION) ->
     spark.createDataFrame([], schema).write.mode("append").parquet(folder)
     known = spark.read.schema(schema).parquet(folder)
     texts = versions.select(F.coalesce("text", F.lit("")).alias("text"))
-    unseen = (texts.withColumn("blob", blob(F.col("text"))).groupBy("blob").agg(F.first("text").alias("text"))
+    # All texts of a blob are equal. min, unlike first, lets Spark drop the known blobs
+    # before it shuffles texts, as long as it can send the ledger's to every task.
+    unseen = (texts.withColumn("blob", blob(F.col("text"))).groupBy("blob").agg(F.min("text").alias("text"))
               .join(known.select("blob"), "blob", "left_anti"))
     unseen.select("blob", findings(F.col("text")).alias("findings")).write.mode("append").parquet(folder)
     return spark.read.schema(schema).parquet(folder)
@@ -80,7 +84,7 @@ def scan(versions: DataFrame, ledger: str, rule_version: str = RULE_VERSION) ->
 
 def secrets_by_document(documents: DataFrame, ledger: str) -> DataFrame:
     """doc_id and findings of every row of ``documents``, read from the updated ledger."""
-    found = scan(documents, ledger)
+    found = scan(documents, ledger).dropDuplicates(["blob"])
     return documents.select("doc_id", blob(F.col("text")).alias("blob")).join(found, "blob").select("doc_id", "findings")
 
 
@@ -107,7 +111,8 @@ def redacted(text: Column, found: Column) -> Column:
 
 def redact_secrets(documents: DataFrame, ledger: str) -> DataFrame:
     """``documents`` with secrets in the text masked; every row and every other column stays."""
-    found = scan(documents, ledger).where(F.size("findings") > 0).select(F.col("blob").alias("_blob"), F.col("findings").alias("_found"))
-    joined = documents.join(found, blob(documents.text) == found["_blob"], "left")
-    masked = F.when(F.col("_found").isNull(), documents.text).otherwise(redacted(documents.text, F.col("_found")))
+    address, places = unused(documents.columns, "blob", "findings")
+    found = scan(documents, ledger).where(F.size("findings") > 0).dropDuplicates(["blob"]).toDF(address, places)
+    joined = documents.join(found, blob(documents.text) == found[address], "left")
+    masked = F.when(F.col(places).isNull(), documents.text).otherwise(redacted(documents.text, F.col(places)))
     return joined.select(*[masked.alias("text") if c == "text" else documents[c] for c in documents.columns])
