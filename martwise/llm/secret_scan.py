@@ -84,8 +84,10 @@ def scan(versions: DataFrame, ledger: str, rule_version: str = RULE_VERSION) ->
 
 def secrets_by_document(documents: DataFrame, ledger: str) -> DataFrame:
     """doc_id and findings of every row of ``documents``, read from the updated ledger."""
-    found = scan(documents, ledger).dropDuplicates(["blob"])
-    return documents.select("doc_id", blob(F.col("text")).alias("blob")).join(found, "blob").select("doc_id", "findings")
+    # Few blobs hold secrets; all others needn't meet their documents.
+    found = scan(documents, ledger).where(F.size("findings") > 0).dropDuplicates(["blob"])
+    joined = documents.select("doc_id", blob(F.col("text")).alias("blob")).join(found, "blob", "left")
+    return joined.select("doc_id", F.coalesce("findings", F.array().cast(FINDINGS)).alias("findings"))
 
 
 def document_secrets(spark, folder: str) -> DataFrame:

@@ -152,8 +152,15 @@ def near_duplicate_groups(spark, folder: str) -> DataFrame:
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """``documents`` with one row of each near-duplicate group: that of the smallest doc_id.
 
+    A row that stands several times, with equal doc_id and text, stays once. Different
+    texts under one doc_id stay or go together: they go only if all are copies.
     Rows without a doc_id can't be told apart and all stay.
     """
-    found = near_duplicates(documents)
-    copies = found.where("doc_id <> component_id").select(F.col("doc_id").alias("_copy_id"))
-    return documents.join(copies, documents.doc_id == copies["_copy_id"], "left_anti")
+    by_id = near_duplicates(documents).where(F.col("doc_id").isNotNull()).groupBy(F.col("doc_id").alias("_id")).agg(
+        F.min(F.col("doc_id") != F.col("component_id")).alias("copy"), F.count(F.lit(1)).alias("rows"))
+    special = stored(by_id.where("copy OR rows > 1"), "copies")
+    repeated = special.where("NOT copy")
+    single = documents.join(special, documents.doc_id == special["_id"], "left_anti")
+    # Only rows of repeated ids are compared by their texts.
+    return single.unionByName(documents.join(repeated, documents.doc_id == repeated["_id"], "left_semi")
+                              .dropDuplicates(["doc_id", "text"]))
