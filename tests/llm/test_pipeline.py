@@ -1,5 +1,7 @@
 """The corpus pipeline on small invented rows; texts, passwords and keys are made up."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,10 +47,10 @@ def test_every_stage_takes_effect(spark, folder):
     assert ids["quality"] - ids["near_duplicates"] >= {500, 501} and 7 in ids["near_duplicates"]
     assert sum(r["doc_id"] == 11 for r in kept["near_duplicates"]) == 1   # its row stands twice
     assert ids["near_duplicates"] - ids["decontamination"] == {504}
-    before = {r["doc_id"]: r["text"] for r in kept["decontamination"]}
-    changed = {r["doc_id"]: r["text"] for r in kept["secrets"] if r["text"] != before[r["doc_id"]]}
-    assert len(kept["secrets"]) == len(kept["decontamination"]) and changed.keys() == {503}
-    assert "Zx81kfQ09_pLmN" not in changed[503] and good(2000) in changed[503] and good(2100) in changed[503]
+    before, after = (Counter((r["doc_id"], r["text"]) for r in kept[name]) for name in ("decontamination", "secrets"))
+    (changed, masked), = (after - before).elements()
+    assert after.total() == before.total() and changed == 503
+    assert "Zx81kfQ09_pLmN" not in masked and good(2000) in masked and good(2100) in masked
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     totals = packed.groupBy("doc_id").agg(F.sum("length").alias("n"), F.max("doc_tokens").alias("all")).collect()
     assert {r["doc_id"] for r in totals} == ids["secrets"]
