@@ -37,7 +37,7 @@ from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -804,13 +804,23 @@ def catch_up_aggregates(spark: SparkSession, warehouse: str, aggregates: tuple)
 
 # --- type-2 history tables -------------------------------------------------------------
 
+def _history_schema(spark: SparkSession, warehouse: str, table: str) -> StructType | None:
+    """Columns of a stored history, from whichever merges have written it; None if none has."""
+    for folder in (table, f"passes/{table}"):
+        if _exists(spark, _path(warehouse, folder)):
+            fields = {f.name: f for f in spark.read.parquet(_path(warehouse, folder)).schema}
+            return StructType([*[f for n, f in fields.items() if n not in ("load_id", "pass_id")],
+                               StructField("load_id", LongType())])
+    return None
+
+
 def read_history(spark: SparkSession, warehouse: str, table: str, before: int | None = None) -> DataFrame:
     """A stored type-2 history: per (id, version) the row of the newest logged
     load (a later merge rewrites a version to close it)."""
-    path = _path(warehouse, table)
-    if not _exists(spark, path):
+    schema = _history_schema(spark, warehouse, table)
+    if schema is None:
         return None
-    rows = _committed(spark.read.parquet(path), spark, warehouse, before)
+    rows = _rows(spark, warehouse, table, schema, before)
     value_cols = [c for c in rows.columns if c not in ("id", "version", "load_id")]
     newest = first_per_key(rows.withColumn("_newest", -F.col("load_id")), ["id", "version"], ["_newest"],
                            value_cols)
@@ -872,24 +882,66 @@ def merge_history(spark: SparkSession, warehouse: str, table: str, lines: DataFr
 def merge_deliveries(spark: SparkSession, warehouse: str, table: str, lines: DataFrame, key: str,
                      attrs: list[str], id_type: str | None = None) -> int:
     """Merge every delivery (file) of ``lines`` that the stored history ``table``
-    does not hold yet, one after another in file order, each as a load of its own.
-    Returns how many deliveries were merged.
+    does not hold yet, in one pass, each as a load of its own, with the outcome of
+    merging them one after another in file order. Returns how many were merged.
 
-    The load log names the delivery of each merge, so a stopped run repeats at
-    most the delivery it was in."""
+    A version is stored by the load of the delivery that opened it and again,
+    closed, by the load of the one that replaced it. The load log names the
+    delivery of each load; a pass that stops before its end has merged none."""
     create_warehouse(spark, warehouse)
     done = load_log(spark, warehouse).where(F.col("kind") == "master").select(F.col("source").alias("_source"))
     source = F.concat(F.lit(f"{table}:"), "file_name")
     lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
     new = (lines.select("file_name").distinct().join(done, source == F.col("_source"), "left_anti")
            .orderBy("file_name").collect())   # one name per delivery file
-    for file_name, in new:
-        merge_history(spark, warehouse, table, lines.where(F.col("file_name") == file_name), key, attrs,
-                      id_type=id_type, source=f"{table}:{file_name}")
+    if new:
+        state = logged_loads(spark, warehouse).agg(F.max("load_id"), F.count(F.lit(1))).first()
+        first = _take_ids(spark, warehouse, (state[0] or 0) + 1, len(new), f"master {table}")
+        deliveries = spark.createDataFrame([(name, load_id) for load_id, (name,) in enumerate(new, first)],
+                                           "file_name string, load_id long")
+        rows = _merged_versions(lines.join(F.broadcast(deliveries), "file_name"),
+                                read_history(spark, warehouse, table, before=first), key, attrs, id_type)
+        pass_id = f"{first}-{first + len(new) - 1}"
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
+            f"{_path(warehouse, f'passes/{table}')}/pass_id={pass_id}")
+        logged = {"load_id": F.col("load_id"), "kind": F.lit("master"), "finished_at": F.lit(_now()),
+                  "source": source, "pass_id": F.lit(pass_id)}
+        log = deliveries.select(*[logged.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in LOAD_LOG_SCHEMA])
+        _write_log(spark, warehouse, log, pass_id, state[1])
     lines.unpersist()
     return len(new)
 
 
+def _merged_versions(lines: DataFrame, current: DataFrame | None, key: str, attrs: list[str],
+                     id_type: str | None) -> DataFrame:
+    """What merging the deliveries of ``lines`` (each with its ``load_id``) one after
+    another adds to the history ``current``: every version that a load opens, and
+    every version that a load replaces, closed."""
+    stored_type = id_type or lines.schema[key].dataType
+    seq = (lines.groupBy(F.col(key).cast(stored_type).alias("id"), "load_id")
+           .agg(F.min(F.struct("row_idx", "received_at", *attrs)).alias("_l"))
+           .select("id", "load_id", F.col("_l.received_at").alias("valid_from"), *[f"_l.{a}" for a in attrs],
+                   F.lit(None).cast("int").alias("_base")))
+    if current is not None:
+        # The open version has no load here: it comes first and isn't opened again.
+        seq = seq.unionByName(current.where("is_current").join(seq.select("id"), "id", "left_semi").select(
+            "id", F.lit(None).cast("long").alias("load_id"), "valid_from", *attrs, F.col("version").alias("_base")))
+    order = Window.partitionBy("id").orderBy(F.col("load_id").asc_nulls_first())
+    values = F.struct(*attrs)
+    first = F.row_number().over(order) == 1
+    opened = (seq.withColumn("_opens", first | ~values.eqNullSafe(F.lag(values).over(order))).where("_opens")
+              .withColumns({"version": (F.coalesce(F.first("_base").over(order), F.lit(1))
+                                        + F.row_number().over(order) - 1).cast("int"),
+                            "valid_to": F.lead("valid_from").over(order), "_closed_by": F.lead("load_id").over(order)}))
+
+    def stored(load: str, valid_to: Column) -> Column:
+        return F.struct(F.col(load).alias("load_id"), valid_to.alias("valid_to"), valid_to.isNull().alias("is_current"))
+
+    states = F.array(stored("load_id", F.lit(None).cast("timestamp")), stored("_closed_by", F.col("valid_to")))
+    return (opened.withColumn("_state", F.explode(states)).where(F.col("_state.load_id").isNotNull())
+            .select("id", "version", *attrs, "valid_from", "_state.valid_to", "_state.is_current", "_state.load_id"))
+
+
 def register_views(spark: SparkSession, warehouse: str, prefix: str = "") -> list[str]:
     """Expose the warehouse to Spark SQL as temporary views (fact, the four
     dimensions, pending, rejects, load_log), each showing logged loads only."""

@@ -217,6 +217,28 @@ def test_deliveries_merge_once_each(spark):
     assert {r["id"]: r["is_current"] for r in stored} == {101: True, 102: True, 103: True}
 
 
+def test_deliveries_merge_in_one_pass_as_one_after_another(spark):
+    def line(day, row, customer, age):   # made up for the test
+        return (f"customers/{day}/c.csv", row, customer, "F", age, 4, "A", "1", 0, dt.datetime.fromisoformat(f"{day}T06:00"))
+
+    first = [line("2015-01-01", 0, 1, "18-25"), line("2015-01-01", 1, 2, None), line("2015-02-01", 0, 1, "26-35")]
+    rest = [line("2015-03-01", 0, 1, "26-35"), line("2015-03-01", 1, 2, None), line("2015-04-01", 0, 1, "18-25"),
+            line("2015-04-01", 1, 1, "55+"), line("2015-05-01", 0, 2, "55+"), line("2015-05-01", 1, 3, "55+")]
+    one_pass, one_by_one = _fresh(), _fresh()
+    columns = ["id", "version", *CUSTOMER_ATTRS, "valid_from", "valid_to", "is_current"]
+    for rows in (first, rest):
+        lines = accepted_customer_lines(spark.createDataFrame(rows, schemas.CUSTOMER_MASTER))
+        wh.merge_deliveries(spark, one_pass, "customer_history", lines, "customer_id", CUSTOMER_ATTRS)
+        for name in sorted({r[0] for r in rows}):
+            wh.merge_history(spark, one_by_one, "customer_history", lines.where(F.col("file_name") == name),
+                             "customer_id", CUSTOMER_ATTRS)
+    for before in range(2, 7):   # after every delivery, not only the last
+        got, want = (wh.read_history(spark, w, "customer_history", before).select(columns) for w in (one_pass, one_by_one))
+        assert _rows(got) == _rows(want)
+    # Deliveries that come together share their work: one set of files for each call.
+    assert wh.load_log(spark, one_pass).agg(F.count_distinct("pass_id")).first()[0] == 2
+
+
 def test_published_views_show_later_loads_to_other_sessions(spark):
     c, p, f = fixtures.customers(spark), fixtures.products(spark), fixtures.feed(spark)
     w = tempfile.mkdtemp(prefix="run-published-", dir="/tmp")
