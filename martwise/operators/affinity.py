@@ -51,16 +51,31 @@ def frequent_itemset_counts(items: DataFrame, basket: list[str], item: str, size
     baskets, with items written in ascending text order as item_1 < item_2 (< item_3).
 
     A set can reach ``min_baskets`` only if each of its items does, so items below
-    the bound are dropped before any pair is formed (a-priori pruning); the result
-    is exact for every set at or above the bound.
+    the bound are dropped before any pair is formed, and likewise pairs below it
+    before any triple is (a-priori pruning); the result is exact for every set at
+    or above the bound.
     """
     freq = (items.groupBy(item).agg(F.count(F.lit(1)).alias("_n"))
                  .where(F.col("_n") >= min_baskets).select(item))
     kept = _with_cells(items.join(freq, item, "left_semi"), basket, cell_items)
-    cols = [f"item_{k}" for k in range(1, size + 1)]
-    sets = kept.select(*basket, "_cells", F.col(item).alias("item_1"))
-    for k in range(1, size):
-        partners = kept.select(*basket, "_cells", F.col(item).alias(cols[k]))
-        sets = _paired(sets, partners, basket, cols[:k]).where(F.col(cols[k - 1]) < F.col(cols[k]))
-    return (sets.groupBy(*cols).agg(F.count(F.lit(1)).alias("baskets"))
+    first = kept.select(*basket, "_cells", F.col(item).alias("item_1"))
+    second = kept.select(*basket, "_cells", F.col(item).alias("item_2"))
+    pairs = _paired(first, second, basket, ["item_1"]).where(F.col("item_1") < F.col("item_2")).drop("_cells")
+    common = _held_by(pairs, ["item_1", "item_2"], min_baskets)
+    if size == 2:
+        return common
+    pairs = pairs.join(common, ["item_1", "item_2"], "left_semi")
+    # A triple joins two pairs with the same first item; its other two must be a common pair as well.
+    by_first = [*basket, "item_1"]
+    pairs = _with_cells(pairs, by_first, cell_items)
+    triples = (_paired(pairs, pairs.withColumnRenamed("item_2", "item_3"), by_first, ["item_2"])
+               .where(F.col("item_2") < F.col("item_3"))
+               .join(common.select(F.col("item_1").alias("item_2"), F.col("item_2").alias("item_3")),
+                     ["item_2", "item_3"], "left_semi"))
+    return _held_by(triples, ["item_1", "item_2", "item_3"], min_baskets)
+
+
+def _held_by(sets: DataFrame, items: list[str], min_baskets: int) -> DataFrame:
+    """Item sets with the number of baskets that hold them, ``min_baskets`` at least."""
+    return (sets.groupBy(*items).agg(F.count(F.lit(1)).alias("baskets"))
                 .where(F.col("baskets") >= min_baskets))

@@ -30,6 +30,9 @@ def basket_affinity(fact: DataFrame, size: int, n: int = 5) -> DataFrame:
     # The threshold search reads the baskets several times: cut their lineage
     # once into the shared checkpoint folder instead of rebuilding the fact.
     items = basket_items(fact, BASKET, "product_id").checkpoint(eager=True)
+    # Most baskets are too small to hold any set of this size.
+    wide = items.groupBy(*BASKET).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= size)
+    items = items.join(wide, BASKET, "left_semi").checkpoint(eager=True)
     best_items = (items.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
                   .orderBy(F.col("n").desc()).limit(n).collect())
     threshold = best_items[-1]["n"] if len(best_items) == n else 1

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from martwise.operators import affinity
 from martwise.operators.affinity import basket_items, frequent_itemset_counts
 from martwise.operators.dedup import first_per_key
 from martwise.operators.joins import HotKeys, join_dimension
@@ -87,6 +88,22 @@ def test_itemsets_match_brute_force(spark):
                 assert {tuple(r[:size]): r["baskets"] for r in found.collect()} == {k: v for k, v in brute.items() if v >= t}
 
 
+
+def test_triples_are_formed_from_common_pairs_only(spark, monkeypatch):
+    # Every item is in two baskets, but only a, b and c are in two baskets together.
+    wide = [(1, f"x{n}") for n in range(40)] + [(n + 10, f"x{n}") for n in range(40)]
+    items = spark.createDataFrame(wide + [(b, p) for b in (2, 3) for p in "abc"], "basket int, p string")
+    formed, held_by = {}, affinity._held_by
+
+    def counted(sets, names, min_baskets):
+        formed[len(names)] = sets.count()
+        return held_by(sets, names, min_baskets)
+
+    monkeypatch.setattr(affinity, "_held_by", counted)
+    assert [tuple(r) for r in frequent_itemset_counts(items, ["basket"], "p", 3, 2).collect()] == [("a", "b", "c", 2)]
+    assert formed[3] == 2   # not the 9,880 triples of the wide basket
+
+
 def test_ordered_pair_counts_match_brute_force(spark):
     from martwise.operators.affinity import ordered_pair_counts
     rows = [(1, "a"), (1, "b"), (1, "a"), (2, "b"), (3, "c"), (3, "c"), (None, "d")]
