@@ -239,6 +239,13 @@ def test_deliveries_merge_in_one_pass_as_one_after_another(spark):
     assert wh.load_log(spark, one_pass).agg(F.count_distinct("pass_id")).first()[0] == 2
 
 
+def test_only_bad_lines_are_compared_for_copies(spark):
+    bad = fact_plans.feed_rejects(fixtures.feed(spark).union(fixtures.feed(spark)))
+    assert sorted(r["order_id"] for r in bad.collect()) == [8, 9]
+    plan = bad._jdf.queryExecution().optimizedPlan().toString()   # inputs are printed last
+    assert plan.index("Aggregate") < plan.rindex("Filter")
+
+
 def test_published_views_show_later_loads_to_other_sessions(spark):
     c, p, f = fixtures.customers(spark), fixtures.products(spark), fixtures.feed(spark)
     w = tempfile.mkdtemp(prefix="run-published-", dir="/tmp")
