@@ -246,6 +246,23 @@ def test_only_bad_lines_are_compared_for_copies(spark):
     assert plan.index("Aggregate") < plan.rindex("Filter")
 
 
+def test_facts_are_read_without_a_shuffle(spark):
+    c, p, f = fixtures.customers(spark), fixtures.products(spark), fixtures.feed(spark)
+    w = _fresh()
+    wh.load_master_data(spark, w, c, p)
+    for batch in ("feed/2020-03-03/t.csv", "feed/2020-01-07/t.csv"):   # order 2 is superseded
+        wh.load_feed(spark, w, f.where(F.col("file_name") == batch))
+    stored = wh.read_fact(spark, w)
+    assert sorted(r["id"] for r in stored.collect()) == [1, 2, 3, 4, 5, 6, 7]
+    with_limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")   # as with tables too large to send
+    try:
+        plan = wh.read_fact(spark, w)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", with_limit)
+    assert "BroadcastHashJoin [id" in plan
+
+
 def test_published_views_show_later_loads_to_other_sessions(spark):
     c, p, f = fixtures.customers(spark), fixtures.products(spark), fixtures.feed(spark)
     w = tempfile.mkdtemp(prefix="run-published-", dir="/tmp")
