@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from martwise import warehouse as wh
+from martwise.plans import dimensions
 from martwise.plans import fact as fact_plans
 from martwise.plans import reports
 from martwise.plans.dimensions import Dimensions
@@ -126,3 +127,31 @@ def test_new_stream_neither_overwrites_nor_doubles_earlier_loads(spark):
         assert same_rows(wh.read_fact(spark, w).collect(), expected.collect())[0]
         assert same_rows(ingest.store_quarterly_sales(spark, w).collect(), quarterly)[0]
     assert wh.logged_loads(spark, w).count() == 2 + files + 1
+
+
+def test_load_history_sees_the_loads_of_other_jobs(spark):
+    w = os.path.join(tempfile.mkdtemp(prefix="run-stream-", dir="/tmp"), "warehouse")
+    wh.load_master_data(spark, w, fixtures.customers(spark), fixtures.products(spark), 1)
+    history = wh.LoadHistory(w)
+    assert [r.load_id for r in history.look(spark).loads] == [1]
+    wh.load_feed(spark, w, fixtures.feed(spark), load_id=2)
+    assert [r.load_id for r in history.look(spark).loads] == [1, 2]
+    assert history.finished == 2
+
+
+def test_small_batch_is_matched_with_the_customers_it_names(spark, monkeypatch):
+    monkeypatch.setattr(dimensions, "FEW_CUSTOMERS", 0)
+    c, p, f = fixtures.customers(spark), fixtures.products(spark), fixtures.feed(spark)
+    w = os.path.join(tempfile.mkdtemp(prefix="run-stream-", dir="/tmp"), "warehouse")
+    wh.load_master_data(spark, w, c, p, 1)
+    lines = wh.typed_lines(f)
+    dims = wh.read_dimensions(spark, w)
+    one = lines.where("customer_id IS NOT NULL").limit(1).persist()
+    named = {r["customer_id"] for r in one.collect()}
+    assert {r["id"] for r in dims.of(one).customer.collect()} <= named
+
+    rows, seen = wh.SmallBatch.seen_in(lines, "landed_at")
+    assert rows == f.count()
+    wh.load_lines(spark, w, lines, dims, kind="stream", source="test:0", history=wh.LoadHistory(w), small=seen)
+    expected = fact_plans.transaction_fact(f, Dimensions.from_masters(c, p)).collect()
+    assert expected and same_rows(wh.read_fact(spark, w).collect(), expected)[0]
