@@ -155,3 +155,40 @@ def test_small_batch_is_matched_with_the_customers_it_names(spark, monkeypatch):
     wh.load_lines(spark, w, lines, dims, kind="stream", source="test:0", history=wh.LoadHistory(w), small=seen)
     expected = fact_plans.transaction_fact(f, Dimensions.from_masters(c, p)).collect()
     assert expected and same_rows(wh.read_fact(spark, w).collect(), expected)[0]
+
+
+def test_small_micro_batches_are_planned_once(spark, monkeypatch):
+    c, p, f = fixtures.customers(spark), fixtures.products(spark), fixtures.feed(spark)
+    expected = fact_plans.transaction_fact(f, Dimensions.from_masters(c, p)).collect()
+    planned, load_lines = [], wh.load_lines
+
+    def watched(session, *args, **kwargs):
+        planned.append((kwargs["small"] is not None, session.conf.get("spark.sql.adaptive.enabled")))
+        return load_lines(session, *args, **kwargs)
+
+    monkeypatch.setattr(wh, "load_lines", watched)
+    for few, most in ((True, ingest.ROWS_PER_PARTITION), (False, 1)):
+        monkeypatch.setattr(ingest, "ROWS_PER_PARTITION", most)
+        root = tempfile.mkdtemp(prefix="run-stream-", dir="/tmp")
+        landing, w, ck = (os.path.join(root, n) for n in ("landing", "warehouse", "checkpoint"))
+        f.coalesce(1).write.parquet(landing)
+        wh.load_master_data(spark, w, c, p, 1)
+        ingest.stream_ingest(spark, landing, w, ck).awaitTermination()
+        assert planned.pop() == (few, "false" if few else "true")
+        assert same_rows(wh.read_fact(spark, w).collect(), expected)[0]
+
+
+def test_dimensions_are_kept_while_no_master_rows_come(spark):
+    c, p, f = fixtures.customers(spark), fixtures.products(spark), fixtures.feed(spark)
+    root = tempfile.mkdtemp(prefix="run-stream-", dir="/tmp")
+    landing, customers, products, w, ck = (os.path.join(root, n) for n in ("feed", "customers", "products", "w", "ck"))
+    os.makedirs(landing)
+    files = _land(f, landing)
+    c.coalesce(1).write.parquet(customers)
+    p.coalesce(1).write.parquet(products)
+    ingest.stream_ingest_with_dimension_updates(spark, landing, customers, products, w, ck).awaitTermination()
+    expected = fact_plans.transaction_fact(f, Dimensions.from_masters(c, p)).collect()
+    assert same_rows(wh.read_fact(spark, w).collect(), expected)[0]
+    loads = wh.load_log(spark, w).orderBy("load_id").collect()
+    assert len(loads) == files > 2
+    assert {r["saw"] for r in loads} == {loads[0]["load_id"]}   # later loads use what the first one brought
