@@ -87,11 +87,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that Spark knows to be empty when it plans, so that it leaves
+    out joins with it and whatever would be read or shuffled only for them."""
+    nothing = spark.sql("VALUES (1)").where("false")
+    return nothing.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def _read(spark: SparkSession, warehouse: str, table: str, schema: StructType) -> DataFrame:
     try:   # one listing of the folder: a read with a schema fails only when the path is missing
         return spark.read.schema(schema).parquet(_path(warehouse, table))
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return _no_rows(spark, schema)
 
 
 def create_warehouse(spark: SparkSession, warehouse: str) -> None:
@@ -547,7 +554,7 @@ def _earlier_winners(spark: SparkSession, warehouse: str, history: LoadHistory,
     recent = _winners_since(spark, warehouse, history, chain[0].up_to if chain else 0, before)
     found = order_index.near(spark, folder, chain, orders, blocks) if chain else None
     if recent is None:
-        return found if found is not None else spark.createDataFrame([], StructType(WINNER_SCHEMA.fields[:-1]))
+        return found if found is not None else _no_rows(spark, StructType(WINNER_SCHEMA.fields[:-1]))
     return recent if found is None else recent.unionByName(found)
 
 

@@ -52,6 +52,17 @@ def test_backfill_replay_and_second_run(spark):
     assert {r["reason"] for r in wh.read_rejects(spark, w).collect()} == {"bad_quantity", "bad_date"}
 
 
+def test_joins_with_a_table_not_written_yet_are_left_out(spark):
+    w = _fresh()
+    wh.load_master_data(spark, w, fixtures.customers(spark), fixtures.products(spark), 1)
+    f = fixtures.feed(spark)
+    earlier = wh.read_winners(spark, w)
+    assert earlier.count() == 0
+    new = f.join(earlier.select("order_id"), "order_id", "left_anti")
+    assert "Join" not in _plan(new) and "Exchange" not in _plan(new)
+    assert new.count() == f.count()
+
+
 def test_late_customer_releases_pending(spark):
     w = _fresh()
     c_early, p, f = fixtures.customers(spark, late=False), fixtures.products(spark), fixtures.feed(spark)
